@@ -5,8 +5,8 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from shopstage.plans.analytics import sales
-from shopstage.sources.feeds import read_table
+from shopstage.plans.analytics import customers, delivery, feeds, history, payments, sales, stock
+from shopstage.sources.feeds import ALL_FEEDS, read_table
 
 
 def _t(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -63,3 +63,118 @@ def distinct_buyers_approx(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def top_skus_approx(spark: SparkSession, data_dir: str) -> DataFrame:
     return sales.top_skus_approx(_t(spark, data_dir, "order_feed"))
+
+
+def customer_order_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    return customers.customer_order_summary(_t(spark, data_dir, "order_feed"))
+
+
+def monthly_cohort_retention(spark: SparkSession, data_dir: str) -> DataFrame:
+    return customers.monthly_cohort_retention(_t(spark, data_dir, "order_feed"))
+
+
+def repeat_purchase_rate(spark: SparkSession, data_dir: str) -> DataFrame:
+    return customers.repeat_purchase_rate(_t(spark, data_dir, "order_feed"))
+
+
+def customer_rfm_segments(spark: SparkSession, data_dir: str) -> DataFrame:
+    return customers.customer_rfm_segments(_t(spark, data_dir, "order_feed"),
+                                           _t(spark, data_dir, "exchange_rates"))
+
+
+def customer_identity_resolution(spark: SparkSession, data_dir: str) -> DataFrame:
+    return customers.customer_identity_resolution(_t(spark, data_dir, "customer_feed"),
+                                                  _t(spark, data_dir, "order_feed"))
+
+
+def frequently_bought_together(spark: SparkSession, data_dir: str) -> DataFrame:
+    return customers.frequently_bought_together(_t(spark, data_dir, "order_feed"))
+
+
+def order_status_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    return history.order_status_history(_t(spark, data_dir, "order_feed"))
+
+
+def customer_history_scd2(spark: SparkSession, data_dir: str) -> DataFrame:
+    return history.customer_history_scd2(_t(spark, data_dir, "customer_feed"))
+
+
+def variant_price_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    return history.variant_price_history(_t(spark, data_dir, "product_feed"))
+
+
+def removed_order_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    return history.removed_order_lines(_t(spark, data_dir, "order_feed"))
+
+
+def late_arriving_versions(spark: SparkSession, data_dir: str) -> DataFrame:
+    return history.late_arriving_versions(_t(spark, data_dir, "order_feed"))
+
+
+def latest_delivery_status(spark: SparkSession, data_dir: str) -> DataFrame:
+    return delivery.latest_delivery_status(_t(spark, data_dir, "fulfillment_event_feed"))
+
+
+def delivery_exceptions(spark: SparkSession, data_dir: str) -> DataFrame:
+    return delivery.delivery_exceptions(_t(spark, data_dir, "fulfillment_event_feed"))
+
+
+def carrier_transit_time(spark: SparkSession, data_dir: str) -> DataFrame:
+    return delivery.carrier_transit_time(_t(spark, data_dir, "order_feed"),
+                                         _t(spark, data_dir, "fulfillment_event_feed"))
+
+
+def fulfillment_lead_time(spark: SparkSession, data_dir: str) -> DataFrame:
+    return delivery.fulfillment_lead_time(_t(spark, data_dir, "order_feed"))
+
+
+def checkout_recovery_rate(spark: SparkSession, data_dir: str) -> DataFrame:
+    return delivery.checkout_recovery_rate(_t(spark, data_dir, "checkout_feed"),
+                                           _t(spark, data_dir, "order_feed"))
+
+
+def inventory_on_hand(spark: SparkSession, data_dir: str) -> DataFrame:
+    return stock.inventory_on_hand(_t(spark, data_dir, "inventory_level_feed"))
+
+
+def inventory_daily_snapshot(spark: SparkSession, data_dir: str) -> DataFrame:
+    return stock.inventory_daily_snapshot(_t(spark, data_dir, "inventory_level_feed"))
+
+
+def stockout_variants(spark: SparkSession, data_dir: str) -> DataFrame:
+    return stock.stockout_variants(_t(spark, data_dir, "product_feed"),
+                                   _t(spark, data_dir, "inventory_level_feed"))
+
+
+def payment_success_rate_by_gateway(spark: SparkSession, data_dir: str) -> DataFrame:
+    return payments.payment_success_rate_by_gateway(_t(spark, data_dir, "transaction_feed"))
+
+
+def order_payment_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
+    return payments.order_payment_reconciliation(_t(spark, data_dir, "order_feed"),
+                                                 _t(spark, data_dir, "transaction_feed"),
+                                                 _t(spark, data_dir, "refund_feed"))
+
+
+def payout_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
+    return payments.payout_reconciliation(_t(spark, data_dir, "balance_transaction_feed"))
+
+
+def dispute_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    return payments.dispute_summary(_t(spark, data_dir, "dispute_feed"))
+
+
+def _all_feeds(spark: SparkSession, data_dir: str) -> dict[str, DataFrame]:
+    return {spec.table: _t(spark, data_dir, spec.table) for spec in ALL_FEEDS}
+
+
+def discover_feed_tables(spark: SparkSession, data_dir: str) -> DataFrame:
+    return feeds.discover_feed_tables(_all_feeds(spark, data_dir))
+
+
+def duplicate_delivery_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    return feeds.duplicate_delivery_report(_all_feeds(spark, data_dir))
+
+
+def store_country_names(spark: SparkSession, data_dir: str) -> DataFrame:
+    return feeds.store_country_names(_t(spark, data_dir, "order_feed"))

@@ -10,6 +10,14 @@ REPORTS = [
     "daily_sales_by_store", "sales_in_usd_by_month", "top_products_by_revenue",
     "discount_code_performance", "tax_collected_by_title", "shipping_revenue_by_method",
     "net_sales_after_refunds", "product_refund_rate", "missing_exchange_rates", "top_skus_approx",
+    "customer_order_summary", "monthly_cohort_retention", "repeat_purchase_rate",
+    "customer_rfm_segments", "frequently_bought_together", "order_status_history",
+    "customer_history_scd2", "variant_price_history", "removed_order_lines",
+    "late_arriving_versions", "latest_delivery_status", "delivery_exceptions",
+    "carrier_transit_time", "fulfillment_lead_time", "checkout_recovery_rate",
+    "inventory_on_hand", "inventory_daily_snapshot", "stockout_variants",
+    "payment_success_rate_by_gateway", "order_payment_reconciliation", "payout_reconciliation",
+    "dispute_summary", "discover_feed_tables", "duplicate_delivery_report", "store_country_names",
 ]
 
 
