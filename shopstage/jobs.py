@@ -3,11 +3,19 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+from datetime import datetime
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from shopstage.config import DEFAULT_CONFIG, StageConfig
 from shopstage.operators.rates import RateTable
+from shopstage.plans import quality
 from shopstage.plans.entities import ENTITIES
+from shopstage.plans.refresh import entity_table, partition_layout, refresh_entities
+from shopstage.plans.refresh import load_cutoff as cutoff_of
+from shopstage.session import fresh_dir
 from shopstage.sources.feeds import read_table
 
 
@@ -51,3 +59,84 @@ build_refund_line_details = _entity_job("refund_line_details")
 build_refund_lines = _entity_job("refund_lines")
 build_refund_transactions = _entity_job("refund_transactions")
 build_transactions = _entity_job("transactions")
+
+
+# Columns the staged order lines declare not null.
+ORDER_LINE_NOT_NULL = ("brand", "store", "order_id", "created_at", "email", "order_number",
+                       "processed_at", "updated_at", "line_items_id", "line_items_variant_id")
+
+# Entities and the time column whose newest value the recency check reads.
+RECENCY_COLUMNS = (
+    ("orders", "updated_at"), ("order_line_items", "updated_at"), ("customers", "updated_at"),
+    ("products", "updated_at"), ("transactions", "created_at"),
+    ("balance_transactions", "processed_at"), ("disputes", "initiated_at"),
+    ("abandoned_checkouts", "updated_at"), ("fulfillment_events", "updated_at"),
+    ("inventory_levels", "updated_at"), ("locations", "updated_at"),
+)
+
+
+def check_not_null_order_line_items(spark: SparkSession, data_dir: str,
+                                    cfg: StageConfig = DEFAULT_CONFIG) -> DataFrame:
+    """NULL counts of every declared not-null column of the staged order lines."""
+    return quality.null_counts(build_entity(spark, data_dir, "order_line_items", cfg),
+                               ORDER_LINE_NOT_NULL)
+
+
+def check_accepted_values(spark: SparkSession, data_dir: str, cfg: StageConfig = DEFAULT_CONFIG,
+                          brands: Sequence[str] | None = None) -> DataFrame:
+    """Values outside the declared lists of tracking events and balance movements."""
+    brands = tuple(brands) if brands is not None else cfg.accepted_brands
+    parts = []
+    for name in ("fulfillment_events", "balance_transactions"):
+        rules = {**ENTITIES[name].accepted, "brand": brands}
+        parts.append(quality.accepted_value_failures(build_entity(spark, data_dir, name, cfg), name, rules))
+    return parts[0].unionByName(parts[1])
+
+
+def check_unique_merge_keys(spark: SparkSession, data_dir: str,
+                            cfg: StageConfig = DEFAULT_CONFIG) -> DataFrame:
+    """Repeated declared unique keys in the staged order tables."""
+    parts = [quality.duplicate_keys(build_entity(spark, data_dir, n, cfg), n, ENTITIES[n].unique_key)
+             for n in ("orders", "order_line_items", "order_note_attributes")]
+    return parts[0].unionByName(parts[1]).unionByName(parts[2])
+
+
+def check_recency(spark: SparkSession, data_dir: str, cfg: StageConfig = DEFAULT_CONFIG,
+                  now: datetime = quality.DEFAULT_NOW) -> DataFrame:
+    """Newest value of each staged table's recency column against ``now`` minus a day."""
+    parts = [quality.newest_value(build_entity(spark, data_dir, n, cfg), n, c, now)
+             for n, c in RECENCY_COLUMNS]
+    out = parts[0]
+    for p in parts[1:]:
+        out = out.unionByName(p)
+    return out
+
+
+def check_entity_suite(spark: SparkSession, data_dir: str, cfg: StageConfig = DEFAULT_CONFIG,
+                       now: datetime = quality.DEFAULT_NOW) -> DataFrame:
+    """Every declared check of every staged entity, one row per check."""
+    return quality.check_suite(lambda n: build_entity(spark, data_dir, n, cfg),
+                               brands=cfg.accepted_brands, now=now)
+
+
+def load_cutoff(spark: SparkSession, data_dir: str, cfg: StageConfig = DEFAULT_CONFIG) -> DataFrame:
+    """Incremental cutoff of the staged orders: newest runtime minus the look-back."""
+    return cutoff_of(build_entity(spark, data_dir, "orders", cfg), cfg.lookback_ms)
+
+
+def refresh_all_entities(spark: SparkSession, data_dir: str, target_dir: str | None = None,
+                         cfg: StageConfig = DEFAULT_CONFIG) -> DataFrame:
+    """Load every entity into ``target_dir`` (a new folder in the shared checkpoint folder
+    when not given) and report row counts."""
+    target_dir = target_dir or fresh_dir(spark, "entities")
+    return refresh_entities(spark, data_dir, target_dir, None, cfg)
+
+
+def partitioned_layout_order_line_items(spark: SparkSession, data_dir: str,
+                                        target_dir: str | None = None,
+                                        cfg: StageConfig = DEFAULT_CONFIG) -> DataFrame:
+    """Write the staged order lines as a day-partitioned table and report its partitions."""
+    target_dir = target_dir or fresh_dir(spark, "layout")
+    table = entity_table(spark, target_dir, "order_line_items")
+    table.write_full(build_entity(spark, data_dir, "order_line_items", cfg))
+    return partition_layout(table).select("partition_date", F.col("rows").cast("bigint"))
