@@ -102,18 +102,27 @@ class EntityTable:
         parts = sorted({m.group(1) for f in files if (m := _PART_RE.search(f))})
         return [(p, f"{out}/{PART}={p}") for p in parts]
 
-    def _commit(self, entries: list[tuple[str, str]]) -> int:
+    def _commit(self, entries: list[tuple[str, str]], tag: int | None = None) -> int:
         version = (self.version() or 0) + 1
-        rows = entries or [(None, None)]
-        commit = self.spark.createDataFrame(rows, "partition string, path string")
+        rows = [(p, path, tag) for p, path in entries] or [(None, None, tag)]
+        commit = self.spark.createDataFrame(rows, "partition string, path string, tag bigint")
         commit.coalesce(1).write.json(f"{self.root}/_commits/v={version}")
         return version
 
-    def write_full(self, df: DataFrame) -> int:
+    def last_tag(self) -> int | None:
+        """The tag of the newest version (None when untagged or missing)."""
+        commits = self._commits()
+        if commits is None or "tag" not in commits.columns:
+            return None
+        top = commits.agg(F.max("v")).first()[0]
+        return commits.where(F.col("v") == top).agg(F.max("tag")).first()[0]
+
+    def write_full(self, df: DataFrame, tag: int | None = None) -> int:
         """Replace the table's content with ``df`` (a new version; old files stay)."""
-        return self._commit(self._write(self._with_day(df)))
+        return self._commit(self._write(self._with_day(df)), tag)
 
-    def merge(self, batch: DataFrame, key: Sequence[str], stable: bool = False) -> int:
+    def merge(self, batch: DataFrame, key: Sequence[str], stable: bool = False,
+              tag: int | None = None) -> int:
         """Upsert ``batch``: target rows whose key equals (NULLs equal) a batch key are
         replaced by the batch rows, others are kept; nothing is deleted otherwise.
 
@@ -125,7 +134,7 @@ class EntityTable:
         manifest = self.manifest()
         batch = self._with_day(batch)
         if manifest is None:
-            return self._commit(self._write(batch))
+            return self._commit(self._write(batch), tag)
         if not stable:
             batch = batch.checkpoint(eager=True)
         keys = batch.select(*[F.col(k).alias(f"__k{i}") for i, k in enumerate(key)]).distinct()
@@ -143,4 +152,4 @@ class EntityTable:
             old = self.spark.read.parquet(*rewrite_paths).select(*batch.columns)
             new_rows = old.join(keys, cond, "left_anti").unionByName(batch)
         written = self._write(new_rows)
-        return self._commit(kept_entries + written)
+        return self._commit(kept_entries + written, tag)
