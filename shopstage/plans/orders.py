@@ -19,6 +19,7 @@ from shopstage.operators.rates import RATE, RATE_CODE, RateTable, attach_exchang
 from shopstage.operators.versions import latest_version, sequence_children
 from shopstage.plans.common import fields, finish
 from shopstage.sources.feeds import BATCH_ID, ORDERS, incremental_scan, select_feed
+from shopstage.sources.json_feed import decode_json_columns
 
 # Order header columns in output order, with how each is typed: m = money text to
 # decimal, i = id to text, t = timestamp (shifted by the table's offset), r = raw.
@@ -312,3 +313,10 @@ def build_order_shipping_lines(order_feed: DataFrame, rates: RateTable | None, c
         with_sentinel(F.col("sl.id"), "N/A").alias("shipping_lines_id"),
     ] + _typed("sl", SHIPPING_FIELDS, "shipping_lines")
     return finish(df, cfg, payload, rate=True)
+
+
+def build_order_line_items_from_json(order_feed_json: DataFrame, rates: RateTable | None,
+                                     cfg: StageConfig, cutoff: int | None = None) -> DataFrame:
+    """Order lines staged from the JSON-text encoding of the orders feed: the nested
+    columns are decoded to their native types, then staged exactly as natively."""
+    return build_order_line_items(decode_json_columns(order_feed_json), rates, cfg, cutoff)

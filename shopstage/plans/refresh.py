@@ -49,11 +49,19 @@ class RefreshResult:
 
 
 def refresh_entity(spark: SparkSession, data_dir: str, target_dir: str, name: str,
-                   cfg: StageConfig, rates: RateTable | None = None) -> RefreshResult:
-    """Fully load or incrementally refresh one entity table."""
+                   cfg: StageConfig, rates: RateTable | None = None,
+                   resume: bool = False) -> RefreshResult:
+    """Fully load or incrementally refresh one entity table.
+
+    With ``resume``, a table whose newest version was committed by this same run id is
+    left alone (mode 'done'): a run that stopped midway can simply be started again.
+    """
     shared_dir(spark)
     entity = ENTITIES[name]
     table = entity_table(spark, target_dir, name)
+    if resume and table.last_run() == cfg.run_id:
+        current = table.read()
+        return RefreshResult(name, "done", 0, 0, 0, current.count() if current is not None else 0)
     current = table.read()
     if current is None:
         mode, cutoff, scan_cutoff = "full", 0, None
@@ -69,9 +77,9 @@ def refresh_entity(spark: SparkSession, data_dir: str, target_dir: str, name: st
     batch = batch.checkpoint(eager=True)
     rows_written = batch.count()
     if mode == "full":
-        table.write_full(batch)
+        table.write_full(batch, run=cfg.run_id)
     else:
-        table.merge(batch, entity.merge_key, stable=True)
+        table.merge(batch, entity.merge_key, stable=True, run=cfg.run_id)
     return RefreshResult(name, mode, int(cutoff), rows_read, rows_written, table.read().count())
 
 
@@ -80,13 +88,15 @@ REPORT_SCHEMA = ("entity string, mode string, cutoff bigint, rows_read bigint, "
 
 
 def refresh_entities(spark: SparkSession, data_dir: str, target_dir: str,
-                     names: Iterable[str] | None = None, cfg: StageConfig | None = None) -> DataFrame:
+                     names: Iterable[str] | None = None, cfg: StageConfig | None = None,
+                     resume: bool = False) -> DataFrame:
     """Build or refresh the named entities (default all) in ``target_dir`` with one run id
-    and clock, and report row counts per entity."""
+    and clock, and report row counts per entity.  ``resume`` continues a stopped run of
+    the same run id, skipping the entities it already committed."""
     cfg = cfg or StageConfig()
     names = list(names) if names is not None else list(ENTITIES)
     rates = RateTable.load(spark, data_dir, cfg)
-    results = [refresh_entity(spark, data_dir, target_dir, n, cfg, rates) for n in names]
+    results = [refresh_entity(spark, data_dir, target_dir, n, cfg, rates, resume) for n in names]
     rows = [(r.entity, r.mode, r.cutoff, r.rows_read, r.rows_written, r.rows_in_target) for r in results]
     return spark.createDataFrame(rows, REPORT_SCHEMA)
 

@@ -26,6 +26,7 @@ from pyspark.sql import functions as F
 DAY = "_day"
 PART = "_part"
 WHOLE = "__whole__"
+COMMIT_SCHEMA = "partition string, path string, tag bigint, run string, v int"
 _PART_RE = re.compile(r"/_part=([^/]+)/")
 
 
@@ -47,7 +48,7 @@ class EntityTable:
     # -- reading -------------------------------------------------------------
     def _commits(self) -> DataFrame | None:
         try:
-            return self.spark.read.json(f"{self.root}/_commits")
+            return self.spark.read.schema(COMMIT_SCHEMA).json(f"{self.root}/_commits")
         except AnalysisException:
             return None
 
@@ -102,10 +103,11 @@ class EntityTable:
         parts = sorted({m.group(1) for f in files if (m := _PART_RE.search(f))})
         return [(p, f"{out}/{PART}={p}") for p in parts]
 
-    def _commit(self, entries: list[tuple[str, str]], tag: int | None = None) -> int:
+    def _commit(self, entries: list[tuple[str, str]], tag: int | None = None,
+                run: str | None = None) -> int:
         version = (self.version() or 0) + 1
-        rows = [(p, path, tag) for p, path in entries] or [(None, None, tag)]
-        commit = self.spark.createDataFrame(rows, "partition string, path string, tag bigint")
+        rows = [(p, path, tag, run) for p, path in entries] or [(None, None, tag, run)]
+        commit = self.spark.createDataFrame(rows, "partition string, path string, tag bigint, run string")
         commit.coalesce(1).write.json(f"{self.root}/_commits/v={version}")
         return version
 
@@ -117,12 +119,20 @@ class EntityTable:
         top = commits.agg(F.max("v")).first()[0]
         return commits.where(F.col("v") == top).agg(F.max("tag")).first()[0]
 
-    def write_full(self, df: DataFrame, tag: int | None = None) -> int:
+    def last_run(self) -> str | None:
+        """The run id that wrote the newest version (None when unknown or missing)."""
+        commits = self._commits()
+        if commits is None or "run" not in commits.columns:
+            return None
+        top = commits.agg(F.max("v")).first()[0]
+        return commits.where(F.col("v") == top).agg(F.max("run")).first()[0]
+
+    def write_full(self, df: DataFrame, tag: int | None = None, run: str | None = None) -> int:
         """Replace the table's content with ``df`` (a new version; old files stay)."""
-        return self._commit(self._write(self._with_day(df)), tag)
+        return self._commit(self._write(self._with_day(df)), tag, run)
 
     def merge(self, batch: DataFrame, key: Sequence[str], stable: bool = False,
-              tag: int | None = None) -> int:
+              tag: int | None = None, run: str | None = None) -> int:
         """Upsert ``batch``: target rows whose key equals (NULLs equal) a batch key are
         replaced by the batch rows, others are kept; nothing is deleted otherwise.
 
@@ -134,7 +144,7 @@ class EntityTable:
         manifest = self.manifest()
         batch = self._with_day(batch)
         if manifest is None:
-            return self._commit(self._write(batch), tag)
+            return self._commit(self._write(batch), tag, run)
         if not stable:
             batch = batch.checkpoint(eager=True)
         keys = batch.select(*[F.col(k).alias(f"__k{i}") for i, k in enumerate(key)]).distinct()
@@ -152,4 +162,4 @@ class EntityTable:
             old = self.spark.read.parquet(*rewrite_paths).select(*batch.columns)
             new_rows = old.join(keys, cond, "left_anti").unionByName(batch)
         written = self._write(new_rows)
-        return self._commit(kept_entries + written, tag)
+        return self._commit(kept_entries + written, tag, run)

@@ -1,0 +1,67 @@
+"""Feeds whose nested columns arrive as JSON text.
+
+Some warehouses land the loader's nested arrays as JSON strings.  Decoding them with the
+native schemas below gives the same rows the staging jobs read natively, so every entity
+plan works unchanged on either encoding.  Decoding is strict (``FAILFAST``): malformed
+JSON stops the job instead of silently becoming NULL.
+"""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+MONEY_PAIR = "array<struct<amount: string, currency_code: string>>"
+MONEY_SET = f"array<struct<shop_money: {MONEY_PAIR}, presentment_money: {MONEY_PAIR}>>"
+TAX_LINES = (f"array<struct<price: string, price_set: {MONEY_SET}, rate: decimal(38,9), "
+             "title: string, channel_liable: boolean>>")
+ADDRESS = ("array<struct<first_name: string, address1: string, phone: string, city: string, "
+           "zip: string, province: string, country: string, last_name: string, address2: string, "
+           "latitude: double, longitude: double, name: string, country_code: string, "
+           "province_code: string, company: string>>")
+
+# Native types of the nested columns of the orders feed.
+ORDER_NESTED = {
+    "total_price_set": MONEY_SET,
+    "tax_lines": TAX_LINES,
+    "discount_codes": "array<struct<code: string, amount: string, type: string>>",
+    "billing_address": ADDRESS,
+    "shipping_address": ADDRESS,
+    "customer": ("array<struct<id: bigint, email: string, created_at: timestamp_ntz, "
+                 "updated_at: timestamp_ntz, first_name: string, last_name: string, "
+                 "orders_count: bigint, state: string, total_spent: string, tags: string, "
+                 "default_address: array<struct<id: bigint, customer_id: bigint, city: string, "
+                 "country: string, zip: string, default: boolean>>>>"),
+    "note_attributes": "array<struct<name: string, value: string>>",
+    "line_items": ("array<struct<id: bigint, admin_graphql_api_id: string, "
+                   "fulfillable_quantity: bigint, fulfillment_service: string, gift_card: boolean, "
+                   f"grams: bigint, name: string, price: string, price_set: {MONEY_SET}, "
+                   "product_exists: boolean, product_id: bigint, quantity: bigint, "
+                   "requires_shipping: boolean, sku: string, taxable: boolean, title: string, "
+                   "total_discount: string, variant_id: bigint, variant_inventory_management: string, "
+                   f"variant_title: string, tax_lines: {TAX_LINES}, discount_allocations: "
+                   f"array<struct<amount: string, amount_set: {MONEY_SET}, "
+                   "discount_application_index: bigint>>, pre_tax_price: string, vendor: string, "
+                   "fulfillment_status: string>>"),
+    "discount_applications": ("array<struct<target_type: string, type: string, value: string, "
+                              "value_type: string, allocation_method: string, "
+                              "target_selection: string, code: string, title: string, "
+                              "description: string>>"),
+    "fulfillments": ("array<struct<id: bigint, created_at: timestamp_ntz, updated_at: timestamp_ntz, "
+                     "location_id: bigint, name: string, order_id: bigint, status: string, "
+                     "tracking_company: string, tracking_number: string, shipment_status: string, "
+                     "receipt: array<struct<testcase: boolean, authorization: string, "
+                     "gift_cards: string>>, line_items: array<struct<id: bigint, variant_id: bigint, "
+                     "sku: string, quantity: bigint, price: string>>>>"),
+    "shipping_lines": (f"array<struct<id: bigint, code: string, price: string, price_set: {MONEY_SET}, "
+                       "discounted_price: string, source: string, title: string, "
+                       "carrier_identifier: string>>"),
+}
+
+
+def decode_json_columns(df: DataFrame, schemas: dict[str, str] = ORDER_NESTED) -> DataFrame:
+    """Parse every JSON-text column named in ``schemas`` into its native nested type."""
+    options = {"mode": "FAILFAST", "timestampNTZFormat": "yyyy-MM-dd'T'HH:mm:ss[.SSSSSS]"}
+    parsed = {c: F.from_json(F.col(c), t, options) for c, t in schemas.items()
+              if c in df.columns and dict(df.dtypes)[c] == "string"}
+    return df.withColumns(parsed)

@@ -57,3 +57,10 @@ def assert_same(df, data_dir: str, sql: str):
     assert not missing and not extra, (
         f"{sum(missing.values())} rows missing, {sum(extra.values())} extra; "
         f"e.g. missing {list(missing)[:2]} extra {list(extra)[:2]}")
+
+
+def assert_same_frames(got, want):
+    """Two DataFrames hold the same rows (as multisets) under the same columns."""
+    assert list(got.columns) == list(want.columns)
+    a, b = Counter(rows_of(got)), Counter(rows_of(want))
+    assert a == b, f"{sum((b - a).values())} rows missing, {sum((a - b).values())} extra"

@@ -2,7 +2,7 @@
 
 import datetime as dt
 
-from compare import rows_of
+from compare import assert_same_frames, rows_of
 from shopstage import jobs
 from shopstage.config import StageConfig
 from shopstage.plans.refresh import entity_table, refresh_entities
@@ -42,7 +42,7 @@ def test_refresh_twice_is_stable(spark, sf001):
         assert second[name].rows_read <= first[name].rows_read
     built = jobs.build_entity(spark, sf001, "orders")
     stored = entity_table(spark, target, "orders").read().drop("_day")
-    assert sorted(rows_of(stored)) == sorted(rows_of(built))
+    assert_same_frames(stored, built)
 
 
 def test_incremental_equals_full_when_history_is_split(spark, sf001):
@@ -63,4 +63,4 @@ def test_incremental_equals_full_when_history_is_split(spark, sf001):
     assert report.mode == "incremental"
     stored = entity_table(spark, target, "transactions").read().drop("_day")
     full = jobs.build_entity(spark, sf001, "transactions", cfg)
-    assert sorted(rows_of(stored)) == sorted(rows_of(full))
+    assert_same_frames(stored, full)

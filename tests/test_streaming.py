@@ -1,6 +1,6 @@
 """Streaming jobs end where the batch jobs over the whole table are."""
 
-from compare import assert_same, duck, rows_of
+from compare import assert_same, assert_same_frames, duck, rows_of
 from shopstage import jobs
 from shopstage.session import fresh_dir
 from shopstage.sqlfiles import read_sql
@@ -39,4 +39,4 @@ def test_hourly_new_orders_counts_each_order_once(spark, sf001):
 def test_order_lines_stream_equals_batch_build(spark, sf001):
     out = stream_order_line_items(spark, sf001)
     full = jobs.build_order_line_items(spark, sf001)
-    assert sorted(rows_of(out.select(*full.columns))) == sorted(rows_of(full))
+    assert_same_frames(out.select(*full.columns), full)
