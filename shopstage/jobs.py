@@ -20,11 +20,15 @@ from shopstage.sources.feeds import read_table
 
 
 def build_entity(spark: SparkSession, data_dir: str, name: str,
-                 cfg: StageConfig = DEFAULT_CONFIG, cutoff: int | None = None) -> DataFrame:
-    """Build one staged entity from the raw feeds in ``data_dir``."""
+                 cfg: StageConfig = DEFAULT_CONFIG, cutoff: int | None = None,
+                 rates: RateTable | None = None) -> DataFrame:
+    """Build one staged entity from the raw feeds in ``data_dir`` (``rates`` shares one
+    loaded rate table between several builds)."""
     entity = ENTITIES[name]
-    rates = RateTable.load(spark, data_dir, cfg) if entity.uses_rates else None
-    return entity.build(read_table(spark, data_dir, entity.feed.table), rates, cfg, cutoff)
+    if entity.uses_rates and rates is None:
+        rates = RateTable.load(spark, data_dir, cfg)
+    return entity.build(read_table(spark, data_dir, entity.feed.table),
+                        rates if entity.uses_rates else None, cfg, cutoff)
 
 
 def _entity_job(name: str):
@@ -87,16 +91,20 @@ def check_accepted_values(spark: SparkSession, data_dir: str, cfg: StageConfig =
     """Values outside the declared lists of tracking events and balance movements."""
     brands = tuple(brands) if brands is not None else cfg.accepted_brands
     parts = []
+    rates = RateTable.load(spark, data_dir, cfg)
     for name in ("fulfillment_events", "balance_transactions"):
         rules = {**ENTITIES[name].accepted, "brand": brands}
-        parts.append(quality.accepted_value_failures(build_entity(spark, data_dir, name, cfg), name, rules))
+        built = build_entity(spark, data_dir, name, cfg, rates=rates)
+        parts.append(quality.accepted_value_failures(built, name, rules))
     return parts[0].unionByName(parts[1])
 
 
 def check_unique_merge_keys(spark: SparkSession, data_dir: str,
                             cfg: StageConfig = DEFAULT_CONFIG) -> DataFrame:
     """Repeated declared unique keys in the staged order tables."""
-    parts = [quality.duplicate_keys(build_entity(spark, data_dir, n, cfg), n, ENTITIES[n].unique_key)
+    rates = RateTable.load(spark, data_dir, cfg)
+    parts = [quality.duplicate_keys(build_entity(spark, data_dir, n, cfg, rates=rates), n,
+                                    ENTITIES[n].unique_key)
              for n in ("orders", "order_line_items", "order_note_attributes")]
     return parts[0].unionByName(parts[1]).unionByName(parts[2])
 
@@ -104,7 +112,8 @@ def check_unique_merge_keys(spark: SparkSession, data_dir: str,
 def check_recency(spark: SparkSession, data_dir: str, cfg: StageConfig = DEFAULT_CONFIG,
                   now: datetime = quality.DEFAULT_NOW) -> DataFrame:
     """Newest value of each staged table's recency column against ``now`` minus a day."""
-    parts = [quality.newest_value(build_entity(spark, data_dir, n, cfg), n, c, now)
+    rates = RateTable.load(spark, data_dir, cfg)
+    parts = [quality.newest_value(build_entity(spark, data_dir, n, cfg, rates=rates), n, c, now)
              for n, c in RECENCY_COLUMNS]
     out = parts[0]
     for p in parts[1:]:
@@ -115,7 +124,8 @@ def check_recency(spark: SparkSession, data_dir: str, cfg: StageConfig = DEFAULT
 def check_entity_suite(spark: SparkSession, data_dir: str, cfg: StageConfig = DEFAULT_CONFIG,
                        now: datetime = quality.DEFAULT_NOW) -> DataFrame:
     """Every declared check of every staged entity, one row per check."""
-    return quality.check_suite(lambda n: build_entity(spark, data_dir, n, cfg),
+    rates = RateTable.load(spark, data_dir, cfg)
+    return quality.check_suite(lambda n: build_entity(spark, data_dir, n, cfg, rates=rates),
                                brands=cfg.accepted_brands, now=now)
 
 

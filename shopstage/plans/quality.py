@@ -63,29 +63,39 @@ def newest_value(df: DataFrame, entity: str, column: str, now: datetime = DEFAUL
 def entity_checks(entity: Entity, df: DataFrame, brands: Sequence[str],
                   now: datetime = DEFAULT_NOW) -> DataFrame:
     """All declared checks of one staged table as ``(entity, check, column_name,
-    failing_rows, passed)``."""
+    failing_rows, passed)``.
+
+    One grouping by the unique key carries every count: per key group the row count and
+    the rows failing each not-null / accepted-value / recency rule, summed in a second,
+    tiny aggregation.  The table is scanned once and shuffled once (after map-side
+    partial aggregation), whatever the number of rules.
+    """
     not_null = ("brand", "store") + tuple(c for c in entity.not_null if c not in ("brand", "store"))
     accepted = {"brand": tuple(brands), **entity.accepted}
     limit = F.lit((now - timedelta(days=1)).strftime("%Y-%m-%d %H:%M:%S")).cast("timestamp_ntz")
-    aggs = [F.count_if(F.col(c).isNull()).alias(f"nn{i}") for i, c in enumerate(not_null)]
-    aggs += [F.count_if(F.col(c).isNotNull() & ~F.col(c).isin(*v)).alias(f"av{i}")
-             for i, (c, v) in enumerate(accepted.items())]
-    if entity.recency:
-        aggs.append(F.count_if(F.col(entity.recency) >= limit).alias("recent"))
-    counts = df.agg(*aggs)
-    rows = [f"'not_null', '{c}', nn{i}, nn{i} = 0" for i, c in enumerate(not_null)]
-    rows += [f"'accepted_values', '{c}', av{i}, av{i} = 0" for i, c in enumerate(accepted)]
+    rules = [(f"nn{i}", "not_null", c, F.col(c).isNull()) for i, c in enumerate(not_null)]
+    rules += [(f"av{i}", "accepted_values", c, F.col(c).isNotNull() & ~F.col(c).isin(*v))
+              for i, (c, v) in enumerate(accepted.items())]
     if entity.recency:
-        rows.append(f"'recency', '{entity.recency}', CAST(recent = 0 AS BIGINT), recent > 0")
-    stacked = counts.selectExpr(
+        rules.append(("recent", "recency", entity.recency, F.col(entity.recency) >= limit))
+    per_key = df.groupBy(*entity.unique_key).agg(
+        F.count(F.lit(1)).alias("__n"), *[F.count_if(cond).alias(a) for a, _, _, cond in rules])
+    totals = per_key.agg(
+        *[F.sum(a).alias(a) for a, _, _, _ in rules],
+        F.count_if(F.col("__n") > 1).alias("__dup_keys"),
+        F.coalesce(F.sum(F.when(F.col("__n") > 1, F.col("__n"))), F.lit(0)).alias("__dup_rows"))
+    rows = []
+    for a, check, column, _ in rules:
+        if check == "recency":
+            rows.append(f"'recency', '{column}', CAST(coalesce({a}, 0) = 0 AS BIGINT), coalesce({a}, 0) > 0")
+        else:
+            rows.append(f"'{check}', '{column}', coalesce({a}, 0), coalesce({a}, 0) = 0")
+    key = ", ".join(entity.unique_key)
+    rows.append(f"'unique', '{key}', __dup_rows, __dup_keys = 0")
+    stacked = totals.selectExpr(
         f"stack({len(rows)}, {', '.join(rows)}) AS (check, column_name, failing_rows, passed)")
-    unique = duplicate_keys(df, entity.name, entity.unique_key).select(
-        F.lit("unique").alias("check"), F.col("key_columns").alias("column_name"),
-        F.col("rows_in_duplicates").alias("failing_rows"),
-        (F.col("duplicate_keys") == 0).alias("passed"))
-    return (stacked.withColumn("failing_rows", F.col("failing_rows").cast("bigint"))
-            .unionByName(unique).select(F.lit(entity.name).alias("entity"), "check", "column_name",
-                                        "failing_rows", "passed"))
+    return stacked.select(F.lit(entity.name).alias("entity"), "check", "column_name",
+                          F.col("failing_rows").cast("bigint").alias("failing_rows"), "passed")
 
 
 def check_suite(build: Callable[[str], DataFrame], names: Iterable[str] | None = None,
