@@ -5,7 +5,9 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from shopstage.plans.analytics import customers, delivery, feeds, history, payments, sales, stock
+from shopstage.plans.analytics import (
+    customers, delivery, feeds, forecast, history, payments, risk, sales, stock,
+)
 from shopstage.sources.feeds import ALL_FEEDS, read_table
 
 
@@ -178,3 +180,13 @@ def duplicate_delivery_report(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def store_country_names(spark: SparkSession, data_dir: str) -> DataFrame:
     return feeds.store_country_names(_t(spark, data_dir, "order_feed"))
+
+
+def chargeback_risk_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    return risk.chargeback_risk_scores(_t(spark, data_dir, "order_feed"),
+                                       _t(spark, data_dir, "transaction_feed"),
+                                       _t(spark, data_dir, "dispute_feed"))
+
+
+def variant_demand_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
+    return forecast.variant_demand_forecast(_t(spark, data_dir, "order_feed"))
