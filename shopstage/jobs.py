@@ -6,6 +6,7 @@ from __future__ import annotations
 from collections.abc import Sequence
 from datetime import datetime
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -31,6 +32,20 @@ def build_entity(spark: SparkSession, data_dir: str, name: str,
                         rates if entity.uses_rates else None, cfg, cutoff)
 
 
+def available_entities(spark: SparkSession, data_dir: str) -> list[str]:
+    """Entities whose raw feed table exists in ``data_dir``."""
+    present = {}
+    for entity in ENTITIES.values():
+        table = entity.feed.table
+        if table not in present:
+            try:
+                read_table(spark, data_dir, table)
+                present[table] = True
+            except AnalysisException:
+                present[table] = False
+    return [n for n, e in ENTITIES.items() if present[e.feed.table]]
+
+
 def _entity_job(name: str):
     def job(spark: SparkSession, data_dir: str, cfg: StageConfig = DEFAULT_CONFIG) -> DataFrame:
         return build_entity(spark, data_dir, name, cfg)
@@ -126,7 +141,7 @@ def check_entity_suite(spark: SparkSession, data_dir: str, cfg: StageConfig = DE
     """Every declared check of every staged entity, one row per check."""
     rates = RateTable.load(spark, data_dir, cfg)
     return quality.check_suite(lambda n: build_entity(spark, data_dir, n, cfg, rates=rates),
-                               brands=cfg.accepted_brands, now=now)
+                               available_entities(spark, data_dir), brands=cfg.accepted_brands, now=now)
 
 
 def load_cutoff(spark: SparkSession, data_dir: str, cfg: StageConfig = DEFAULT_CONFIG) -> DataFrame:
@@ -139,7 +154,7 @@ def refresh_all_entities(spark: SparkSession, data_dir: str, target_dir: str | N
     """Load every entity into ``target_dir`` (a new folder in the shared checkpoint folder
     when not given) and report row counts."""
     target_dir = target_dir or fresh_dir(spark, "entities")
-    return refresh_entities(spark, data_dir, target_dir, None, cfg)
+    return refresh_entities(spark, data_dir, target_dir, available_entities(spark, data_dir), cfg)
 
 
 def partitioned_layout_order_line_items(spark: SparkSession, data_dir: str,

@@ -5,7 +5,7 @@ from __future__ import annotations
 from collections.abc import Callable
 from dataclasses import dataclass, field
 
-from shopstage.plans import orders, records, refunds
+from shopstage.plans import orders, records, refunds, storefront
 from shopstage.sources import feeds
 from shopstage.sources.feeds import FeedSpec
 
@@ -50,6 +50,12 @@ def _order(name, build, key, cluster, extra_not_null=(), not_null=None, unique=N
                   unique=unique, recency="updated_at")
 
 
+def _flat(name, key, partition, cluster, not_null, accepted, recency):
+    spec = storefront.SPECS[name]
+    return Entity(name, spec.feed, storefront.builder(name), spec.rate is not None, key, partition,
+                  cluster, not_null=not_null, accepted=accepted, recency=recency)
+
+
 ENTITIES: dict[str, Entity] = {e.name: e for e in [
     Entity("abandoned_checkouts", feeds.CHECKOUTS, records.build_abandoned_checkouts, True,
            ("id",), "created_at", ("id",), not_null=("id", "email", "created_at", "updated_at"),
@@ -128,4 +134,41 @@ ENTITIES: dict[str, Entity] = {e.name: e for e in [
            "created_at", ("id",),
            not_null=("id", "order_id", "created_at", "processed_at", "payment_id", "user_id"),
            recency="created_at"),
+    *[_flat(*row) for row in [
+        ("carrier_services", ("id",), None, ("id",), ("id", "active"),
+         {"active": (True, False)}, None),
+        ("collects", ("id",), "created_at", ("id",),
+         ("id", "collection_id", "product_id", "created_at", "updated_at"), {}, "updated_at"),
+        ("countries", ("id", "provinces_id"), None, ("provinces_id",),
+         ("id", "name", "code", "provinces_id"), {}, None),
+        ("custom_collections", ("id",), "updated_at", ("id",),
+         ("id", "handle", "title", "updated_at"), {}, "updated_at"),
+        ("customer_addresses", ("customer_id", "id"), None, ("customer_id",),
+         ("id", "customer_id", "country"), {}, None),
+        ("store_events", ("id",), "created_at", ("id",),
+         ("id", "subject_type", "verb", "created_at"), {}, "created_at"),
+        ("fulfillment_orders", ("id", "order_id", "line_items_id"), "created_at",
+         ("order_id", "line_items_id"),
+         ("id", "order_id", "request_status", "status", "destination_email", "line_items_id",
+          "created_at", "updated_at"),
+         {"request_status": ("unsubmitted", "submitted"), "status": ("open", "closed")}, "updated_at"),
+        ("gift_cards", ("id",), "created_at", ("id",), ("id", "created_at", "updated_at"), {},
+         "updated_at"),
+        ("inventory_items", ("id", "sku"), "created_at", ("id", "sku"),
+         ("id", "sku", "created_at", "updated_at", "requires_shipping", "tracked", "inventory_item_id"),
+         {"requires_shipping": (True, False), "tracked": (True, False)}, "updated_at"),
+        ("payouts", ("id",), "date", ("id",), ("id", "date", "status"),
+         {"status": ("in_transit", "paid")}, "date"),
+        ("policies", ("title",), "created_at", ("title",), ("created_at", "updated_at", "title"), {},
+         None),
+        ("price_rules", ("id",), "created_at", ("id",),
+         ("id", "target_type", "starts_at", "created_at", "updated_at", "title"), {}, "updated_at"),
+        ("product_metafields", ("id",), "created_at", ("id",),
+         ("id", "owner_id", "created_at", "updated_at"), {}, "updated_at"),
+        ("shop", ("id",), "created_at", ("id",), ("id", "email", "created_at", "updated_at"), {},
+         "updated_at"),
+        ("smart_collections", ("id",), "updated_at", ("id",), ("id", "updated_at"), {}, "updated_at"),
+        ("tender_transactions", ("id",), "processed_at", ("id",),
+         ("id", "order_id", "processed_at", "payment_method"), {}, "processed_at"),
+    ]],
 ]}

@@ -54,6 +54,24 @@ FULFILLMENT_EVENTS = FeedSpec("fulfillment_event_feed", "fulfillment_events")
 INVENTORY_LEVELS = FeedSpec("inventory_level_feed", "inventory_levels")
 LOCATIONS = FeedSpec("location_feed", "locations")
 
+CARRIER_SERVICES = FeedSpec("carrier_service_feed", "carrier_services")
+COLLECTS = FeedSpec("collect_feed", "collects")
+COUNTRIES = FeedSpec("country_feed", "countries")
+CUSTOM_COLLECTIONS = FeedSpec("custom_collection_feed", "custom_collections")
+CUSTOMER_ADDRESSES = FeedSpec("customer_address_feed", "customer_address")
+# The store-event pattern also matches tracking-event tables, which hold other columns.
+STORE_EVENTS = FeedSpec("store_event_feed", "events", (f"%{PLATFORM}%fulfillment_events",))
+FULFILLMENT_ORDERS = FeedSpec("fulfillment_order_feed", "fulfillment_orders%")
+GIFT_CARDS = FeedSpec("gift_card_feed", "gift_cards")
+INVENTORY_ITEMS = FeedSpec("inventory_item_feed", "inventory_items")
+PAYOUTS = FeedSpec("payout_feed", "payouts")
+POLICIES = FeedSpec("policy_feed", "policies")
+PRICE_RULES = FeedSpec("price_rule_feed", "price_rules")
+PRODUCT_METAFIELDS = FeedSpec("product_metafield_feed", "product_metafields")
+SHOP = FeedSpec("shop_feed", "shop")
+SMART_COLLECTIONS = FeedSpec("smart_collection_feed", "smart_collections")
+TENDER_TRANSACTIONS = FeedSpec("tender_transaction_feed", "tender_transactions")
+
 ALL_FEEDS = (
     ORDERS,
     REFUNDS,
