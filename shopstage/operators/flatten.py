@@ -39,3 +39,24 @@ def flatten_money_set(df: DataFrame, money_set: str | Column, prefix: str) -> Da
     df = unnest_outer(df, F.col(f"{prefix}__set.shop_money"), f"{prefix}_shop")
     df = unnest_outer(df, F.col(f"{prefix}__set.presentment_money"), f"{prefix}_presentment")
     return df.drop(f"{prefix}__set")
+
+
+def narrow(array: str, fields: list[str], source_fields: list[str] | None = None) -> Column:
+    """``array`` reduced to the named struct fields (``array<struct<fields>>``).
+
+    Reading ``array.field`` lets the Parquet scan skip every other nested field, so a
+    report that needs two fields of a wide child collection neither reads nor shuffles the
+    rest.  ``source_fields`` gives nested paths when the output names differ (for example
+    ``tax_lines.price`` under a line array, flattened one level).
+    """
+    sources = source_fields or fields
+    parts = []
+    for name, src in zip(fields, sources):
+        if "." in src:
+            inner, field = src.split(".", 1)
+            nested = F.col(f"{array}.{inner}")
+            c = F.flatten(F.filter(nested, lambda a: a.isNotNull()))[field]
+        else:
+            c = F.col(f"{array}.{src}")
+        parts.append(c.alias(name))
+    return F.arrays_zip(*parts)

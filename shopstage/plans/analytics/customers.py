@@ -121,8 +121,8 @@ def frequently_bought_together(order_feed: DataFrame, min_orders: int = 20) -> D
     those are formed.
     """
     o = current_orders(order_feed)
-    sets = o.select(F.struct("source_table", "id").alias("basket"), F.array_distinct(F.filter(F.transform(F.coalesce("line_items", F.array()),
-                                                          lambda x: x["variant_id"]),
+    sets = o.select(F.struct("source_table", "id").alias("basket"),
+                    F.array_distinct(F.filter(F.coalesce(F.col("line_items.variant_id"), F.array()),
                                               lambda v: v.isNotNull())).alias("s"))
     sets = sets.where(F.size("s") > 0)
     baskets = sets.count()

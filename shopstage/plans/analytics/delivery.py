@@ -7,6 +7,7 @@ from datetime import datetime, timedelta
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from shopstage.operators.flatten import narrow
 from shopstage.plans.analytics.current import current_of, current_orders, hours_between, month_of
 from shopstage.sources.feeds import CHECKOUTS, FULFILLMENT_EVENTS
 
@@ -60,7 +61,8 @@ def delivery_exceptions(event_feed: DataFrame, now: datetime = DEFAULT_NOW,
 def carrier_transit_time(order_feed: DataFrame, event_feed: DataFrame) -> DataFrame:
     """Delivered fulfillments and their average hours from fulfillment to delivery per
     tracking company."""
-    ful = current_orders(order_feed).select(F.explode("fulfillments").alias("f")).select(
+    ful = current_orders(order_feed).select(
+        F.explode(narrow("fulfillments", ["id", "tracking_company", "created_at"])).alias("f")).select(
         F.col("f.id").alias("fulfillment_id"), F.col("f.tracking_company").alias("tracking_company"),
         F.col("f.created_at").alias("shipped_at"))
     delivered = (current_events(event_feed).where(F.col("status") == "delivered")
@@ -74,8 +76,7 @@ def carrier_transit_time(order_feed: DataFrame, event_feed: DataFrame) -> DataFr
 def fulfillment_lead_time(order_feed: DataFrame) -> DataFrame:
     """Hours from order creation to its first fulfillment, per store and month."""
     o = current_orders(order_feed)
-    first = F.array_min(F.filter(F.transform(F.coalesce("fulfillments", F.array()),
-                                             lambda f: f["created_at"]), lambda t: t.isNotNull()))
+    first = F.array_min(F.filter(F.col("fulfillments.created_at"), lambda t: t.isNotNull()))
     o = o.withColumn("__first", first).where(F.col("__first").isNotNull())
     lead = hours_between(F.col("created_at"), F.col("__first"))
     return (o.groupBy("brand", "store", month_of("created_at").alias("month"))

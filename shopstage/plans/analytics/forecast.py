@@ -14,13 +14,15 @@ from datetime import date
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from shopstage.operators.flatten import narrow
 from shopstage.plans.analytics.current import current_orders
 
 
 def daily_units(order_feed: DataFrame) -> DataFrame:
     """Units sold per brand, store, variant and day, from current order lines."""
     lines = current_orders(order_feed).select(
-        "brand", "store", F.to_date("created_at").alias("day"), F.explode("line_items").alias("li"))
+        "brand", "store", F.to_date("created_at").alias("day"),
+        F.explode(narrow("line_items", ["variant_id", "quantity"])).alias("li"))
     return (lines.where(F.col("li.variant_id").isNotNull())
             .groupBy("brand", "store", F.col("li.variant_id").alias("variant_id"), "day")
             .agg(F.sum(F.coalesce(F.col("li.quantity"), F.lit(0))).alias("units")))

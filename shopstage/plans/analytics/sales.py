@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from shopstage.functions.columns import MONEY, money
+from shopstage.operators.flatten import narrow
 from shopstage.operators.joins import small_side
 from shopstage.plans.analytics.current import current_orders, current_refunds, month_of
 
@@ -18,7 +19,7 @@ def _zero():
 def _line_totals(o: DataFrame) -> DataFrame:
     """Per order: units and gross (price x quantity) of its lines, computed on the line
     array in place, without flattening the order."""
-    lines = F.coalesce(F.col("line_items"), F.array())
+    lines = F.coalesce(narrow("line_items", ["price", "quantity"]), F.array())
     qty = F.aggregate(lines, F.lit(0).cast("bigint"),
                       lambda acc, x: acc + F.coalesce(x["quantity"], F.lit(0)).cast("bigint"))
 
@@ -71,14 +72,16 @@ def sales_in_usd_by_month(order_feed: DataFrame, rates: DataFrame) -> DataFrame:
                  .alias("total_usd")))
 
 
-def _lines(o: DataFrame) -> DataFrame:
+def _lines(o: DataFrame, fields: list[str]) -> DataFrame:
+    """One row per order line, carrying only ``fields`` of the line."""
     return o.select("brand", "store", "currency", "created_at", "source_table", "id",
-                    F.explode("line_items").alias("li"))
+                    F.explode(narrow("line_items", fields)).alias("li"))
 
 
 def top_products_by_revenue(order_feed: DataFrame, top: int = 10) -> DataFrame:
     """The ``top`` variants by line revenue per brand, store and month."""
-    lines = _lines(current_orders(order_feed)).where(F.col("li.variant_id").isNotNull())
+    lines = _lines(current_orders(order_feed), ["variant_id", "price", "quantity"]).where(
+        F.col("li.variant_id").isNotNull())
     agg = (lines.groupBy("brand", "store", month_of("created_at").alias("month"),
                          F.col("li.variant_id").alias("variant_id"))
            .agg(F.sum((money("li.price") * F.col("li.quantity")).cast(MONEY)).cast(MONEY).alias("revenue"),
@@ -108,8 +111,10 @@ def discount_code_performance(order_feed: DataFrame) -> DataFrame:
 
 def tax_collected_by_title(order_feed: DataFrame) -> DataFrame:
     """Line tax lines counted and summed per brand, store, currency, month and title."""
-    lines = _lines(current_orders(order_feed))
-    taxes = lines.select("*", F.explode("li.tax_lines").alias("tl"))
+    o = current_orders(order_feed)
+    taxes = o.select("brand", "store", "currency", "created_at",
+                     F.explode(narrow("line_items", ["title", "price"],
+                                      ["tax_lines.title", "tax_lines.price"])).alias("tl"))
     return (taxes.groupBy("brand", "store", "currency", month_of("created_at").alias("month"),
                           F.col("tl.title").alias("title"))
             .agg(F.count(F.lit(1)).alias("tax_lines"),
@@ -119,7 +124,8 @@ def tax_collected_by_title(order_feed: DataFrame) -> DataFrame:
 def shipping_revenue_by_method(order_feed: DataFrame) -> DataFrame:
     """Shipping lines, price and discounted price per brand, store, currency and method."""
     o = current_orders(order_feed)
-    sl = o.select("brand", "store", "currency", F.explode("shipping_lines").alias("sl"))
+    sl = o.select("brand", "store", "currency",
+                  F.explode(narrow("shipping_lines", ["title", "price", "discounted_price"])).alias("sl"))
     return (sl.groupBy("brand", "store", "currency", F.col("sl.title").alias("title"))
             .agg(F.count(F.lit(1)).alias("shipping_lines"),
                  F.sum(money("sl.price")).cast(MONEY).alias("price"),
@@ -137,7 +143,7 @@ def order_homes(o: DataFrame) -> DataFrame:
 def refund_subtotals(refund_feed: DataFrame) -> DataFrame:
     """Per current refund: its order id, creation time and summed refund line subtotal."""
     r = current_refunds(refund_feed)
-    lines = F.coalesce(F.col("refund_line_items"), F.array())
+    lines = F.coalesce(narrow("refund_line_items", ["subtotal"]), F.array())
     total = F.aggregate(lines, _zero(), lambda acc, x: (acc + F.coalesce(x["subtotal"].cast(MONEY), _zero())).cast(MONEY))
     has = F.size(F.filter(lines, lambda x: x["subtotal"].isNotNull())) > 0
     return r.select(F.col("order_id"), F.col("created_at"), F.when(has, total).alias("_refunded"))
@@ -165,14 +171,15 @@ def net_sales_after_refunds(order_feed: DataFrame, refund_feed: DataFrame) -> Da
 
 def product_refund_rate(order_feed: DataFrame, refund_feed: DataFrame) -> DataFrame:
     """Units sold, units refunded and their ratio per product variant."""
-    sold = (_lines(current_orders(order_feed))
+    sold = (_lines(current_orders(order_feed), ["variant_id", "quantity"])
             .groupBy(F.col("li.variant_id").alias("variant_id"))
             .agg(F.sum("li.quantity").alias("sold")))
     r = current_refunds(refund_feed)
-    rli = r.select(F.explode("refund_line_items").alias("rli"))
-    refunded = (rli.select(F.col("rli.quantity").alias("q"), F.explode("rli.line_item").alias("li"))
-                .groupBy(F.col("li.variant_id").alias("variant_id"))
-                .agg(F.sum("q").alias("refunded")))
+    pairs = F.transform("refund_line_items", lambda x: F.struct(
+        x["quantity"].alias("quantity"), x["line_item"]["variant_id"].alias("variants")))
+    rli = r.select(F.explode(pairs).alias("rli"))
+    refunded = (rli.select(F.col("rli.quantity").alias("q"), F.explode("rli.variants").alias("variant_id"))
+                .groupBy("variant_id").agg(F.sum("q").alias("refunded")))
     j = sold.join(refunded, "variant_id", "full_outer").where(F.col("variant_id").isNotNull())
     j = j.select("variant_id", F.coalesce("sold", F.lit(0)).cast("bigint").alias("units_sold"),
                  F.coalesce("refunded", F.lit(0)).cast("bigint").alias("units_refunded"))
@@ -216,7 +223,8 @@ def distinct_buyers_approx(order_feed: DataFrame, rsd: float = 0.01) -> DataFram
 def top_skus_approx(order_feed: DataFrame, top: int = 20) -> DataFrame:
     """The ``top`` SKUs by units sold per brand and store.  Units are summed exactly with
     map-side partial aggregation, which keeps every SKU's count within any tolerance."""
-    lines = _lines(current_orders(order_feed)).withColumn("sku", F.trim(F.col("li.sku")))
+    lines = _lines(current_orders(order_feed), ["sku", "quantity"]).withColumn(
+        "sku", F.trim(F.col("li.sku")))
     lines = lines.where(F.col("sku").isNotNull() & (F.col("sku") != ""))
     agg = lines.groupBy("brand", "store", "sku").agg(F.sum("li.quantity").cast("bigint").alias("units"))
     w = Window.partitionBy("brand", "store").orderBy(F.col("units").desc_nulls_last(), F.col("sku").asc())
