@@ -107,3 +107,19 @@ def test_select_feed_reads_underscore_free_loader_columns(spark):
                                "id bigint, source_table string, loader_user_id string, "
                                "loader_batch_runtime bigint, loader_batch_id bigint")
     assert select_feed(df, feeds.ORDERS).columns[-1] == "_loader_batch_id"
+
+
+def test_catalog_tables_are_found_by_pattern_and_unioned_by_name(spark):
+    from shopstage.sources.catalog import catalog_feed
+
+    # Made-up raw tables: two stores of one feed, one excluded table, one other feed.
+    spark.createDataFrame([(1, "u", 5, 1, "x")], "id bigint, _loader_user_id string, "
+                          "_loader_batch_runtime bigint, _loader_batch_id bigint, note string"
+                          ).createOrReplaceTempView("acme_us_storefront_disputes")
+    spark.createDataFrame([(2, "u", 6, 2)], "id bigint, loader_user_id string, loader_batch_runtime bigint, "
+                          "loader_batch_id bigint").createOrReplaceTempView("acme_ca_storefront_disputes")
+    spark.createDataFrame([(3,)], "id bigint").createOrReplaceTempView("v1_ca_storefront_disputes")
+    spark.createDataFrame([(4,)], "id bigint").createOrReplaceTempView("acme_ca_storefront_orders")
+    feed = catalog_feed(spark, feeds.DISPUTES)
+    rows = sorted((r.source_table, r.id, r._loader_batch_runtime, r.note) for r in feed.collect())
+    assert rows == [("acme_ca_storefront_disputes", 2, 6, None), ("acme_us_storefront_disputes", 1, 5, "x")]
