@@ -200,7 +200,8 @@ def _sequenced(df: DataFrame, cfg: StageConfig, payload: list[Column], key: str,
 def build_order_discount_applications(order_feed: DataFrame, rates: RateTable | None,
                                       cfg: StageConfig, cutoff: int | None = None) -> DataFrame:
     """The discounts applied to each current order version, numbered 1..n per order in
-    ``_seq_id``.  ``cancelled_at`` is read from ``closed_at``, as the source model does."""
+    ``_seq_id``.  ``cancelled_at`` is read from ``closed_at``, the layout downstream
+    consumers of this table expect."""
     df = current_order_versions(order_feed, cutoff)
     df = unnest_outer(df, "discount_applications", "dap")
     df = _rate(df, rates)

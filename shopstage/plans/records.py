@@ -146,7 +146,8 @@ INVENTORY_LEVEL_COLUMNS = [("inventory_item_id", "i"), ("location_id", "i")]
 def build_inventory_levels(level_feed: DataFrame, rates: RateTable | None, cfg: StageConfig,
                            cutoff: int | None = None) -> DataFrame:
     """Stock levels of each item's earliest loaded batch (smallest runtime, then greatest
-    batch id), ranked per item and not per location, as the source model does: an item's
+    batch id), ranked per item and not per location, so that the table keeps the stock
+    picture of the first load of each item: an item's
     locations missing from that batch are missing here."""
     df = earliest_version(_rows(level_feed, INVENTORY_LEVELS, cutoff),
                           ["source_table", "inventory_item_id"])
