@@ -1,9 +1,13 @@
 """Choosing record versions.
 
-The loader re-fetches records, so a record id appears once per load batch that saw it.
-Each rule here is a window ranked by batch runtime and filtered to the first rank; the
-``rank == 1`` filter lets Spark insert a partial group limit before the shuffle, so a
-key with very many versions is cut down map-side instead of landing whole in one task.
+The loader re-fetches records, so a record id appears once per load batch that saw it,
+and re-delivered batches repeat rows exactly.  Rules that keep one row per key are
+windows filtered to the first row; Spark then inserts a partial group limit before the
+shuffle, so however many versions or copies a key has, each map task sends at most one.
+Rules that keep every row of the chosen runtime (ties and copies included) find that
+runtime with an aggregation (partially aggregated map-side) and keep the matching rows
+with a semi-join on key and runtime, which adaptive execution splits when one key holds a
+large share of the rows; a window would put all of that key's rows in one task.
 """
 
 from __future__ import annotations
@@ -22,16 +26,35 @@ def _cols(names: Sequence[str | Column]) -> list[Column]:
     return [F.col(n) if isinstance(n, str) else n for n in names]
 
 
+def _keyed(df: DataFrame, keys: Sequence[str | Column]) -> tuple[DataFrame, list[str]]:
+    """``df`` with each key as a plain column ``__k<i>`` (keys may be expressions)."""
+    names = [f"__k{i}" for i in range(len(keys))]
+    return df.withColumns({n: k for n, k in zip(names, _cols(keys))}), names
+
+
+def _rows_matching(df: DataFrame, names: list[str], chosen: DataFrame, match: list[str]) -> DataFrame:
+    """Rows of ``df`` whose key and ``match`` columns equal (NULLs equal) a row of ``chosen``."""
+    cols = names + match
+    other = chosen.select(*[F.col(c).alias(f"__m_{c}") for c in cols])
+    cond = [df[c].eqNullSafe(other[f"__m_{c}"]) for c in cols]
+    return df.join(other, cond, "left_semi").drop(*names)
+
+
 def latest_version(df: DataFrame, keys: Sequence[str | Column]) -> DataFrame:
     """All rows of each key's greatest runtime: ties and exact repeats survive."""
-    w = Window.partitionBy(*_cols(keys)).orderBy(F.col(RUNTIME).desc())
-    return df.withColumn(_RANK, F.dense_rank().over(w)).where(F.col(_RANK) == 1).drop(_RANK)
+    keyed, names = _keyed(df, keys)
+    newest = keyed.groupBy(*names).agg(F.max(RUNTIME).alias(RUNTIME))
+    return _rows_matching(keyed, names, newest, [RUNTIME])
 
 
 def earliest_version(df: DataFrame, keys: Sequence[str | Column]) -> DataFrame:
     """All rows of each key's smallest runtime and, within it, greatest batch id."""
-    w = Window.partitionBy(*_cols(keys)).orderBy(F.col(RUNTIME).asc(), F.col(BATCH_ID).desc())
-    return df.withColumn(_RANK, F.dense_rank().over(w)).where(F.col(_RANK) == 1).drop(_RANK)
+    keyed, names = _keyed(df, keys)
+    first = keyed.groupBy(*names).agg(F.min(RUNTIME).alias(RUNTIME))
+    first_rows = _rows_matching(keyed, names, first, [RUNTIME])
+    keyed2, names2 = _keyed(first_rows, keys)
+    top_batch = keyed2.groupBy(*names2).agg(F.max(BATCH_ID).alias(BATCH_ID))
+    return _rows_matching(keyed2, names2, top_batch, [BATCH_ID])
 
 
 def latest_row(

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from datetime import datetime, timedelta
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shopstage.operators.flatten import narrow
@@ -24,16 +24,21 @@ def current_events(event_feed: DataFrame) -> DataFrame:
 
 def shipment_status(events: DataFrame) -> DataFrame:
     """Per fulfillment: its latest event (greatest happened_at, then created_at, then
-    id), the number of its events and whether any of them reports delivery."""
+    id, NULLs last), the number of its events and whether any of them reports delivery.
+
+    An aggregation, not a window: each map task pre-reduces its events per shipment, so
+    a shipment with very many events is never gathered whole in one task."""
     ev = events.where(F.col("fulfillment_id").isNotNull())
-    by_shipment = Window.partitionBy("fulfillment_id")
-    latest = by_shipment.orderBy(F.col("happened_at").desc_nulls_last(),
-                                 F.col("created_at").desc_nulls_last(), F.col("id").desc_nulls_last())
-    return (ev.select("fulfillment_id", "order_id", "status", "happened_at",
-                      F.row_number().over(latest).alias("__r"),
-                      F.count(F.lit(1)).over(by_shipment).alias("events"),
-                      F.max((F.col("status") == "delivered").cast("int")).over(by_shipment).alias("__delivered"))
-            .where(F.col("__r") == 1).drop("__r"))
+    order = F.struct(F.col("happened_at").isNotNull(), F.col("happened_at"),
+                     F.col("created_at").isNotNull(), F.col("created_at"),
+                     F.col("id").isNotNull(), F.col("id"))
+    latest = F.max_by(F.struct("order_id", "status", "happened_at"), order)
+    agg = ev.groupBy("fulfillment_id").agg(
+        latest.alias("__latest"), F.count(F.lit(1)).alias("events"),
+        F.max((F.col("status") == "delivered").cast("int")).alias("__delivered"))
+    return agg.select("fulfillment_id", F.col("__latest.order_id").alias("order_id"),
+                      F.col("__latest.status").alias("status"),
+                      F.col("__latest.happened_at").alias("happened_at"), "events", "__delivered")
 
 
 def latest_delivery_status(event_feed: DataFrame) -> DataFrame:

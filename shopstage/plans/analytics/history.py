@@ -15,7 +15,8 @@ from pyspark.sql import functions as F
 from shopstage.config import LOOKBACK_MS
 from shopstage.functions.columns import MONEY, id_text, money
 from shopstage.plans.analytics.current import ORDER_ROWS, tagged
-from shopstage.sources.feeds import BATCH_ID, PRODUCTS, RUNTIME, CUSTOMERS, select_feed
+from shopstage.operators.versions import latest_row
+from shopstage.sources.feeds import BATCH_ID, CUSTOMERS, PRODUCTS, RUNTIME, select_feed
 
 
 def change_history(versions: DataFrame, keys: Sequence[str], tracked: Sequence[str],
@@ -45,12 +46,9 @@ def change_history(versions: DataFrame, keys: Sequence[str], tracked: Sequence[s
 
 
 def one_per_runtime(df: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """Collapse each key's rows sharing a batch runtime to the one of greatest batch id."""
-    w = Window.partitionBy(*keys).orderBy(F.col(RUNTIME).asc(), F.col(BATCH_ID).desc())
-    prev = F.lag(RUNTIME).over(w)
-    return (df.withColumn("__prev_rt", prev)
-            .where(F.col("__prev_rt").isNull() | (F.col("__prev_rt") != F.col(RUNTIME)))
-            .drop("__prev_rt"))
+    """Collapse each key's rows sharing a batch runtime to the one of greatest batch id
+    (copies of a row are reduced before the shuffle)."""
+    return latest_row(df, [*keys, RUNTIME])
 
 
 def order_status_history(order_feed: DataFrame) -> DataFrame:
@@ -85,11 +83,8 @@ def variant_price_history(product_feed: DataFrame) -> DataFrame:
          .where(F.col("variant_id").isNotNull()))
     order = [F.col(RUNTIME).asc(), F.col(BATCH_ID).asc(), F.col("source_table").asc(),
              F.col("price").asc_nulls_first(), F.col("variant_updated_at").asc_nulls_first()]
-    w = Window.partitionBy("variant_id").orderBy(*order)
-    prev = F.lag(F.struct(RUNTIME, BATCH_ID)).over(w)
-    one = (v.withColumn("__prev", prev)
-           .where(F.col("__prev").isNull() | ~F.struct(RUNTIME, BATCH_ID).eqNullSafe(F.col("__prev")))
-           .drop("__prev"))
+    w = Window.partitionBy("variant_id", RUNTIME, BATCH_ID).orderBy(*order[2:])
+    one = v.withColumn("__r", F.row_number().over(w)).where(F.col("__r") == 1).drop("__r")
     h = change_history(one, ["variant_id"], ["price"], "variant_updated_at", order)
     return h.select("variant_id", "first_runtime", F.col("price").cast(MONEY).alias("price"),
                     "valid_from", "valid_to")
@@ -98,13 +93,14 @@ def variant_price_history(product_feed: DataFrame) -> DataFrame:
 def removed_order_lines(order_feed: DataFrame) -> DataFrame:
     """Order lines held by an older version of an order but by no row of its newest."""
     rows = select_feed(order_feed, ORDER_ROWS)
-    lines = (rows.select("source_table", "id", RUNTIME,
-                         F.explode_outer(F.transform("line_items", lambda x: x["id"])).alias("line_id"))
-             .repartition("source_table", "id"))
+    newest = rows.groupBy("source_table", "id").agg(F.max(RUNTIME).alias("__newest"))
+    lines = rows.select("source_table", "id", RUNTIME,
+                        F.explode(F.col("line_items.id")).alias("line_id")).where(F.col("line_id").isNotNull())
     seen = lines.groupBy("source_table", "id", "line_id").agg(F.max(RUNTIME).alias("last_seen_runtime"))
-    newest = F.max("last_seen_runtime").over(Window.partitionBy("source_table", "id"))
-    gone = (seen.withColumn("__newest", newest)
-            .where(F.col("line_id").isNotNull() & (F.col("last_seen_runtime") < F.col("__newest"))))
+    gone = (seen.join(newest, [seen["source_table"].eqNullSafe(newest["source_table"]),
+                               seen["id"].eqNullSafe(newest["id"])])
+            .where(F.col("last_seen_runtime") < F.col("__newest"))
+            .select(seen["source_table"], seen["id"], "line_id", "last_seen_runtime"))
     return tagged(gone).select("brand", "store", id_text("id").alias("order_id"),
                                id_text("line_id").alias("line_items_id"), "last_seen_runtime")
 
