@@ -78,6 +78,21 @@ def current_rows(df: DataFrame, keys: Sequence[str] = ("source_table", "id")) ->
 def sequence_children(
     df: DataFrame, keys: Sequence[str | Column], order: Sequence[Column], name: str = "_seq_id"
 ) -> DataFrame:
-    """Number the rows of each key 1..n in ``order``."""
-    w = Window.partitionBy(*_cols(keys)).orderBy(*order)
-    return df.withColumn(name, F.row_number().over(w).cast("bigint"))
+    """Number the rows of each key 1..n in ``order`` (then by every column).
+
+    Exact copies are counted, not carried: rows are grouped on all columns (copies
+    collapse map-side), each distinct row gets the running count of the rows before it
+    in its key, and its copies are regenerated with consecutive numbers.  So a key whose
+    rows are mostly copies of a few rows is numbered without gathering the copies in one
+    task.
+    """
+    cols = df.columns
+    counted = df.groupBy(*cols).agg(F.count(F.lit(1)).alias("__copies"))
+    full_order = [*order, *[F.col(c).asc_nulls_first() for c in cols]]
+    before = (Window.partitionBy(*_cols(keys)).orderBy(*full_order)
+              .rowsBetween(Window.unboundedPreceding, -1))
+    offset = F.coalesce(F.sum("__copies").over(before), F.lit(0))
+    numbered = counted.withColumn("__offset", offset)
+    first = (F.col("__offset") + 1).cast("bigint")
+    last = (F.col("__offset") + F.col("__copies")).cast("bigint")
+    return numbered.select(*cols, F.explode(F.sequence(first, last)).alias(name))

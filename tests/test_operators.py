@@ -123,3 +123,17 @@ def test_catalog_tables_are_found_by_pattern_and_unioned_by_name(spark):
     feed = catalog_feed(spark, feeds.DISPUTES)
     rows = sorted((r.source_table, r.id, r._loader_batch_runtime, r.note) for r in feed.collect())
     assert rows == [("acme_ca_storefront_disputes", 2, 6, None), ("acme_us_storefront_disputes", 1, 5, "x")]
+
+
+def test_sequence_numbers_copies_and_distinct_rows(spark):
+    from shopstage.operators.versions import sequence_children
+
+    rows = [("o1", "a")] * 500 + [("o1", "b"), ("o1", None), ("o2", "a"), (None, "z"), (None, "z")]
+    df = spark.createDataFrame(rows, "k string, v string")
+    out = sequence_children(df, ["k"], [F.col("v").asc_nulls_first()]).collect()
+    by_key = {}
+    for r in out:
+        by_key.setdefault(r.k, []).append((r._seq_id, r.v))
+    assert sorted(s for s, _ in by_key["o1"]) == list(range(1, 503))
+    assert dict((s, v) for s, v in by_key["o1"] if v != "a") == {1: None, 502: "b"}
+    assert sorted(by_key["o2"]) == [(1, "a")] and sorted(by_key[None]) == [(1, "z"), (2, "z")]
