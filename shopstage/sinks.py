@@ -52,23 +52,30 @@ class EntityTable:
         except AnalysisException:
             return None
 
+    def _latest(self) -> tuple[int, list] | None:
+        """The newest version number and its commit rows, read with one small job."""
+        commits = self._commits()
+        if commits is None:
+            return None
+        # Only the newest version's rows (one per day partition) reach the driver.
+        top = commits.agg(F.max("v").alias("__top"))
+        rows = commits.join(F.broadcast(top), F.col("v") == F.col("__top")).drop("__top").collect()
+        if not rows:
+            return None
+        top = max(r["v"] for r in rows)
+        return top, [r for r in rows if r["v"] == top]
+
     def manifest(self) -> list[tuple[str, str]] | None:
         """``(partition, path)`` of the newest version, or None for a missing table.
         Its size is the number of day partitions, not of rows."""
-        commits = self._commits()
-        if commits is None or "v" not in commits.columns:
-            return None
-        top = commits.agg(F.max("v")).first()[0]
-        if top is None:
+        latest = self._latest()
+        if latest is None:
             return None
-        rows = commits.where(F.col("v") == top).select("partition", "path").collect()
-        return [(r["partition"], r["path"]) for r in rows if r["path"]]
+        return [(r["partition"], r["path"]) for r in latest[1] if r["path"]]
 
     def version(self) -> int | None:
-        commits = self._commits()
-        if commits is None or "v" not in commits.columns:
-            return None
-        return commits.agg(F.max("v")).first()[0]
+        latest = self._latest()
+        return None if latest is None else latest[0]
 
     def exists(self) -> bool:
         return self.manifest() is not None
@@ -93,8 +100,13 @@ class EntityTable:
         columns; returns the (partition, folder) pairs written."""
         out = f"{self.root}/data/{uuid.uuid4().hex}"
         order = [F.col(DAY).asc_nulls_first()] + [F.col(c).asc_nulls_first() for c in self.cluster_by]
+        # A row hash as the last range key lets a day or cluster value held by very many
+        # rows spread over several tasks; rows are still sorted by day and cluster columns.
+        spread = F.xxhash64(*[F.col(c) for c in df.columns if c != DAY]).alias("__spread")
         laid = (df.withColumn(PART, F.coalesce(F.col(DAY).cast("string"), F.lit(WHOLE)))
-                .repartitionByRange(*order).sortWithinPartitions(*order))
+                .withColumn("__spread", spread)
+                .repartitionByRange(*order, F.col("__spread")).sortWithinPartitions(*order)
+                .drop("__spread"))
         laid.write.partitionBy(PART).parquet(out)
         try:
             files = self.spark.read.parquet(out).inputFiles()
@@ -113,19 +125,15 @@ class EntityTable:
 
     def last_tag(self) -> int | None:
         """The tag of the newest version (None when untagged or missing)."""
-        commits = self._commits()
-        if commits is None or "tag" not in commits.columns:
-            return None
-        top = commits.agg(F.max("v")).first()[0]
-        return commits.where(F.col("v") == top).agg(F.max("tag")).first()[0]
+        latest = self._latest()
+        tags = [r["tag"] for r in latest[1] if r["tag"] is not None] if latest else []
+        return max(tags) if tags else None
 
     def last_run(self) -> str | None:
         """The run id that wrote the newest version (None when unknown or missing)."""
-        commits = self._commits()
-        if commits is None or "run" not in commits.columns:
-            return None
-        top = commits.agg(F.max("v")).first()[0]
-        return commits.where(F.col("v") == top).agg(F.max("run")).first()[0]
+        latest = self._latest()
+        runs = [r["run"] for r in latest[1] if r["run"] is not None] if latest else []
+        return max(runs) if runs else None
 
     def write_full(self, df: DataFrame, tag: int | None = None, run: str | None = None) -> int:
         """Replace the table's content with ``df`` (a new version; old files stay)."""
