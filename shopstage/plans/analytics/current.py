@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from shopstage.config import StageConfig
 from shopstage.operators.versions import current_rows, latest_row
 from shopstage.sources import feeds
-from shopstage.sources.feeds import BATCH_ID, RUNTIME, FeedSpec, brand_column, select_feed, store_column
+from shopstage.sources.feeds import FeedSpec, brand_column, select_feed, store_column
 
 # Reports read the orders feed by its name pattern and the two common exclusions.
 ORDER_ROWS = FeedSpec("order_feed", "orders")
@@ -53,6 +53,3 @@ def hours_between(start: Column, end: Column) -> Column:
     """Fractional hours from ``start`` to ``end`` (zone-free timestamps)."""
     return F.timestamp_diff("MICROSECOND", start, end).cast("double") / F.lit(3.6e9)
 
-
-__all__ = ["BATCH_ID", "RUNTIME", "current_orders", "current_of", "current_refunds", "month_of",
-           "hours_between", "tagged", "ORDER_ROWS"]
