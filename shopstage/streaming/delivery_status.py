@@ -98,9 +98,9 @@ def status_updates(events: DataFrame) -> DataFrame:
 
 
 def stream_delivery_status(spark: SparkSession, data_dir: str, target_dir: str | None = None,
-                           checkpoint_dir: str | None = None) -> DataFrame:
-    """Run the stream over everything in ``data_dir`` (resuming from ``checkpoint_dir``
-    when given) and return the per-shipment status table."""
+                           checkpoint_dir: str | None = None, feed_dir: str | None = None) -> DataFrame:
+    """Run the stream over everything in ``data_dir`` (or the load files in ``feed_dir``),
+    resuming from ``checkpoint_dir`` when given, and return the per-shipment status table."""
     target_dir = target_dir or fresh_dir(spark, "delivery-status")
     checkpoint_dir = checkpoint_dir or f"{target_dir}/_checkpoint"
     table = EntityTable(spark, f"{target_dir}/status", None, ("fulfillment_id",))
@@ -111,7 +111,7 @@ def stream_delivery_status(spark: SparkSession, data_dir: str, target_dir: str |
             return
         table.merge(batch, ["fulfillment_id"], tag=batch_id)
 
-    updates = status_updates(feed_stream(spark, data_dir, FULFILLMENT_EVENTS))
+    updates = status_updates(feed_stream(spark, data_dir, FULFILLMENT_EVENTS, feed_dir=feed_dir))
     query = (updates.writeStream.outputMode("update").foreachBatch(upsert)
              .option("checkpointLocation", checkpoint_dir).trigger(availableNow=True).start())
     run_until_caught_up(query)

@@ -29,9 +29,9 @@ def hourly_counts(orders: DataFrame, cfg: StageConfig = StageConfig()) -> DataFr
 
 
 def stream_hourly_new_orders(spark: SparkSession, data_dir: str, target_dir: str | None = None,
-                             checkpoint_dir: str | None = None) -> DataFrame:
-    """Run the stream over everything in ``data_dir`` (resuming from ``checkpoint_dir``
-    when given) and return the hourly counts table."""
+                             checkpoint_dir: str | None = None, feed_dir: str | None = None) -> DataFrame:
+    """Run the stream over everything in ``data_dir`` (or the load files in ``feed_dir``),
+    resuming from ``checkpoint_dir`` when given, and return the hourly counts table."""
     target_dir = target_dir or fresh_dir(spark, "hourly-orders")
     checkpoint_dir = checkpoint_dir or f"{target_dir}/_checkpoint"
     table = EntityTable(spark, f"{target_dir}/counts", "hour", ("brand", "store"))
@@ -42,7 +42,7 @@ def stream_hourly_new_orders(spark: SparkSession, data_dir: str, target_dir: str
             return
         table.merge(batch, KEY, tag=batch_id)
 
-    counts = hourly_counts(feed_stream(spark, data_dir, ORDER_ROWS))
+    counts = hourly_counts(feed_stream(spark, data_dir, ORDER_ROWS, feed_dir=feed_dir))
     query = (counts.writeStream.outputMode("update").foreachBatch(upsert)
              .option("checkpointLocation", checkpoint_dir).trigger(availableNow=True).start())
     run_until_caught_up(query)

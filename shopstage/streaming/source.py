@@ -9,15 +9,24 @@ from shopstage.sources.feeds import FeedSpec, read_table, select_feed
 
 
 def feed_stream(spark: SparkSession, data_dir: str, spec: FeedSpec,
-                max_files_per_trigger: int | None = None) -> DataFrame:
-    """The rows of one feed's Parquet files in ``data_dir`` as a stream, filtered to the
-    feed's raw tables.  New files dropped into the folder are picked up as they land."""
-    schema = read_table(spark, data_dir, spec.table).schema
-    reader = (spark.readStream.schema(schema)
-              .option("pathGlobFilter", f"{spec.table}.parquet"))
+                max_files_per_trigger: int | None = None, feed_dir: str | None = None) -> DataFrame:
+    """The rows of one feed as a stream, filtered to the feed's raw tables.
+
+    By default the stream reads ``<data_dir>/<table>.parquet``; with ``feed_dir`` it reads
+    every Parquet file landing in that folder, so new load files are picked up as they
+    arrive.
+    """
+    if feed_dir is not None:
+        schema = spark.read.parquet(feed_dir).schema
+        reader = spark.readStream.schema(schema)
+        path = feed_dir
+    else:
+        schema = read_table(spark, data_dir, spec.table).schema
+        reader = spark.readStream.schema(schema).option("pathGlobFilter", f"{spec.table}.parquet")
+        path = data_dir.rstrip("/")
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    return select_feed(reader.parquet(data_dir.rstrip("/")), spec)
+    return select_feed(reader.parquet(path), spec)
 
 
 def run_until_caught_up(query: StreamingQuery, timeout_s: int = 3600) -> None:

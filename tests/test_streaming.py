@@ -40,3 +40,22 @@ def test_order_lines_stream_equals_batch_build(spark, sf001):
     out = stream_order_line_items(spark, sf001)
     full = jobs.build_order_line_items(spark, sf001)
     assert_same_frames(out.select(*full.columns), full)
+
+
+def test_streams_resume_across_arriving_load_files(spark, sf001):
+    feed = spark.read.parquet(f"{sf001}/order_feed.parquet")
+    cut = feed.approxQuantile("_loader_batch_runtime", [0.6], 0.0)[0]
+    landing = fresh_dir(spark, "test-landing")
+    target = fresh_dir(spark, "test-landing-target")
+    ckpt = f"{target}/_ckpt"
+    feed.where(feed._loader_batch_runtime < cut).write.parquet(f"{landing}/first")
+    first = stream_order_line_items(spark, sf001, target, ckpt, feed_dir=f"{landing}/first").count()
+    assert first > 0
+    # A second load file arrives; the same stream resumes and takes only the new rows.
+    later = feed.where(feed._loader_batch_runtime >= cut)
+    later.write.parquet(f"{landing}/second")
+    for f in spark.read.parquet(f"{landing}/second").inputFiles():
+        spark.read.parquet(f).write.mode("append").parquet(f"{landing}/first")
+    out = stream_order_line_items(spark, sf001, target, ckpt, feed_dir=f"{landing}/first")
+    full = jobs.build_order_line_items(spark, sf001)
+    assert_same_frames(out.select(*full.columns), full)
