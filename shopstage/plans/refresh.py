@@ -60,14 +60,15 @@ def refresh_entity(spark: SparkSession, data_dir: str, target_dir: str, name: st
     entity = ENTITIES[name]
     table = entity_table(spark, target_dir, name)
     if resume and table.last_run() == cfg.run_id:
-        current = table.read()
-        return RefreshResult(name, "done", 0, 0, 0, current.count() if current is not None else 0)
-    current = table.read()
-    if current is None:
+        stats = table.stats()
+        return RefreshResult(name, "done", 0, 0, 0, stats[0] if stats else 0)
+    stats = table.stats()
+    if stats is None:
         mode, cutoff, scan_cutoff = "full", 0, None
     else:
         mode = "incremental"
-        cutoff = load_cutoff(current, cfg.lookback_ms).first()["cutoff"]
+        newest = stats[1]
+        cutoff = 0 if newest is None else newest - cfg.lookback_ms
         scan_cutoff = cutoff
     feed = read_table(spark, data_dir, entity.feed.table)
     rows_read = incremental_scan(select_feed(feed, entity.feed), scan_cutoff).count()
@@ -80,7 +81,7 @@ def refresh_entity(spark: SparkSession, data_dir: str, target_dir: str, name: st
         table.write_full(batch, run=cfg.run_id)
     else:
         table.merge(batch, entity.merge_key, stable=True, run=cfg.run_id)
-    return RefreshResult(name, mode, int(cutoff), rows_read, rows_written, table.read().count())
+    return RefreshResult(name, mode, int(cutoff), rows_read, rows_written, table.stats()[0])
 
 
 REPORT_SCHEMA = ("entity string, mode string, cutoff bigint, rows_read bigint, "

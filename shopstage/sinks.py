@@ -5,7 +5,9 @@ A table lives in one folder::
     <table>/data/<write id>/_part=<day>/part-*.parquet   data files, one folder per day
     <table>/_commits/v=<n>/part-*.json                   (partition, path) rows of version n
 
-Version ``n`` of the table is the set of partition folders its commit lists.  A merge
+Version ``n`` of the table is the set of partition folders its commit lists, each with its
+row count and newest batch runtime, so a refresh reads its cutoff and the table size from
+the commit log instead of scanning the table.  A merge
 rewrites only the day partitions it touches into a new write folder and commits a new
 version pointing at them; every other partition keeps its files.  Nothing is deleted, so
 a run stopped before its commit leaves the table exactly as it was, and readers of an
@@ -26,7 +28,9 @@ from pyspark.sql import functions as F
 DAY = "_day"
 PART = "_part"
 WHOLE = "__whole__"
-COMMIT_SCHEMA = "partition string, path string, tag bigint, run string, v int"
+COMMIT_SCHEMA = ("partition string, path string, tag bigint, run string, rows bigint, "
+                 "max_runtime bigint, v int")
+RUNTIME = "_loader_batch_runtime"
 _PART_RE = re.compile(r"/_part=([^/]+)/")
 
 
@@ -73,6 +77,15 @@ class EntityTable:
             return None
         return [(r["partition"], r["path"]) for r in latest[1] if r["path"]]
 
+    def stats(self) -> tuple[int, int | None] | None:
+        """``(rows, newest batch runtime)`` of the newest version from its commit entries."""
+        latest = self._latest()
+        if latest is None:
+            return None
+        entries = [r for r in latest[1] if r["path"]]
+        runtimes = [r["max_runtime"] for r in entries if r["max_runtime"] is not None]
+        return sum(r["rows"] or 0 for r in entries), (max(runtimes) if runtimes else None)
+
     def version(self) -> int | None:
         latest = self._latest()
         return None if latest is None else latest[0]
@@ -95,9 +108,10 @@ class EntityTable:
         day = F.to_date(F.col(self.partition_by)) if self.partition_by else F.lit(None).cast("date")
         return df.withColumn(DAY, day) if DAY not in df.columns else df
 
-    def _write(self, df: DataFrame) -> list[tuple[str, str]]:
+    def _write(self, df: DataFrame) -> list[tuple]:
         """Write ``df`` (with ``_day``) range-partitioned and sorted by day and cluster
-        columns; returns the (partition, folder) pairs written."""
+        columns; returns ``(partition, folder, rows, newest runtime)`` of each partition
+        written (the counts come from one pass over the new files' two columns)."""
         out = f"{self.root}/data/{uuid.uuid4().hex}"
         order = [F.col(DAY).asc_nulls_first()] + [F.col(c).asc_nulls_first() for c in self.cluster_by]
         # A row hash as the last range key lets a day or cluster value held by very many
@@ -109,20 +123,27 @@ class EntityTable:
                 .drop("__spread"))
         laid.write.partitionBy(PART).parquet(out)
         try:
-            files = self.spark.read.parquet(out).inputFiles()
+            written = self.spark.read.parquet(out)
         except AnalysisException:
             return []
-        parts = sorted({m.group(1) for f in files if (m := _PART_RE.search(f))})
-        return [(p, f"{out}/{PART}={p}") for p in parts]
+        newest = F.max(RUNTIME) if RUNTIME in written.columns else F.lit(None).cast("bigint")
+        stats = written.groupBy(PART).agg(F.count(F.lit(1)).alias("rows"), newest.alias("top")).collect()
+        return sorted((str(r[PART]), f"{out}/{PART}={r[PART]}", r["rows"], r["top"]) for r in stats)
 
-    def _commit(self, entries: list[tuple[str, str]], tag: int | None = None,
-                run: str | None = None) -> int:
+    def _commit(self, entries: list[tuple], tag: int | None = None, run: str | None = None) -> int:
         version = (self.version() or 0) + 1
-        rows = [(p, path, tag, run) for p, path in entries] or [(None, None, tag, run)]
-        commit = self.spark.createDataFrame(rows, "partition string, path string, tag bigint, run string")
+        rows = [(e[0], e[1], tag, run, e[2], e[3]) for e in entries] or [(None, None, tag, run, None, None)]
+        commit = self.spark.createDataFrame(
+            rows, "partition string, path string, tag bigint, run string, rows bigint, max_runtime bigint")
         commit.coalesce(1).write.json(f"{self.root}/_commits/v={version}")
         return version
 
+    def _entries(self) -> list[tuple]:
+        latest = self._latest()
+        if latest is None:
+            return []
+        return [(r["partition"], r["path"], r["rows"], r["max_runtime"]) for r in latest[1] if r["path"]]
+
     def last_tag(self) -> int | None:
         """The tag of the newest version (None when untagged or missing)."""
         latest = self._latest()
@@ -163,7 +184,7 @@ class EntityTable:
         if current is not None:
             replaced = current.join(keys, cond, "left_semi").select(DAY).distinct().collect()
             touched |= {_partition_value(r[0]) for r in replaced}
-        kept_entries = [(part, path) for part, path in manifest if part not in touched]
+        kept_entries = [e for e in self._entries() if e[0] not in touched]
         rewrite_paths = [path for part, path in manifest if part in touched]
         new_rows = batch
         if rewrite_paths:

@@ -35,11 +35,19 @@ def test_refresh_twice_is_stable(spark, sf001):
     first = {r.entity: r for r in refresh_entities(spark, sf001, target, names).collect()}
     for r in first.values():
         assert r.mode == "full" and r.cutoff == 0 and r.rows_written == r.rows_in_target
+    tops = {n: entity_table(spark, target, n).read().agg({"_loader_batch_runtime": "max"}).first()[0]
+            for n in names}
     second = {r.entity: r for r in refresh_entities(spark, sf001, target, names).collect()}
     for name in names:
         assert second[name].mode == "incremental"
         assert second[name].cutoff > 0
         assert second[name].rows_read <= first[name].rows_read
+    for name in names:
+        table = entity_table(spark, target, name)
+        scanned = table.read()
+        top = scanned.agg({"_loader_batch_runtime": "max"}).first()[0]
+        assert table.stats() == (scanned.count(), top) == (second[name].rows_in_target, top)
+        assert second[name].cutoff == tops[name] - 2_592_000_000
     built = jobs.build_entity(spark, sf001, "orders")
     stored = entity_table(spark, target, "orders").read().drop("_day")
     assert_same_frames(stored, built)
