@@ -165,3 +165,12 @@ def partitioned_layout_order_line_items(spark: SparkSession, data_dir: str,
     table = entity_table(spark, target_dir, "order_line_items")
     table.write_full(build_entity(spark, data_dir, "order_line_items", cfg))
     return partition_layout(table).select("partition_date", F.col("rows").cast("bigint"))
+
+
+def check_stored_tables(spark: SparkSession, target_dir: str, cfg: StageConfig = DEFAULT_CONFIG,
+                        now: datetime = quality.DEFAULT_NOW) -> DataFrame:
+    """Every declared check of the entity tables stored in ``target_dir`` (those present);
+    only the checked columns of each table are read."""
+    present = [n for n in ENTITIES if entity_table(spark, target_dir, n).manifest() is not None]
+    return quality.check_suite(lambda n: entity_table(spark, target_dir, n).read(), present,
+                               brands=cfg.accepted_brands, now=now)

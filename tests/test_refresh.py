@@ -72,3 +72,16 @@ def test_incremental_equals_full_when_history_is_split(spark, sf001):
     stored = entity_table(spark, target, "transactions").read().drop("_day")
     full = jobs.build_entity(spark, sf001, "transactions", cfg)
     assert_same_frames(stored, full)
+
+
+def test_checks_on_stored_tables_equal_checks_on_fresh_builds(spark, sf001):
+    from shopstage.plans import quality
+    from shopstage.plans.entities import ENTITIES
+
+    target = fresh_dir(spark, "test-stored-checks")
+    names = ["orders", "transactions", "inventory_levels"]
+    refresh_entities(spark, sf001, target, names)
+    stored = {tuple(r) for r in jobs.check_stored_tables(spark, target).collect()}
+    fresh = {tuple(r) for n in names for r in quality.entity_checks(
+        ENTITIES[n], jobs.build_entity(spark, sf001, n), ("B",)).collect()}
+    assert stored == fresh
