@@ -75,11 +75,13 @@ def refresh_entity(spark: SparkSession, data_dir: str, target_dir: str, name: st
     if entity.uses_rates and rates is None:
         rates = RateTable.load(spark, data_dir, cfg)
     batch = entity.build(feed, rates if entity.uses_rates else None, cfg, scan_cutoff)
-    batch = batch.checkpoint(eager=True)
-    rows_written = batch.count()
     if mode == "full":
+        # The write materializes the batch once; its partition stats give the row count.
         table.write_full(batch, run=cfg.run_id)
+        rows_written = table.stats()[0]
     else:
+        batch = batch.checkpoint(eager=True)
+        rows_written = batch.count()
         table.merge(batch, entity.merge_key, stable=True, run=cfg.run_id)
     return RefreshResult(name, mode, int(cutoff), rows_read, rows_written, table.stats()[0])
 

@@ -48,6 +48,8 @@ class EntityTable:
         self.root = root.rstrip("/")
         self.partition_by = partition_by
         self.cluster_by = tuple(cluster_by)
+        # The newest commit as last read or written by this object (one writer per table).
+        self._cached: tuple[int, list] | None = None
 
     # -- reading -------------------------------------------------------------
     def _commits(self) -> DataFrame | None:
@@ -58,6 +60,8 @@ class EntityTable:
 
     def _latest(self) -> tuple[int, list] | None:
         """The newest version number and its commit rows, read with one small job."""
+        if self._cached is not None:
+            return self._cached
         commits = self._commits()
         if commits is None:
             return None
@@ -67,7 +71,8 @@ class EntityTable:
         if not rows:
             return None
         top = max(r["v"] for r in rows)
-        return top, [r for r in rows if r["v"] == top]
+        self._cached = (top, [r.asDict() for r in rows if r["v"] == top])
+        return self._cached
 
     def manifest(self) -> list[tuple[str, str]] | None:
         """``(partition, path)`` of the newest version, or None for a missing table.
@@ -136,6 +141,8 @@ class EntityTable:
         commit = self.spark.createDataFrame(
             rows, "partition string, path string, tag bigint, run string, rows bigint, max_runtime bigint")
         commit.coalesce(1).write.json(f"{self.root}/_commits/v={version}")
+        names = ("partition", "path", "tag", "run", "rows", "max_runtime")
+        self._cached = (version, [dict(zip(names, r), v=version) for r in rows])
         return version
 
     def _entries(self) -> list[tuple]:
