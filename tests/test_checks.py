@@ -9,7 +9,7 @@ from shopstage.sqlfiles import read_sql
 
 @pytest.mark.parametrize("name", ["check_not_null_order_line_items", "check_unique_merge_keys",
                                   "check_recency", "load_cutoff",
-                                  "partitioned_layout_order_line_items"])
+                                  "partitioned_layout_order_line_items", "check_accepted_values"])
 @pytest.mark.parametrize("folder", ["sf0.01", "odd"])
 def test_check_matches_sql(spark, data_root, name, folder):
     d = f"{data_root}/{folder}"
