@@ -1,9 +1,10 @@
-"""Connected components of a bipartite graph of numeric ids and text keys.
+"""Connected components of graphs that may be larger than any one machine.
 
-Each id starts labelled with itself; every round a key takes the smallest label of its
-ids and every id the smallest label of its keys, until no label changes.  The label
-table is checkpointed every round so the plan does not grow with the number of rounds
-and a lost executor only recomputes the current round.
+Links are replaced, round by round, by links to smaller neighbours: first every node's
+larger neighbours are linked to its smallest one, then its smaller neighbours are.  The
+reach of a label doubles, so long chains settle in few rounds, and when nothing changes
+every node links straight to the smallest node of its component.  Each round is written
+to the shared folder, so a lost executor only repeats the current round.
 """
 
 from __future__ import annotations
@@ -11,27 +12,40 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from shopstage.session import shared_dir
-
-
-def connected_components(edges: DataFrame, nodes: DataFrame, max_rounds: int = 200) -> DataFrame:
-    """``edges(node bigint, key string)`` and ``nodes(node bigint)`` to
-    ``(node, component)`` where ``component`` is the smallest node linked to it through
-    any chain of shared keys."""
-    shared_dir(edges.sparkSession)
-    edges = edges.select("node", "key").distinct().checkpoint(eager=True)
-    labels = nodes.select("node").distinct().withColumn("component", F.col("node")).checkpoint(eager=True)
-    for _ in range(max_rounds):
-        key_label = (edges.join(labels, "node").groupBy("key")
-                     .agg(F.min("component").alias("key_component")))
-        node_label = (edges.join(key_label, "key").groupBy("node")
-                      .agg(F.min("key_component").alias("candidate")))
-        updated = (labels.join(node_label, "node", "left")
-                   .select("node", F.least("component", F.coalesce("candidate", "component")).alias("new"),
-                           "component"))
-        updated = updated.checkpoint(eager=True)
-        changed = updated.where(F.col("new") < F.col("component")).limit(1).count()
-        labels = updated.select("node", F.col("new").alias("component"))
-        if changed == 0:
-            return labels
-    raise RuntimeError(f"components did not settle within {max_rounds} rounds")
+from shopstage.session import stored
+
+
+def _fingerprint(links: DataFrame) -> tuple:
+    return tuple(links.agg(F.count("*"), F.sum(F.xxhash64("high", "low").cast("decimal(38,0)"))).first())
+
+
+def link_components(links: DataFrame) -> DataFrame:
+    """``links(a bigint, b bigint)`` to ``(node, component)`` for every node that has a link
+    to another one; ``component`` is the smallest node reachable through links."""
+    links = stored(links.where("a <> b").select(F.greatest("a", "b").alias("high"), F.least("a", "b").alias("low"))
+                   .distinct(), "links")
+    before = _fingerprint(links)
+    while before[0]:
+        both = links.union(links.select("low", "high")).toDF("node", "other")
+        smallest = both.groupBy("node").agg(F.min("other").alias("low")).select("node", F.least("node", "low").alias("low"))
+        larger = (both.where("other > node").join(smallest, "node")
+                  .select(F.col("other").alias("high"), "low").distinct())
+        lowest = larger.groupBy("high").agg(F.min("low").alias("lowest"))
+        links = stored(larger.join(lowest, "high").where("low > lowest").select(F.col("low").alias("high"), F.col("lowest").alias("low"))
+                       .union(lowest.select("high", "lowest")).distinct(), "links")
+        after = _fingerprint(links)
+        if after == before:
+            break
+        before = after
+    return (links.select(F.col("high").alias("node"), F.col("low").alias("component"))
+            .union(links.select("low", "low").distinct()))
+
+
+def connected_components(edges: DataFrame, nodes: DataFrame) -> DataFrame:
+    """``edges(node bigint, key string)`` and ``nodes(node bigint)`` to ``(node, component)``
+    where ``component`` is the smallest node linked to it through any chain of shared keys."""
+    edges = edges.select("node", "key").distinct()
+    smallest = edges.groupBy("key").agg(F.min("node").alias("smallest"))
+    linked = link_components(edges.join(smallest, "key").select(F.col("node").alias("a"), F.col("smallest").alias("b")))
+    return (nodes.select("node").distinct().join(linked, "node", "left")
+            .select("node", F.coalesce("component", "node").alias("component")))

@@ -137,3 +137,14 @@ def test_sequence_numbers_copies_and_distinct_rows(spark):
     assert sorted(s for s, _ in by_key["o1"]) == list(range(1, 503))
     assert dict((s, v) for s, v in by_key["o1"] if v != "a") == {1: None, 502: "b"}
     assert sorted(by_key["o2"]) == [(1, "a")] and sorted(by_key[None]) == [(1, "z"), (2, "z")]
+
+
+def test_components_of_long_chains_hubs_and_loops(spark):
+    from shopstage.operators.graph import link_components
+
+    chain = [(i, i + 1) for i in range(100, 400)]
+    links = chain + [(1000, 1000 + k) for k in range(1, 40)] + [(7, 7), (9, 8), (8, 9)]
+    found = {r.node: r.component for r in link_components(spark.createDataFrame(links, "a long, b long")).collect()}
+    want = {i: 100 for i in range(100, 401)} | {1000 + k: 1000 for k in range(40)} | {8: 8, 9: 8}
+    assert found == want
+    assert link_components(spark.createDataFrame([], "a long, b long")).count() == 0
