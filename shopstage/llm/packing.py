@@ -10,12 +10,14 @@ the last, unfilled sequence of each class is packed again, together with the oth
 
 from __future__ import annotations
 
+from array import array
 from collections import Counter
 from collections.abc import Iterator
 from functools import lru_cache
 import json
 import os
 from pathlib import Path
+import re
 
 import numpy as np
 import pandas as pd
@@ -23,50 +25,63 @@ import pyarrow as pa
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
+import tiktoken
 from tokenizers import Tokenizer
 
 from shopstage.session import stored
 
 #: Distinct words whose tokens a worker remembers; beyond it starts anew.
-REMEMBERED_WORDS = 400_000
-#: Texts that are encoded together.
+REMEMBERED_WORDS = 1_000_000
+#: Texts that are cut together.
 TEXTS_AT_ONCE = 500
 
 
+#: How byte-level tokenizers split a text before merging.
+BYTE_LEVEL_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
+
+
+def _byte_characters() -> dict[str, int]:
+    """The printable characters that stand for the 256 bytes in a byte-level vocabulary."""
+    shown = [b for b in range(256) if 33 <= b <= 126 or 161 <= b <= 255 and b != 173]
+    hidden = [b for b in range(256) if b not in shown]
+    return {chr(b): b for b in shown} | {chr(256 + k): b for k, b in enumerate(hidden)}
+
+
 class WordEncoder:
     """Token ids of whole texts as packed 32-bit integers, little-endian.
 
-    A byte-level tokenizer whose pattern starts a new word at a single blank between other
-    characters gives each such word the same tokens everywhere, so they are looked up.
-    Texts with runs of blanks, and other tokenizers, are encoded whole.
+    A byte-level tokenizer starts a new word at a single blank between other characters and
+    gives each such word the same tokens everywhere.  New words are encoded by a faster
+    encoder with the same vocabulary and then looked up.  Texts with runs of blanks or with
+    special tokens, and all texts of other tokenizers, are encoded whole.
     """
 
     def __init__(self, description: str):
         os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")  # a task has one core
         self.tokenizer = Tokenizer.from_str(description)
-        split = json.loads(description)["pre_tokenizer"] or {}
-        self.by_word = split.get("type") == "ByteLevel" and split.get("use_regex", True) and not split.get("add_prefix_space")
-        self.words: dict[str, bytes] = {}
-
-    def _whole(self, texts: list[str]) -> list[bytes]:
-        return [np.array(x.ids, dtype="<u4").tobytes() for x in self.tokenizer.encode_batch(texts, add_special_tokens=False)]
-
-    def _encode(self, text: str) -> bytes:
-        if not self.by_word or "  " in text:
-            return self._whole([text])[0]
+        parts = json.loads(description)
+        split, model = parts["pre_tokenizer"] or {}, parts["model"]
+        self.special = re.compile("|".join(re.escape(t["content"]) for t in parts["added_tokens"]) + "|  " if parts["added_tokens"] else "  ")
+        self.words: dict[str, bytes] | None = None
+        if split.get("type") == "ByteLevel" and split.get("use_regex", True) and not split.get("add_prefix_space") and not parts["normalizer"] and model["type"] == "BPE":
+            special, of = {t["content"] for t in parts["added_tokens"]}, _byte_characters()
+            ranks = {bytes(of[c] for c in token): i for token, i in model["vocab"].items() if token not in special}
+            self.fast = tiktoken.Encoding("words", pat_str=BYTE_LEVEL_PATTERN, mergeable_ranks=ranks, special_tokens={})
+            self.words = {}
+
+    def encode(self, text: str) -> bytes:
+        if self.words is None or self.special.search(text):
+            return np.array(self.tokenizer.encode(text, add_special_tokens=False).ids, dtype="<u4").tobytes()
         first, *rest = text.split(" ")
         try:
             body = b"".join(map(self.words.__getitem__, rest))
         except KeyError:
             if len(self.words) > REMEMBERED_WORDS:
                 self.words.clear()
-            missing = list(set(rest).difference(self.words))
-            self.words.update(zip(missing, self._whole([f" {w}" for w in missing])))
+            for word in set(rest).difference(self.words):
+                self.words[word] = array("I", self.fast.encode_ordinary(f" {word}")).tobytes()
             body = b"".join(map(self.words.__getitem__, rest))
-        return self._whole([first])[0] + body
-
-    def encode(self, texts: list[str]) -> list[bytes]:
-        return [self._encode(t) for t in texts]
+        return array("I", self.fast.encode_ordinary(first)).tobytes() + body
 
 
 @lru_cache(maxsize=1)
@@ -94,7 +109,7 @@ def _cut(batches: Iterator[pa.RecordBatch], description: str, end_id: int, capac
         for at in range(0, len(batch), TEXTS_AT_ONCE):
             docs, texts = (c.slice(at, TEXTS_AT_ONCE).to_pylist() for c in batch.columns)
             rows = []
-            for doc, ids in zip(docs, encoder.encode([t or "" for t in texts])):
+            for doc, ids in zip(docs, (encoder.encode(t or "") for t in texts)):
                 ids, start = ids + end, 0
                 for length, slots in piece_slots(len(ids) // 4, capacity):
                     rows.append((doc, start, length, ids[4 * start:4 * (start + length)], len(ids) // 4, slots, worker, seen[slots]))

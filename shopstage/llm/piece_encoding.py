@@ -10,6 +10,7 @@ are compatible is the one that merging gives.
 
 from __future__ import annotations
 
+from array import array
 from collections.abc import Iterator
 from functools import lru_cache
 from pathlib import Path
@@ -22,8 +23,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from sentencepiece import SentencePieceProcessor
 
-#: Distinct words that a worker remembers; beyond it starts anew.
-REMEMBERED = 400_000
+#: Distinct words, and pairs of pieces, that a worker remembers; beyond it starts anew.
+REMEMBERED = 1_000_000
 _BLANK = "▁"
 _WORDS = re.compile(f"{_BLANK}+[^{_BLANK}]*|[^{_BLANK}]+")
 
@@ -44,6 +45,7 @@ class PieceEncoder:
                 self.pieces.add_word(piece, piece)
         self.pieces.make_automaton()
         self.words: dict[str, bytes] = {}
+        self.pairs: dict[tuple[str, str], bool] = {}
 
     def _last_merge(self, piece: str) -> tuple[str, str] | None:
         """The two symbols last merged to give ``piece``; None if merging never gives it."""
@@ -80,14 +82,19 @@ class PieceEncoder:
         starting: list[list[str]] = [[c] for c in word]
         for end, piece in self.pieces.iter(word):
             starting[end + 1 - len(piece)].append(piece)  # in order of length
-        found, choices, at = [], [len(starting[0])], 0
+        found, choices, at, pairs = [], [len(starting[0])], 0, self.pairs
         failed = bytearray(len(word) + 1)  # ends that lead nowhere
         while at < len(word):
             left = found[-1] if found else ""
             while choices[-1]:
                 choices[-1] -= 1
                 piece = starting[at][choices[-1]]
-                if not failed[at + len(piece)] and (not left or self._compatible(left, piece)):
+                if failed[at + len(piece)]:
+                    continue
+                fits = not left or pairs.get((left, piece))
+                if fits is None:
+                    fits = pairs[left, piece] = self._compatible(left, piece)
+                if fits:
                     found.append(piece)
                     at += len(piece)
                     choices.append(len(starting[at]) if at < len(word) else 0)
@@ -102,8 +109,11 @@ class PieceEncoder:
         ids: list[int] = []
         for piece in self.split(word):
             known = self.ids.get(piece)
-            ids.extend([known] if known is not None else [self.byte_ids[b] for b in piece.encode()])
-        return np.array(ids, dtype="<u4").tobytes()
+            if known is not None:
+                ids.append(known)
+            else:
+                ids.extend(self.byte_ids[b] for b in piece.encode())
+        return array("I", ids).tobytes()
 
     def encode(self, text: str) -> bytes:
         """Ids of a whole text with begin and end ids, as packed 32-bit integers."""
@@ -113,6 +123,8 @@ class PieceEncoder:
         except KeyError:
             if len(self.words) > REMEMBERED:
                 self.words.clear()
+            if len(self.pairs) > REMEMBERED:
+                self.pairs.clear()
             self.words.update((w, self._encode_word(w)) for w in set(words).difference(self.words))
             body = b"".join(map(self.words.__getitem__, words))
         begin, end = (np.array([i], dtype="<u4").tobytes() for i in (self.library.bos_id(), self.library.eos_id()))
