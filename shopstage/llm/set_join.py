@@ -22,6 +22,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from shopstage.llm.links import spanning_links
 from shopstage.llm.text import mix, shingle_sets
 from shopstage.operators.graph import link_components
 from shopstage.session import stored
@@ -124,21 +125,12 @@ def _shared_sizes(sets: list[np.ndarray]) -> np.ndarray:
 def _compare_block(block: pa.Table, percent: int) -> pa.Table:
     """Links (a, b) that connect whatever is connected among the texts of a block.
 
-    Compares all of them exactly, but returns fewer links than texts."""
+    Compares all of them exactly, but returns few links for each text."""
     ids = np.asarray(block.column("id"))
     sets = [np.frombuffer(x, dtype=np.uint64) for x in block.column("shingles").to_pylist()]
     sizes, both = np.array([len(x) for x in sets]), _shared_sizes(sets)
     linked = 100 * both >= percent * (sizes[:, None] + sizes - both)
-    new, found = np.ones(len(ids), dtype=bool), []
-    for start in range(len(ids)):
-        queue = [start] if new[start] else []
-        new[start] = False
-        while queue:
-            at = queue.pop()
-            reached = np.flatnonzero(linked[at] & new)
-            new[reached] = False
-            queue.extend(reached)
-            found.extend((ids[at], ids[k]) for k in reached)
+    found = spanning_links(ids, ids, linked)
     a, b = zip(*found) if found else ((), ())
     return pa.table({"a": pa.array(a, pa.int64()), "b": pa.array(b, pa.int64())})
 
