@@ -20,7 +20,8 @@ from shopstage.llm.text import text_slices, word_hashes
 FEATURES = 1 << 18
 #: Rated texts that the model is fitted on, about; drawn by a hash of the id.
 SAMPLE_ROWS = 12_000
-RATE, L2, PASSES, BATCH = 0.3, 1e-4, 12, 128
+#: Learning rate, penalty, texts in a step and steps; few ratings are passed more often.
+RATE, L2, BATCH, STEPS = 0.3, 1e-4, 128, 1100
 
 
 def word_features(texts: pa.Array) -> Iterator[np.ndarray]:
@@ -42,8 +43,9 @@ def fit_grades(features: list[np.ndarray], grades: np.ndarray, top: int) -> tupl
     shares = np.clip([np.mean(grades <= k) for k in range(top)], 0.01, 0.99)
     thresholds = np.maximum.accumulate(np.log(shares / (1 - shares)))
     rng = np.random.default_rng(5)
-    for _ in range(PASSES):
-        for rows in np.array_split(rng.permutation(len(grades)), max(1, len(grades) // BATCH)):
+    parts = max(1, len(grades) // BATCH)
+    for _ in range(-(-STEPS // parts)):
+        for rows in np.array_split(rng.permutation(len(grades)), parts):
             at = np.concatenate([features[i] for i in rows])
             owner = np.repeat(np.arange(len(rows)), [len(features[i]) for i in rows])
             score = np.bincount(owner, weights[at], len(rows))
