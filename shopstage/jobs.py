@@ -41,7 +41,9 @@ def available_entities(spark: SparkSession, data_dir: str) -> list[str]:
             try:
                 read_table(spark, data_dir, table)
                 present[table] = True
-            except AnalysisException:
+            except AnalysisException as error:
+                if error.getCondition() != "PATH_NOT_FOUND":
+                    raise
                 present[table] = False
     return [n for n, e in ENTITIES.items() if present[e.feed.table]]
 

@@ -31,8 +31,8 @@ def daily_units(order_feed: DataFrame) -> DataFrame:
 def variant_demand_forecast(order_feed: DataFrame, as_of: date | None = None,
                             horizon_days: int = 28, history_weeks: int = 8) -> DataFrame:
     """Forecast units for each of the ``horizon_days`` days after ``as_of`` (default: the
-    last day with a current order) for every variant and store sold in the last
-    ``history_weeks`` weeks."""
+    last day with a current order) for every variant and store ever sold; one without
+    sales in the last ``history_weeks`` weeks is forecast at zero."""
     daily = daily_units(order_feed)
     if as_of is None:
         as_of = daily.agg(F.max("day")).first()[0]
@@ -40,9 +40,8 @@ def variant_demand_forecast(order_feed: DataFrame, as_of: date | None = None,
         return daily.select("brand", "store", "variant_id", F.col("day").alias("forecast_date"),
                             F.col("units").cast("double").alias("forecast_units")).limit(0)
     start = F.date_sub(F.lit(as_of), history_weeks * 7 - 1)
-    recent = daily.where((F.col("day") >= start) & (F.col("day") <= F.lit(as_of)))
-    dow = F.dayofweek("day")
-    means = recent.groupBy("brand", "store", "variant_id").agg(
+    dow = F.when(F.col("day") >= start, F.dayofweek("day"))
+    means = daily.where(F.col("day") <= F.lit(as_of)).groupBy("brand", "store", "variant_id").agg(
         F.array(*[(F.sum(F.when(dow == d, F.col("units")).otherwise(0)) / F.lit(history_weeks))
                   .cast("double") for d in range(1, 8)]).alias("__means"))
     future = F.sequence(F.date_add(F.lit(as_of), 1), F.date_add(F.lit(as_of), horizon_days))

@@ -15,8 +15,8 @@ WITH lv AS (
     ORDER BY updated_at DESC NULLS LAST, _loader_batch_runtime DESC NULLS LAST,
              _loader_batch_id DESC NULLS LAST, available DESC NULLS LAST) = 1
 ), spans AS (
-  SELECT *, coalesce(lead(d) OVER (PARTITION BY inventory_item_id, location_id ORDER BY d) - 1,
-                     DATE '2025-07-02') AS last_d
+  SELECT *, least(coalesce(lead(d) OVER (PARTITION BY inventory_item_id, location_id ORDER BY d) - 1,
+                           DATE '2025-07-02'), DATE '2025-07-02') AS last_d
   FROM daily
 )
 SELECT inventory_item_id, location_id, CAST(g.day AS DATE) AS snapshot_date, available

@@ -35,7 +35,7 @@ def inventory_daily_snapshot(level_feed: DataFrame, through: date = date(2025, 7
              .select("inventory_item_id", "location_id", "snapshot_date", "available"))
     nxt = F.lead("snapshot_date").over(
         Window.partitionBy("inventory_item_id", "location_id").orderBy("snapshot_date"))
-    last_day = F.coalesce(F.date_sub(nxt, 1), F.lit(through))
+    last_day = F.least(F.date_sub(nxt, 1), F.lit(through))
     spans = daily.withColumn("__last", last_day).where(F.col("snapshot_date") <= F.lit(through))
     return spans.select("inventory_item_id", "location_id",
                         F.explode(F.sequence("snapshot_date", "__last")).alias("snapshot_date"),

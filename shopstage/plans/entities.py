@@ -117,12 +117,12 @@ ENTITIES: dict[str, Entity] = {e.name: e for e in [
     Entity("refund_line_taxes", feeds.REFUNDS, refunds.build_refund_line_taxes, True,
            ("refund_id", "refund_line_items_id", "tax_lines_title", "_seq_id"), "created_at",
            ("refund_id",), not_null=REFUND_NOT_NULL + ("refund_line_items_id",
-                                                       "refund_line_items_line_item_id",
+                                                       "line_item_id",
                                                        "tax_lines_title", "_seq_id")),
     Entity("refund_line_details", feeds.REFUNDS, refunds.build_refund_line_details, True,
            ("refund_id", "refund_line_items_id", "line_item_variant_id"), "created_at",
            ("refund_id",), not_null=REFUND_NOT_NULL + ("refund_line_items_id",
-                                                       "refund_line_items_line_item_id",
+                                                       "line_item_id",
                                                        "line_item_variant_id")),
     Entity("refund_lines", feeds.REFUNDS, refunds.build_refund_lines, True,
            ("refund_id", "refund_line_items_id"), "created_at", ("refund_id",),

@@ -97,6 +97,8 @@ def refresh_entities(spark: SparkSession, data_dir: str, target_dir: str,
     and clock, and report row counts per entity.  ``resume`` continues a stopped run of
     the same run id, skipping the entities it already committed."""
     cfg = cfg or StageConfig()
+    if resume and cfg.run_id == StageConfig.run_id:
+        raise ValueError("resuming needs the run id of the stopped run")
     names = list(names) if names is not None else list(ENTITIES)
     rates = RateTable.load(spark, data_dir, cfg)
     results = [refresh_entity(spark, data_dir, target_dir, n, cfg, rates, resume) for n in names]

@@ -3,7 +3,7 @@
 A table lives in one folder::
 
     <table>/data/<write id>/_part=<day>/part-*.parquet   data files, one folder per day
-    <table>/_commits/v=<n>/part-*.json                   (partition, path) rows of version n
+    <table>/_commits/v=<n>/attempt=<id>/part-*.json      (partition, path) rows of version n
 
 Version ``n`` of the table is the set of partition folders its commit lists, each with its
 row count and newest batch runtime, so a refresh reads its cutoff and the table size from
@@ -16,6 +16,7 @@ older version keep a consistent view.  The day column ``_day`` stays inside the
 
 from __future__ import annotations
 
+import json
 import re
 import uuid
 from collections.abc import Sequence
@@ -24,12 +25,13 @@ from functools import reduce
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 DAY = "_day"
 PART = "_part"
 WHOLE = "__whole__"
 COMMIT_SCHEMA = ("partition string, path string, tag bigint, run string, rows bigint, "
-                 "max_runtime bigint, v int")
+                 "max_runtime bigint, columns string, v int, attempt string")
 RUNTIME = "_loader_batch_runtime"
 _PART_RE = re.compile(r"/_part=([^/]+)/")
 
@@ -55,7 +57,9 @@ class EntityTable:
     def _commits(self) -> DataFrame | None:
         try:
             return self.spark.read.schema(COMMIT_SCHEMA).json(f"{self.root}/_commits")
-        except AnalysisException:
+        except AnalysisException as error:
+            if error.getCondition() != "PATH_NOT_FOUND":
+                raise
             return None
 
     def _latest(self) -> tuple[int, list] | None:
@@ -99,13 +103,15 @@ class EntityTable:
         return self.manifest() is not None
 
     def read(self, partitions: Sequence[str] | None = None) -> DataFrame | None:
-        """The newest version (optionally only some partitions), with ``_day``."""
+        """The newest version (optionally only some partitions), with ``_day``; None only for
+        a missing table."""
         manifest = self.manifest()
         if manifest is None:
             return None
         paths = [p for part, p in manifest if partitions is None or part in partitions]
         if not paths:
-            return None
+            columns = next(r["columns"] for r in self._latest()[1] if r["columns"])
+            return self.spark.createDataFrame([], StructType.fromJson(json.loads(columns)))
         return self.spark.read.parquet(*paths)
 
     # -- writing -------------------------------------------------------------
@@ -114,34 +120,34 @@ class EntityTable:
         return df.withColumn(DAY, day) if DAY not in df.columns else df
 
     def _write(self, df: DataFrame) -> list[tuple]:
-        """Write ``df`` (with ``_day``) range-partitioned and sorted by day and cluster
-        columns; returns ``(partition, folder, rows, newest runtime)`` of each partition
+        """Write ``df`` (with ``_day``) by day, each file sorted by the cluster columns; returns ``(partition, folder, rows, newest runtime)`` of each partition
         written (the counts come from one pass over the new files' two columns)."""
         out = f"{self.root}/data/{uuid.uuid4().hex}"
-        order = [F.col(DAY).asc_nulls_first()] + [F.col(c).asc_nulls_first() for c in self.cluster_by]
-        # A row hash as the last range key lets a day or cluster value held by very many
-        # rows spread over several tasks; rows are still sorted by day and cluster columns.
-        spread = F.xxhash64(*[F.col(c) for c in df.columns if c != DAY]).alias("__spread")
+        # Rebalancing splits a day held by very many rows over several tasks.
         laid = (df.withColumn(PART, F.coalesce(F.col(DAY).cast("string"), F.lit(WHOLE)))
-                .withColumn("__spread", spread)
-                .repartitionByRange(*order, F.col("__spread")).sortWithinPartitions(*order)
-                .drop("__spread"))
+                .hint("rebalance", F.col(PART)).sortWithinPartitions(PART, *self.cluster_by))
         laid.write.partitionBy(PART).parquet(out)
         try:
             written = self.spark.read.parquet(out)
-        except AnalysisException:
+        except AnalysisException as error:
+            if error.getCondition() != "UNABLE_TO_INFER_SCHEMA":  # no row, so no file
+                raise
+            return []
+        if PART not in written.columns:
             return []
         newest = F.max(RUNTIME) if RUNTIME in written.columns else F.lit(None).cast("bigint")
         stats = written.groupBy(PART).agg(F.count(F.lit(1)).alias("rows"), newest.alias("top")).collect()
         return sorted((str(r[PART]), f"{out}/{PART}={r[PART]}", r["rows"], r["top"]) for r in stats)
 
-    def _commit(self, entries: list[tuple], tag: int | None = None, run: str | None = None) -> int:
+    def _commit(self, entries: list[tuple], schema: StructType, tag: int | None = None, run: str | None = None) -> int:
+        """Publish a version; what a stopped attempt left behind doesn't stand in the way."""
         version = (self.version() or 0) + 1
-        rows = [(e[0], e[1], tag, run, e[2], e[3]) for e in entries] or [(None, None, tag, run, None, None)]
+        rows = [(e[0], e[1], tag, run, e[2], e[3], None) for e in entries]
+        rows.append((None, None, tag, run, None, None, schema.json()))
+        names = ("partition", "path", "tag", "run", "rows", "max_runtime", "columns")
         commit = self.spark.createDataFrame(
-            rows, "partition string, path string, tag bigint, run string, rows bigint, max_runtime bigint")
-        commit.coalesce(1).write.json(f"{self.root}/_commits/v={version}")
-        names = ("partition", "path", "tag", "run", "rows", "max_runtime")
+            rows, "partition string, path string, tag bigint, run string, rows bigint, max_runtime bigint, columns string")
+        commit.coalesce(1).write.json(f"{self.root}/_commits/v={version}/attempt={uuid.uuid4().hex}")
         self._cached = (version, [dict(zip(names, r), v=version) for r in rows])
         return version
 
@@ -165,7 +171,8 @@ class EntityTable:
 
     def write_full(self, df: DataFrame, tag: int | None = None, run: str | None = None) -> int:
         """Replace the table's content with ``df`` (a new version; old files stay)."""
-        return self._commit(self._write(self._with_day(df)), tag, run)
+        df = self._with_day(df)
+        return self._commit(self._write(df), df.schema, tag, run)
 
     def merge(self, batch: DataFrame, key: Sequence[str], stable: bool = False,
               tag: int | None = None, run: str | None = None) -> int:
@@ -180,7 +187,7 @@ class EntityTable:
         manifest = self.manifest()
         batch = self._with_day(batch)
         if manifest is None:
-            return self._commit(self._write(batch), tag, run)
+            return self._commit(self._write(batch), batch.schema, tag, run)
         if not stable:
             batch = batch.checkpoint(eager=True)
         keys = batch.select(*[F.col(k).alias(f"__k{i}") for i, k in enumerate(key)]).distinct()
@@ -198,4 +205,4 @@ class EntityTable:
             old = self.spark.read.parquet(*rewrite_paths).select(*batch.columns)
             new_rows = old.join(keys, cond, "left_anti").unionByName(batch)
         written = self._write(new_rows)
-        return self._commit(kept_entries + written, tag, run)
+        return self._commit(kept_entries + written, batch.schema, tag, run)

@@ -1,122 +1,50 @@
 """Each shipment's latest tracking status, kept current from the tracking-event stream.
 
-Events arrive in any order and late reports are never dropped.  State is kept per
-shipment (fulfillment id): the newest loaded version of each of its events.  When a
-micro-batch touches a shipment, its latest event (greatest happened_at, then created_at,
-then event id) is emitted and upserted into the status table.  Shipments are independent,
-so the state spreads across executors by fulfillment id.
+Events arrive in any order and late reports are never dropped.  Every micro-batch upserts
+the newest loaded version of its events into a table partitioned by the day an event was
+created, so it rewrites only the days it touches.  A shipment's status is read off that
+table by the same plan as the batch report, so an event that a later version moves to
+another shipment counts for that one alone.
 """
 
 from __future__ import annotations
 
-import sys
-from collections.abc import Iterator
-
-import pandas as pd
-from pyspark import cloudpickle
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
+from shopstage.plans.analytics.delivery import latest_delivery_status
 from shopstage.session import fresh_dir
-from shopstage.sinks import EntityTable
+from shopstage.sinks import DAY, EntityTable
 from shopstage.sources.feeds import BATCH_ID, FULFILLMENT_EVENTS, RUNTIME
 from shopstage.streaming.source import feed_stream, run_until_caught_up
 
-STATE_SCHEMA = ("source_table array<string>, id array<bigint>, runtime array<bigint>, "
-                "batch array<bigint>, order_id array<bigint>, status array<string>, "
-                "happened_at_us array<bigint>, created_at_us array<bigint>")
-OUTPUT_SCHEMA = ("fulfillment_id bigint, order_id bigint, status string, happened_at_us bigint, "
-                 "events bigint")
-
-
-# The state function runs in executor Python workers; ship this module's code with it so
-# that workers need not have the package installed.
-cloudpickle.register_pickle_by_value(sys.modules[__name__])
-
-
-def _newer(a: tuple, b: tuple) -> bool:
-    """Whether version ``a`` (runtime, batch id) replaces ``b``."""
-    return (a[0], a[1]) > (b[0], b[1])
-
-
-def _none_if_na(v):
-    return None if v is None or pd.isna(v) else v
+EVENT_KEY = ("source_table", "id")
 
 
-def latest_per_shipment(key: tuple, batches: Iterator[pd.DataFrame],
-                        state: GroupState) -> Iterator[pd.DataFrame]:
-    """Merge the new event versions of one shipment into its state and emit its status."""
-    events: dict[tuple, dict] = {}
-    if state.exists:
-        cols = state.get
-        for i in range(len(cols[0])):
-            events[(cols[0][i], cols[1][i])] = {
-                "rt": cols[2][i], "b": cols[3][i], "order_id": cols[4][i], "status": cols[5][i],
-                "happened": cols[6][i], "created": cols[7][i]}
-    for pdf in batches:
-        for row in pdf.itertuples(index=False):
-            k = (row.source_table, _none_if_na(row.id))
-            rec = {"rt": int(row.runtime), "b": int(row.batch), "order_id": _none_if_na(row.order_id),
-                   "status": _none_if_na(row.status), "happened": _none_if_na(row.happened_at_us),
-                   "created": _none_if_na(row.created_at_us)}
-            old = events.get(k)
-            if old is None or _newer((rec["rt"], rec["b"]), (old["rt"], old["b"])):
-                events[k] = rec
-    keys = list(events)
-    state.update((
-        [k[0] for k in keys], [k[1] for k in keys],
-        [events[k]["rt"] for k in keys], [events[k]["b"] for k in keys],
-        [events[k]["order_id"] for k in keys], [events[k]["status"] for k in keys],
-        [events[k]["happened"] for k in keys], [events[k]["created"] for k in keys]))
-
-    def order(k):
-        e = events[k]
-        # greatest happened_at first with NULLs last, then created_at, then event id
-        return (e["happened"] is not None, e["happened"] or 0, e["created"] is not None,
-                e["created"] or 0, k[1] is not None, k[1] or 0)
-
-    best = events[max(keys, key=order)]
-    yield pd.DataFrame([{"fulfillment_id": key[0], "order_id": best["order_id"],
-                         "status": best["status"], "happened_at_us": best["happened"],
-                         "events": len(keys)}])
-
-
-def status_updates(events: DataFrame) -> DataFrame:
-    """Streaming plan: status rows of the shipments each micro-batch touches."""
-    epoch = F.lit("1970-01-01 00:00:00").cast("timestamp_ntz")
-    ev = events.where(F.col("fulfillment_id").isNotNull()).select(
-        "fulfillment_id", "source_table", "id", F.col(RUNTIME).alias("runtime"), F.col(BATCH_ID).alias("batch"),
-        "order_id", "status",
-        F.timestamp_diff("MICROSECOND", epoch, F.col("happened_at")).alias("happened_at_us"),
-        F.timestamp_diff("MICROSECOND", epoch, F.col("created_at")).alias("created_at_us"))
-    out = ev.groupBy("fulfillment_id").applyInPandasWithState(
-        latest_per_shipment, OUTPUT_SCHEMA, STATE_SCHEMA, "update", GroupStateTimeout.NoTimeout)
-    return out.select("fulfillment_id", "order_id", "status",
-                      F.timestamp_add("MICROSECOND", F.col("happened_at_us"), epoch).alias("happened_at"),
-                      "events")
+def upsert_events(table: EntityTable, batch: DataFrame, batch_id: int) -> None:
+    """Merge one micro-batch of raw event rows; a replayed one is skipped."""
+    last = table.last_tag()
+    if last is not None and batch_id <= last:
+        return
+    if table.exists():
+        stored = table.read().drop(DAY)
+        batch = stored.join(batch.select(*EVENT_KEY).distinct(), list(EVENT_KEY), "left_semi").unionByName(batch)
+    newest = Window.partitionBy(*EVENT_KEY).orderBy(F.col(RUNTIME).desc(), F.col(BATCH_ID).desc())
+    table.merge(batch.withColumn("__rank", F.row_number().over(newest)).where("__rank = 1").drop("__rank"), EVENT_KEY, tag=batch_id)
 
 
 def stream_delivery_status(spark: SparkSession, data_dir: str, target_dir: str | None = None,
-                           checkpoint_dir: str | None = None, feed_dir: str | None = None) -> DataFrame:
+                           checkpoint_dir: str | None = None, feed_dir: str | None = None,
+                           max_files_per_trigger: int | None = None) -> DataFrame:
     """Run the stream over everything in ``data_dir`` (or the load files in ``feed_dir``),
-    resuming from ``checkpoint_dir`` when given, and return the per-shipment status table."""
+    resuming from ``checkpoint_dir`` when given, at most ``max_files_per_trigger`` files at a
+    time, and return the status of each shipment."""
     target_dir = target_dir or fresh_dir(spark, "delivery-status")
     checkpoint_dir = checkpoint_dir or f"{target_dir}/_checkpoint"
-    table = EntityTable(spark, f"{target_dir}/status", None, ("fulfillment_id",))
-
-    def upsert(batch: DataFrame, batch_id: int) -> None:
-        last = table.last_tag()
-        if last is not None and batch_id <= last:
-            return
-        table.merge(batch, ["fulfillment_id"], tag=batch_id)
-
-    updates = status_updates(feed_stream(spark, data_dir, FULFILLMENT_EVENTS, feed_dir=feed_dir))
-    query = (updates.writeStream.outputMode("update").foreachBatch(upsert)
+    table = EntityTable(spark, f"{target_dir}/events", "created_at", ("fulfillment_id",))
+    events = feed_stream(spark, data_dir, FULFILLMENT_EVENTS, max_files_per_trigger, feed_dir)
+    query = (events.writeStream.foreachBatch(lambda batch, batch_id: upsert_events(table, batch, batch_id))
              .option("checkpointLocation", checkpoint_dir).trigger(availableNow=True).start())
     run_until_caught_up(query)
-    out = table.read()
-    if out is None:
-        return spark.createDataFrame(
-            [], "fulfillment_id bigint, order_id bigint, status string, happened_at timestamp_ntz, events bigint")
-    return out.select("fulfillment_id", "order_id", "status", "happened_at", "events")
+    stored = table.read()
+    return latest_delivery_status(spark.createDataFrame([], events.schema) if stored is None else stored.drop(DAY))

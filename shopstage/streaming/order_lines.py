@@ -43,9 +43,11 @@ def upsert_order_lines(table: EntityTable, raw: DataFrame, rates: RateTable | No
 
 def stream_order_line_items(spark: SparkSession, data_dir: str, target_dir: str | None = None,
                             checkpoint_dir: str | None = None, feed_dir: str | None = None,
-                            cfg: StageConfig = StageConfig()) -> DataFrame:
+                            cfg: StageConfig = StageConfig(),
+                            max_files_per_trigger: int | None = None) -> DataFrame:
     """Run the stream over everything in ``data_dir`` (or the load files in ``feed_dir``),
-    resuming from ``checkpoint_dir`` when given, and return the staged order lines."""
+    resuming from ``checkpoint_dir`` when given, at most ``max_files_per_trigger`` files at a
+    time, and return the staged order lines."""
     target_dir = target_dir or fresh_dir(spark, "order-lines")
     checkpoint_dir = checkpoint_dir or f"{target_dir}/_checkpoint"
     table = EntityTable(spark, f"{target_dir}/order_line_items", "created_at",
@@ -55,7 +57,7 @@ def stream_order_line_items(spark: SparkSession, data_dir: str, target_dir: str
     def upsert(batch: DataFrame, batch_id: int) -> None:
         upsert_order_lines(table, batch, rates, cfg, batch_id)
 
-    query = (feed_stream(spark, data_dir, ORDERS, feed_dir=feed_dir).writeStream.foreachBatch(upsert)
+    query = (feed_stream(spark, data_dir, ORDERS, max_files_per_trigger, feed_dir).writeStream.foreachBatch(upsert)
              .option("checkpointLocation", checkpoint_dir).trigger(availableNow=True).start())
     run_until_caught_up(query)
     out = table.read()

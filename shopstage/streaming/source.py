@@ -12,9 +12,9 @@ def feed_stream(spark: SparkSession, data_dir: str, spec: FeedSpec,
                 max_files_per_trigger: int | None = None, feed_dir: str | None = None) -> DataFrame:
     """The rows of one feed as a stream, filtered to the feed's raw tables.
 
-    By default the stream reads ``<data_dir>/<table>.parquet``; with ``feed_dir`` it reads
-    every Parquet file landing in that folder, so new load files are picked up as they
-    arrive.
+    By default the stream reads ``<data_dir>/<table>.parquet``, one file or a folder of part
+    files; with ``feed_dir`` it reads every Parquet file landing in that folder, so new load
+    files are picked up as they arrive.
     """
     if feed_dir is not None:
         schema = spark.read.parquet(feed_dir).schema
@@ -22,16 +22,14 @@ def feed_stream(spark: SparkSession, data_dir: str, spec: FeedSpec,
         path = feed_dir
     else:
         schema = read_table(spark, data_dir, spec.table).schema
-        reader = spark.readStream.schema(schema).option("pathGlobFilter", f"{spec.table}.parquet")
-        path = data_dir.rstrip("/")
+        reader = spark.readStream.schema(schema)
+        path = f"{data_dir.rstrip('/')}/{spec.table}[.]parquet"  # a pattern fits a file and a folder alike
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
     return select_feed(reader.parquet(path), spec)
 
 
-def run_until_caught_up(query: StreamingQuery, timeout_s: int = 3600) -> None:
-    """Wait for an ``availableNow`` query to process everything present, then surface any
-    failure."""
-    query.awaitTermination(timeout_s)
-    if query.exception() is not None:
-        raise query.exception()
+def run_until_caught_up(query: StreamingQuery) -> None:
+    """Wait until an ``availableNow`` query has processed everything present; raises its
+    failure, if any."""
+    query.awaitTermination()

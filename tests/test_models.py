@@ -70,8 +70,7 @@ def test_forecast_equals_weekday_means(spark, sf001):
     start = as_of - dt.timedelta(days=55)
     sums = defaultdict(lambda: [0.0] * 7)
     for b, s, v, d, u in daily:
-        if start <= d <= as_of:
-            sums[(b, s, v)][d.weekday()] += u
+        sums[(b, s, v)][d.weekday()] += u if start <= d <= as_of else 0  # all ever sold are forecast
     want = {}
     for key, per_day in sums.items():
         for k in range(1, 29):
