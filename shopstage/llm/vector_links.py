@@ -1,10 +1,12 @@
 """Near-duplicate vectors by product quantisation.
 
 Vectors are scaled to length 1 and kept in inverted lists of their nearest coarse centre,
-each with short codes of its residual in a few subspaces.  A query visits every list that
-can hold a vector within reach, looks up its distance to the codes in tables, and compares
-the remaining candidates by exact cosine.  Both cuts use bounds that hold for every vector
-(the plane between two centres, the error of a vector's code), so they lose no link.
+each with short codes of its residual in a few subspaces.  A query visits the lists that may
+hold a vector within reach, looks up its distance to the codes in tables, and compares the
+remaining candidates by exact cosine.  The table cut allows for the error of each code and
+loses no link.  A list is left out if the plane between its centre and the query's own is
+further than ``DEVIATIONS`` standard deviations of what a difference of full reach, spread
+evenly over the dimensions, moves towards it; up to 16 dimensions that too loses nothing.
 """
 
 from __future__ import annotations
@@ -26,6 +28,7 @@ SUBSPACES, CODES = 8, 256
 #: Vectors in a piece of a list and queries in a group, about; both are held by one task.
 PIECE_ROWS, QUERY_ROWS = 4096, 8192
 MOST_LISTS = 1024
+DEVIATIONS = 4
 
 
 def _centres(rows: np.ndarray, count: int, passes: int = 8) -> np.ndarray:
@@ -60,7 +63,8 @@ class Quantiser:
         return near, codes.astype(np.uint8), np.sqrt(error)
 
     def probes(self, rows: np.ndarray, reach: float) -> np.ndarray:
-        """Which lists can hold a vector within ``reach`` of each row."""
+        """Which lists may hold a vector within ``reach`` of each row."""
+        reach *= min(1, DEVIATIONS / np.sqrt(rows.shape[1]))
         distances = _distances(rows, self.lists)
         near = distances.argmin(axis=1)
         apart = np.sqrt(_distances(self.lists, self.lists))[near]
