@@ -6,7 +6,9 @@ hold a vector within reach, looks up its distance to the codes in tables, and co
 remaining candidates by exact cosine.  The table cut allows for the error of each code and
 loses no link.  A list is left out if the plane between its centre and the query's own is
 further than ``DEVIATIONS`` standard deviations of what a difference of full reach, spread
-evenly over the dimensions, moves towards it; up to 16 dimensions that too loses nothing.
+evenly over the dimensions, moves towards it; up to 9 dimensions that too loses nothing.
+Lists stay short, so a query is compared with about as many vectors however many there are.
+Two lists meet once: vectors of the one visit the other, and links count for both sides.
 """
 
 from __future__ import annotations
@@ -23,19 +25,20 @@ from shopstage.operators.graph import link_components
 from shopstage.session import stored
 
 #: Vectors that centres and codebooks are fitted on, about.
-SAMPLE_ROWS = 8192
+SAMPLE_ROWS = 16384
 SUBSPACES, CODES = 8, 256
-#: Vectors in a piece of a list and queries in a group, about; both are held by one task.
+#: Vectors in a list, about, until there are ``MOST_LISTS`` lists; then lists grow.
+LIST_ROWS, MOST_LISTS = 256, 2048
+#: Vectors in a piece of a long list and queries in a group, about; both are held by one task.
 PIECE_ROWS, QUERY_ROWS = 4096, 8192
-MOST_LISTS = 1024
-DEVIATIONS = 4
+DEVIATIONS = 3
 
 
 def _centres(rows: np.ndarray, count: int, passes: int = 8) -> np.ndarray:
     """K-means centres from a fixed start."""
     centres = rows[np.random.default_rng(3).permutation(len(rows))[:count]].copy()
     for _ in range(passes):
-        near = _distances(rows, centres).argmin(axis=1)
+        near = _nearest(rows, centres)
         size = np.bincount(near, minlength=len(centres))
         sums = np.stack([np.bincount(near, rows[:, d], len(centres)) for d in range(rows.shape[1])], axis=1)
         centres[size > 0] = sums[size > 0] / size[size > 0, None]
@@ -47,28 +50,35 @@ def _distances(rows: np.ndarray, centres: np.ndarray) -> np.ndarray:
     return np.maximum((rows**2).sum(axis=1)[:, None] - 2 * rows @ centres.T + (centres**2).sum(axis=1), 0)
 
 
+def _nearest(rows: np.ndarray, centres: np.ndarray) -> np.ndarray:
+    """The nearest centre of each row."""
+    return np.concatenate([_distances(rows[at:at + 1024], centres).argmin(axis=1) for at in range(0, len(rows), 1024)])
+
+
 class Quantiser:
     def __init__(self, sample: np.ndarray, lists: int):
         self.lists = _centres(sample, lists)
-        residual = sample - self.lists[_distances(sample, self.lists).argmin(axis=1)]
+        residual = sample - self.lists[_nearest(sample, self.lists)]
         self.parts = np.array_split(np.arange(sample.shape[1]), min(SUBSPACES, sample.shape[1]))
         self.books = [_centres(residual[:, p], CODES) for p in self.parts]
 
     def encode(self, rows: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         """(list, codes, distance between the vector and what its code stands for)."""
-        near = _distances(rows, self.lists).argmin(axis=1)
+        near = _nearest(rows, self.lists)
         residual = rows - self.lists[near]
-        codes = np.stack([_distances(residual[:, p], b).argmin(axis=1) for p, b in zip(self.parts, self.books)], axis=1)
+        codes = np.stack([_nearest(residual[:, p], b) for p, b in zip(self.parts, self.books)], axis=1)
         error = sum(((residual[:, p] - b[codes[:, i]])**2).sum(axis=1) for i, (p, b) in enumerate(zip(self.parts, self.books)))
         return near, codes.astype(np.uint8), np.sqrt(error)
 
-    def probes(self, rows: np.ndarray, reach: float) -> np.ndarray:
-        """Which lists may hold a vector within ``reach`` of each row."""
+    def probes(self, rows: np.ndarray, near: np.ndarray, reach: float) -> list[list[int]]:
+        """The lists, from each row's own on, that may hold a vector within ``reach`` of it."""
         reach *= min(1, DEVIATIONS / np.sqrt(rows.shape[1]))
-        distances = _distances(rows, self.lists)
-        near = distances.argmin(axis=1)
-        apart = np.sqrt(_distances(self.lists, self.lists))[near]
-        return distances - distances[np.arange(len(rows)), near][:, None] <= 2 * reach * apart + 1e-9
+        apart, found = np.sqrt(_distances(self.lists, self.lists)), []
+        for at in range(0, len(rows), 1024):
+            distances, own = _distances(rows[at:at + 1024], self.lists), near[at:at + 1024, None]
+            within = distances - np.take_along_axis(distances, own, axis=1) <= 2 * reach * apart[own[:, 0]] + 1e-9
+            found.extend(np.flatnonzero(row).tolist() for row in within & (np.arange(len(self.lists)) >= own))
+        return found
 
     def looked_up(self, rows: np.ndarray, list_: int, codes: np.ndarray) -> np.ndarray:
         """Distances of rows to coded vectors of a list, from one table per subspace."""
@@ -78,12 +88,24 @@ class Quantiser:
         return np.sqrt(total)
 
 
+def _scale(batches):
+    """Vectors other than zero, scaled to length 1."""
+    for batch in batches:
+        if len(batch):
+            rows = matrix(pa.chunked_array([batch.column(1)]))
+            biggest = np.abs(rows).max(axis=1)  # dividing by it first keeps squares finite
+            rows = rows[biggest > 0] / biggest[biggest > 0, None]
+            rows = rows / np.sqrt((rows**2).sum(axis=1))[:, None] + 0.0
+            vectors = pa.ListArray.from_arrays(pa.array(np.arange(len(rows) + 1, dtype=np.int32) * rows.shape[1]), pa.array(rows.ravel()))
+            yield pa.RecordBatch.from_arrays([batch.column(0).filter(pa.array(biggest > 0)), vectors], names=["id", "vector"])
+
+
 def _place(batches, quantiser: Quantiser, reach: float):
     for batch in batches:
         if len(batch):
             rows = matrix(pa.chunked_array([batch.column(1)]))
             near, codes, error = quantiser.encode(rows)
-            probes = [np.flatnonzero(p).tolist() for p in quantiser.probes(rows, reach)]
+            probes = quantiser.probes(rows, near, reach)
             yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(near.astype(np.int32)), pa.array([c.tobytes() for c in codes], pa.binary()), pa.array(error),
                                               pa.array(probes, pa.list_(pa.int32()))], names=["id", "vector", "copies", "list", "codes", "error", "probes"])
 
@@ -94,6 +116,8 @@ def _compare(queries: pa.Table, members: pa.Table, quantiser: Quantiser, least:
         reach, list_ = np.sqrt(2 - 2 * least), members.column("list")[0].as_py()
         query_ids, ids = np.asarray(queries.column("query")), np.asarray(members.column("id"))
         query_rows, rows = matrix(queries.column("asked")), matrix(members.column("vector"))
+        visitors = np.where(np.asarray(queries.column("home")) != list_, np.asarray(queries.column("query_copies")), 0)
+        visited = np.zeros(len(ids), dtype=np.int64)
         codes = np.frombuffer(b"".join(members.column("codes").to_pylist()), dtype=np.uint8).reshape(len(ids), -1)
         within, copies = (reach + np.asarray(members.column("error")) + 1e-4).astype(np.float32), np.asarray(members.column("copies"))
         for at in range(0, len(query_ids), 512):
@@ -104,8 +128,10 @@ def _compare(queries: pa.Table, members: pa.Table, quantiser: Quantiser, least:
                 a, b = q[lo:lo + (1 << 16)], m[lo:lo + (1 << 16)]
                 linked[a, b] = ((some[a] * rows[b]).sum(axis=1) >= least) & (query_ids[at + a] != ids[b])
             total = linked @ copies
+            visited += visitors[at:at + 512] @ linked
             counts.extend((int(query_ids[at + i]), int(total[i])) for i in np.flatnonzero(total))
             links.extend(spanning_links(query_ids[at:at + 512], ids, linked))
+        counts.extend((int(ids[i]), int(visited[i])) for i in np.flatnonzero(visited))
     rows = [(a, b, None) for a, b in links] + [(a, None, n) for a, n in counts]
     return pa.table({n: pa.array([r[i] for r in rows], pa.int64()) for i, n in enumerate(("a", "b", "links"))})
 
@@ -118,13 +144,7 @@ def similar_vectors(vectors: DataFrame, least_cosine: float = 0.9, id_column: st
     smallest one).  Vectors that are null, empty, zero or hold null or non-finite components
     link with nothing.  Equal vectors are compared once and counted with their number.
     """
-    rows = usable(vectors, id_column, vector_column)
-    biggest = F.aggregate("vector", F.lit(0.0), lambda a, x: F.greatest(a, F.abs(x)))  # keeps squares finite
-    scaled = F.transform("vector", lambda x: x / F.col("biggest"))
-    length = F.sqrt(F.aggregate("vector", F.lit(0.0), lambda a, x: a + x * x))
-    unit = (rows.withColumn("biggest", biggest).where("biggest > 0").withColumn("vector", scaled)
-            .withColumn("length", length).select("id", F.transform("vector", lambda x: x / F.col("length") + F.lit(0.0)).alias("vector")))
-    unit = stored(unit, "unit-vectors")
+    unit = stored(usable(vectors, id_column, vector_column).mapInArrow(_scale, "id long, vector array<double>"), "unit-vectors")
     same = stored(unit.groupBy("vector").agg(F.min("id").alias("id"), F.count("*").alias("copies")).select("id", "vector", "copies"), "distinct-vectors")
     total = same.count()
     if not total:
@@ -133,19 +153,19 @@ def similar_vectors(vectors: DataFrame, least_cosine: float = 0.9, id_column: st
     share = int(min(1.0, SAMPLE_ROWS / total) * (1 << 20)) + 1
     sample = same.where(F.pmod(F.xxhash64("id"), F.lit(1 << 20)) < share).orderBy("id").select("vector").toPandas()
     sample = sample if len(sample) else same.limit(1).select("vector").toPandas()
-    quantiser = Quantiser(np.array(sample["vector"].tolist()), min(MOST_LISTS, max(1, total // PIECE_ROWS)))
+    quantiser = Quantiser(np.array(sample["vector"].tolist()), min(MOST_LISTS, max(1, total // LIST_ROWS)))
     reach = float(np.sqrt(2 - 2 * least_cosine))
     placed = stored(same.mapInArrow(lambda b: _place(b, quantiser, reach),
                                     "id long, vector array<double>, copies long, list int, codes binary, error double, probes array<int>"), "placed-vectors")
 
-    # long lists are cut into pieces, many queries into groups
-    groups = -(-total // QUERY_ROWS)
-    pieces = placed.groupBy("list").agg(F.expr(f"int(ceil(count(*) / {PIECE_ROWS}))").alias("pieces"))
-    upto = lambda n: F.explode(F.sequence(F.lit(0), n - 1))
-    members = placed.join(pieces, "list").select("id", "vector", "copies", "list", "codes", "error",
-                                                 F.pmod(F.xxhash64("id"), F.col("pieces")).cast("int").alias("piece"), upto(F.lit(groups)).alias("group"))
-    queries = (placed.select("id", "vector", F.explode("probes").alias("list")).join(pieces, "list")
-               .select(F.col("id").alias("query"), F.col("vector").alias("asked"), F.col("list").alias("list"), upto(F.col("pieces")).alias("piece"), F.pmod(F.xxhash64("id"), F.lit(groups)).cast("int").alias("group")))
+    # long lists are cut into pieces and the queries that visit a list into groups
+    visits = placed.select("id", "vector", "copies", F.col("list").alias("home"), F.explode("probes").alias("list"))
+    parts = lambda rows, size, name: rows.groupBy("list").agg(F.ceil(F.count("*") / size).cast("int").alias(name))
+    sizes = parts(placed, PIECE_ROWS, "pieces").join(parts(visits, QUERY_ROWS, "groups"), "list")
+    dealt = lambda n: F.pmod(F.xxhash64("id"), F.col(n)).cast("int")
+    every = lambda n: F.explode(F.sequence(F.lit(0), F.col(n) - 1))
+    members = placed.join(sizes, "list").select("id", "vector", "copies", "list", "codes", "error", dealt("pieces").alias("piece"), every("groups").alias("group"))
+    queries = visits.join(sizes, "list").select(F.col("id").alias("query"), F.col("vector").alias("asked"), F.col("copies").alias("query_copies"), "home", "list", every("pieces").alias("piece"), dealt("groups").alias("group"))
     keys = ("list", "piece", "group")
     found = stored(queries.groupBy(*keys).cogroup(members.groupBy(*keys)).applyInArrow(
         lambda q, m: _compare(q, m, quantiser, least_cosine), "a long, b long, links long"), "vector-links")

@@ -193,7 +193,9 @@ def vectors(spark):
     return made, spark.createDataFrame([(i, v, "x") for i, v in enumerate(made)], "vec_id long, embedding array<double>, id string")
 
 
-def test_vector_links_equal_all_pairs(vectors):
+@pytest.mark.parametrize("list_rows", [256, 20])
+def test_vector_links_equal_all_pairs(vectors, list_rows, monkeypatch):
+    monkeypatch.setattr("shopstage.llm.vector_links.LIST_ROWS", list_rows)
     rows, frame = vectors
     unit = np.array(rows[:300]) / np.linalg.norm(rows[:300], axis=1, keepdims=True)
     linked = unit @ unit.T >= 0.9
