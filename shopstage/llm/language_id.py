@@ -49,9 +49,16 @@ def _count_texts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     yield pa.RecordBatch.from_arrays([pa.array(at), pa.array(found[at])], names=["gram", "texts"])
 
 
-def _vector(counts: np.ndarray, rarity: np.ndarray) -> np.ndarray:
-    x = counts * rarity
-    return x / max(np.sqrt(x @ x), 1e-12)
+def _vector(counts: np.ndarray, rarity: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The n-grams that occur and their values, scaled to length 1."""
+    at = np.flatnonzero(counts)
+    x = counts[at] * rarity[at]
+    return at, x / max(np.sqrt(x @ x), 1e-12)
+
+
+def _scores(weights: np.ndarray, vector: tuple[np.ndarray, np.ndarray]) -> np.ndarray:
+    at, x = vector
+    return weights[:, at] @ x
 
 
 def _chances(scores: np.ndarray) -> np.ndarray:
@@ -59,7 +66,7 @@ def _chances(scores: np.ndarray) -> np.ndarray:
     return e / e.sum(axis=-1, keepdims=True)
 
 
-def fit_weights(vectors: list[np.ndarray], labels: np.ndarray, classes: int) -> np.ndarray:
+def fit_weights(vectors: list[tuple[np.ndarray, np.ndarray]], labels: np.ndarray, classes: int) -> np.ndarray:
     """Weights of each class by follow-the-regularised-leader."""
     z, squares = np.zeros((classes, FEATURES)), np.zeros((classes, FEATURES))
 
@@ -68,9 +75,8 @@ def fit_weights(vectors: list[np.ndarray], labels: np.ndarray, classes: int) ->
         return -shrunk / ((SMOOTHING + np.sqrt(squares[:, at])) / RATE + L2)
 
     for _ in range(PASSES):
-        for x, label in zip(vectors, labels):
-            at = np.flatnonzero(x)
-            w, x = weights(at), x[at]
+        for (at, x), label in zip(vectors, labels):
+            w = weights(at)
             slope = _chances(w @ x)
             slope[label] -= 1
             slope = slope[:, None] * x
@@ -94,7 +100,7 @@ def _fit(sample: pd.DataFrame, rarity: np.ndarray) -> pd.DataFrame:
     learn = np.flatnonzero(~apart)
     learn = np.random.default_rng(1).permutation(learn)
     weights = fit_weights([vectors[i] for i in learn], labels[learn], len(languages))
-    scores = np.array([weights @ vectors[i] for i in np.flatnonzero(apart)]).reshape(-1, len(languages))
+    scores = np.array([_scores(weights, vectors[i]) for i in np.flatnonzero(apart)]).reshape(-1, len(languages))
     weights /= fit_temperature(scores, labels[apart])
     return pd.DataFrame({"lang": languages, "weights": [w.astype("<f4").tobytes() for w in weights]})
 
@@ -104,7 +110,7 @@ def _predict(batches: Iterator[pa.RecordBatch], languages: list[str], weights: n
         chosen, scores = [], []
         for text, counts in zip(batch.column(1), gram_counts(batch.column(1))):
             if languages and any(map(str.isalpha, text.as_py() or "")):
-                chances = _chances(weights @ _vector(counts, rarity))
+                chances = _chances(_scores(weights, _vector(counts, rarity)))
                 chosen.append(languages[int(chances.argmax())])
                 scores.append(float(chances.max()))
             else:
