@@ -59,6 +59,7 @@ def _entity_job(name: str):
 
 build_abandoned_checkouts = _entity_job("abandoned_checkouts")
 build_balance_transactions = _entity_job("balance_transactions")
+build_customer_addresses = _entity_job("customer_addresses")
 build_customers = _entity_job("customers")
 build_disputes = _entity_job("disputes")
 build_fulfillment_events = _entity_job("fulfillment_events")
