@@ -63,6 +63,7 @@ build_customer_addresses = _entity_job("customer_addresses")
 build_customers = _entity_job("customers")
 build_disputes = _entity_job("disputes")
 build_fulfillment_events = _entity_job("fulfillment_events")
+build_fulfillment_orders = _entity_job("fulfillment_orders")
 build_inventory_levels = _entity_job("inventory_levels")
 build_locations = _entity_job("locations")
 build_orders = _entity_job("orders")
