@@ -65,6 +65,7 @@ build_disputes = _entity_job("disputes")
 build_fulfillment_events = _entity_job("fulfillment_events")
 build_fulfillment_orders = _entity_job("fulfillment_orders")
 build_gift_cards = _entity_job("gift_cards")
+build_inventory_items = _entity_job("inventory_items")
 build_inventory_levels = _entity_job("inventory_levels")
 build_locations = _entity_job("locations")
 build_orders = _entity_job("orders")
