@@ -1,14 +1,13 @@
 """Near-duplicate vectors by product quantisation.
 
 Vectors are scaled to length 1 and kept in inverted lists of their nearest coarse centre,
-each with short codes of its residual in a few subspaces.  A query visits the lists that may
+each with short codes of its residual in a few subspaces.  A query visits every list that can
 hold a vector within reach, looks up its distance to the codes in tables, and compares the
-remaining candidates by exact cosine.  The table cut allows for the error of each code and
-loses no link.  A list is left out if the plane between its centre and the query's own is
-further than ``DEVIATIONS`` standard deviations of what a difference of full reach, spread
-evenly over the dimensions, moves towards it; up to 9 dimensions that too loses nothing.
-Lists stay short, so a query is compared with about as many vectors however many there are.
+remaining candidates by exact cosine.  Both cuts use bounds that hold for every vector (the
+plane between two centres, the error of a vector's code), so they lose no link.  Vectors
+spread over many dimensions visit most lists, and the work then grows with their square.
 Two lists meet once: vectors of the one visit the other, and links count for both sides.
+Neighbouring lists are kept in bundles, to which a query is sent once.
 """
 
 from __future__ import annotations
@@ -16,6 +15,7 @@ from __future__ import annotations
 import numpy as np
 import pandas as pd
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -29,9 +29,8 @@ SAMPLE_ROWS = 16384
 SUBSPACES, CODES = 8, 256
 #: Vectors in a list, about, until there are ``MOST_LISTS`` lists; then lists grow.
 LIST_ROWS, MOST_LISTS = 256, 2048
-#: Vectors in a piece of a long list and queries in a group, about; both are held by one task.
+#: Vectors in a piece of a bundle of lists and queries in a group, about; both are held by one task.
 PIECE_ROWS, QUERY_ROWS = 4096, 8192
-DEVIATIONS = 3
 
 
 def _centres(rows: np.ndarray, count: int, passes: int = 8) -> np.ndarray:
@@ -71,8 +70,7 @@ class Quantiser:
         return near, codes.astype(np.uint8), np.sqrt(error)
 
     def probes(self, rows: np.ndarray, near: np.ndarray, reach: float) -> list[list[int]]:
-        """The lists, from each row's own on, that may hold a vector within ``reach`` of it."""
-        reach *= min(1, DEVIATIONS / np.sqrt(rows.shape[1]))
+        """The lists, from each row's own on, that can hold a vector within ``reach`` of it."""
         apart, found = np.sqrt(_distances(self.lists, self.lists)), []
         for at in range(0, len(rows), 1024):
             distances, own = _distances(rows[at:at + 1024], self.lists), near[at:at + 1024, None]
@@ -136,6 +134,15 @@ def _compare(queries: pa.Table, members: pa.Table, quantiser: Quantiser, least:
     return pa.table({n: pa.array([r[i] for r in rows], pa.int64()) for i, n in enumerate(("a", "b", "links"))})
 
 
+def _compare_bundle(queries: pa.Table, members: pa.Table, quantiser: Quantiser, least: float) -> pa.Table:
+    """Compare the members of each list with the queries that visit it."""
+    visits = queries.column("lists").combine_chunks()
+    visitor, visited = np.asarray(pc.list_parent_indices(visits)), np.asarray(pc.list_flatten(visits))
+    lists = np.asarray(members.column("list"))
+    return pa.concat_tables([_compare(queries.take(pa.array(visitor[visited == at])), members.take(pa.array(np.flatnonzero(lists == at))), quantiser, least)
+                             for at in np.unique(lists)] or [_compare(queries, members, quantiser, least)])
+
+
 def similar_vectors(vectors: DataFrame, least_cosine: float = 0.9, id_column: str = "vec_id", vector_column: str = "embedding") -> DataFrame:
     """Link vectors with a cosine of ``least_cosine`` or more and group them.
 
@@ -158,17 +165,20 @@ def similar_vectors(vectors: DataFrame, least_cosine: float = 0.9, id_column: st
     placed = stored(same.mapInArrow(lambda b: _place(b, quantiser, reach),
                                     "id long, vector array<double>, copies long, list int, codes binary, error double, probes array<int>"), "placed-vectors")
 
-    # long lists are cut into pieces and the queries that visit a list into groups
-    visits = placed.select("id", "vector", "copies", F.col("list").alias("home"), F.explode("probes").alias("list"))
-    parts = lambda rows, size, name: rows.groupBy("list").agg(F.ceil(F.count("*") / size).cast("int").alias(name))
-    sizes = parts(placed, PIECE_ROWS, "pieces").join(parts(visits, QUERY_ROWS, "groups"), "list")
+    # large bundles are cut into pieces and the queries that visit a bundle into groups
+    bundle = lambda n: F.floor(n / (PIECE_ROWS // LIST_ROWS)).cast("int")
+    placed = placed.withColumn("bundle", bundle(F.col("list")))
+    visits = (placed.select("id", "vector", "copies", F.col("list").alias("home"), "probes", F.explode(F.array_distinct(F.transform("probes", bundle))).alias("bundle"))
+              .withColumn("lists", F.filter("probes", lambda n: bundle(n) == F.col("bundle"))).drop("probes"))
+    parts = lambda rows, size, name: rows.groupBy("bundle").agg(F.ceil(F.count("*") / size).cast("int").alias(name))
+    sizes = parts(placed, PIECE_ROWS, "pieces").join(parts(visits, QUERY_ROWS, "groups"), "bundle")
     dealt = lambda n: F.pmod(F.xxhash64("id"), F.col(n)).cast("int")
     every = lambda n: F.explode(F.sequence(F.lit(0), F.col(n) - 1))
-    members = placed.join(sizes, "list").select("id", "vector", "copies", "list", "codes", "error", dealt("pieces").alias("piece"), every("groups").alias("group"))
-    queries = visits.join(sizes, "list").select(F.col("id").alias("query"), F.col("vector").alias("asked"), F.col("copies").alias("query_copies"), "home", "list", every("pieces").alias("piece"), dealt("groups").alias("group"))
-    keys = ("list", "piece", "group")
+    members = placed.join(sizes, "bundle").select("id", "vector", "copies", "list", "codes", "error", "bundle", dealt("pieces").alias("piece"), every("groups").alias("group"))
+    queries = visits.join(sizes, "bundle").select(F.col("id").alias("query"), F.col("vector").alias("asked"), F.col("copies").alias("query_copies"), "home", "lists", "bundle", every("pieces").alias("piece"), dealt("groups").alias("group"))
+    keys = ("bundle", "piece", "group")
     found = stored(queries.groupBy(*keys).cogroup(members.groupBy(*keys)).applyInArrow(
-        lambda q, m: _compare(q, m, quantiser, least_cosine), "a long, b long, links long"), "vector-links")
+        lambda q, m: _compare_bundle(q, m, quantiser, least_cosine), "a long, b long, links long"), "vector-links")
 
     components = link_components(found.where("b IS NOT NULL").select("a", "b"))
     counts = found.where("links IS NOT NULL").groupBy(F.col("a").alias("same_id")).agg(F.sum("links").alias("others"))

@@ -205,6 +205,15 @@ def test_vector_links_equal_all_pairs(vectors, list_rows, monkeypatch):
     assert found == {i: (int(linked[i].sum()) if i < 300 else 0, want[i], want[i] == i) for i in range(len(rows))}
 
 
+def test_vector_links_are_whole_when_vectors_vary_in_few_directions(spark, monkeypatch):
+    monkeypatch.setattr("shopstage.llm.vector_links.LIST_ROWS", 20)
+    rows = np.zeros((300, 64))
+    rows[:, :3] = np.random.default_rng(8).normal(size=(300, 3))
+    unit = rows / np.linalg.norm(rows, axis=1, keepdims=True)
+    frame = spark.createDataFrame([(i, v.tolist()) for i, v in enumerate(rows)], "vec_id long, embedding array<double>")
+    assert {r.vec_id: r.n_links for r in similar_vectors(frame).collect()} == dict(enumerate(((unit @ unit.T >= 0.9).sum(axis=1) - 1).tolist()))
+
+
 def test_vector_search_equals_full_scan(vectors):
     rows, frame = vectors
     whole = np.floor(1024 * np.array(rows[:300]))
