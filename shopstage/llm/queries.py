@@ -1,5 +1,5 @@
-"""Runnable jobs over a folder of Parquet tables: ``documents``, ``embeddings``, ``pages``
-and ``labels``.  Tokenizer files are taken from ``tokenizer_dir``, by default the folder in
+"""Runnable jobs over a folder of Parquet tables: ``documents``, ``embeddings``, ``pages``,
+``benchmark`` and ``labels``.  Tokenizer files are taken from ``tokenizer_dir``, by default the folder in
 the environment variable TOKENIZER_DIR."""
 
 from __future__ import annotations
@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from shopstage.llm.backoff_scores import backoff_scores
 from shopstage.llm.chat import format_turns, read_conversations, text_parts
 from shopstage.llm.language_id import identify_languages
+from shopstage.llm.leaks import find_leaks
 from shopstage.llm.packing import pack_texts
 from shopstage.llm.piece_encoding import encode_pieces
 from shopstage.llm.quality import grade_texts
@@ -87,3 +88,10 @@ def document_grades(spark: SparkSession, data_dir: str) -> DataFrame:
 def vector_neighbours(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ten best other vectors for every hundredth vector."""
     return top_matches(table(spark, data_dir, "embeddings"), F.col("vec_id") % 100 == 0)
+
+
+def benchmark_leaks(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many words of every document are in passages of ten words of benchmark items, and of which."""
+    found = find_leaks(table(spark, data_dir, "documents"), table(spark, data_dir, "benchmark"))
+    return found.select("doc_id", "n_words", "n_hit", F.size("items").cast("long").alias("n_items"),
+                        F.sha2(F.array_join("items", ",").cast("binary"), 256).alias("items_sha256"), (F.col("n_hit") > 0).alias("contaminated"))
