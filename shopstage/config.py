@@ -24,6 +24,8 @@ class StageConfig:
     ``run_id`` stamp ``_last_updated`` and ``_run_id`` so that a run is reproducible.
     """
 
+    # The word that stands between store and feed in the names of raw tables.
+    platform: str = "storefront"
     brand_from_table_name: bool = True
     brand_position: int = 0
     default_brand: str = ""

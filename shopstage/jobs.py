@@ -5,6 +5,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 from datetime import datetime
+from functools import reduce
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
@@ -14,10 +15,12 @@ from shopstage.config import DEFAULT_CONFIG, StageConfig
 from shopstage.operators.rates import RateTable
 from shopstage.plans import quality
 from shopstage.plans.entities import ENTITIES
-from shopstage.plans.refresh import entity_table, partition_layout, refresh_entities
+from shopstage.plans.refresh import entity_table, partition_layout, refresh_entities, refresh_entity
 from shopstage.plans.refresh import load_cutoff as cutoff_of
 from shopstage.session import fresh_dir
+from shopstage.sinks import DAY
 from shopstage.sources.feeds import read_table
+from shopstage.sources.schemas import conform
 
 
 def build_entity(spark: SparkSession, data_dir: str, name: str,
@@ -28,7 +31,7 @@ def build_entity(spark: SparkSession, data_dir: str, name: str,
     entity = ENTITIES[name]
     if entity.uses_rates and rates is None:
         rates = RateTable.load(spark, data_dir, cfg)
-    return entity.build(read_table(spark, data_dir, entity.feed.table),
+    return entity.build(conform(read_table(spark, data_dir, entity.feed.table), entity.feed.table),
                         rates if entity.uses_rates else None, cfg, cutoff)
 
 
@@ -49,11 +52,14 @@ def available_entities(spark: SparkSession, data_dir: str) -> list[str]:
 
 
 def _entity_job(name: str):
-    def job(spark: SparkSession, data_dir: str, cfg: StageConfig = DEFAULT_CONFIG) -> DataFrame:
-        return build_entity(spark, data_dir, name, cfg)
+    def job(spark: SparkSession, data_dir: str, target_dir: str | None = None, cfg: StageConfig = DEFAULT_CONFIG) -> DataFrame:
+        target_dir = target_dir or fresh_dir(spark, "staged")
+        refresh_entity(spark, data_dir, target_dir, name, cfg)
+        return entity_table(spark, target_dir, name).read().drop(DAY)
 
     job.__name__ = f"build_{name}"
-    job.__doc__ = f"Stage the ``{name}`` entity table from the raw feeds in ``data_dir``."
+    job.__doc__ = f"""Load or refresh the ``{name}`` table in ``target_dir`` (a new folder when not
+    given) from the raw feeds in ``data_dir`` and return what it holds."""
     return job
 
 
@@ -173,6 +179,32 @@ def partitioned_layout_order_line_items(spark: SparkSession, data_dir: str,
     return partition_layout(table).select("partition_date", F.col("rows").cast("bigint"))
 
 
+def column_profile(table: DataFrame, name: str, skipped: Sequence[str] = ("_last_updated", "_run_id", "_seq_id")) -> DataFrame:
+    """``(entity, column_name, rows, filled, distinct_values)`` of every column but ``skipped``.
+
+    One pass counts each value of each column, pre-aggregated by task; texts compare exactly."""
+    columns = [c for c in table.columns if c not in skipped]
+    values = table.select(*[F.col(c).cast("string").alias(c) for c in columns]).unpivot([], columns, "column_name", "value")
+    counted = values.groupBy("column_name", "value").agg(F.count("*").alias("n"))
+    found = counted.groupBy("column_name").agg(F.sum("n").alias("rows"), F.sum(F.when(F.col("value").isNotNull(), F.col("n"))).alias("filled"),
+                                               F.count("value").alias("distinct_values"))
+    # An empty table still has its columns.
+    every = table.sparkSession.createDataFrame([(c,) for c in columns], "column_name string")
+    zero = F.lit(0).cast("bigint")
+    return every.join(found, "column_name", "left").select(
+        F.lit(name).alias("entity"), "column_name", *(F.coalesce(c, zero).alias(c) for c in ("rows", "filled", "distinct_values")))
+
+
+def stage_and_profile(spark: SparkSession, data_dir: str, target_dir: str | None = None, cfg: StageConfig = DEFAULT_CONFIG) -> DataFrame:
+    """Stage products, customers and refunds, and profile the columns of those tables whose rows are one per record.
+
+    Feeds may hold nested columns as JSON text; malformed JSON fails the job."""
+    target_dir = target_dir or fresh_dir(spark, "profiled")
+    profiled = ("products", "customers", "refund_transactions", "refund_line_taxes")
+    refresh_entities(spark, data_dir, target_dir, [*profiled, "refund_lines", "refund_line_details"], cfg)
+    return reduce(DataFrame.union, [column_profile(entity_table(spark, target_dir, n).read().drop(DAY), n) for n in profiled])
+
+
 def check_stored_tables(spark: SparkSession, target_dir: str, cfg: StageConfig = DEFAULT_CONFIG,
                         now: datetime = quality.DEFAULT_NOW) -> DataFrame:
     """Every declared check of the entity tables stored in ``target_dir`` (those present);

@@ -19,7 +19,7 @@ from shopstage.operators.rates import RATE, RATE_CODE, RateTable, attach_exchang
 from shopstage.operators.versions import latest_version, sequence_children
 from shopstage.plans.common import fields, finish
 from shopstage.sources.feeds import BATCH_ID, ORDERS, incremental_scan, select_feed
-from shopstage.sources.json_feed import decode_json_columns
+from shopstage.sources.schemas import conform
 
 # Order header columns in output order, with how each is typed: m = money text to
 # decimal, i = id to text, t = timestamp (shifted by the table's offset), r = raw.
@@ -72,14 +72,14 @@ def order_header(
     return cols
 
 
-def current_order_versions(order_feed: DataFrame, cutoff: int | None = None) -> DataFrame:
+def current_order_versions(order_feed: DataFrame, cfg: StageConfig, cutoff: int | None = None) -> DataFrame:
     """Orders-feed rows of each raw order's newest runtime (ties and repeats kept)."""
-    df = incremental_scan(select_feed(order_feed, ORDERS), cutoff)
+    df = incremental_scan(select_feed(order_feed, ORDERS, cfg.platform), cutoff)
     return latest_version(df, ["source_table", "id"])
 
 
-def _orders_rows(order_feed: DataFrame, cutoff: int | None) -> DataFrame:
-    return incremental_scan(select_feed(order_feed, ORDERS), cutoff)
+def _orders_rows(order_feed: DataFrame, cfg: StageConfig, cutoff: int | None) -> DataFrame:
+    return incremental_scan(select_feed(order_feed, ORDERS, cfg.platform), cutoff)
 
 
 def _rate(df: DataFrame, rates: RateTable | None) -> DataFrame:
@@ -116,7 +116,7 @@ def build_orders(order_feed: DataFrame, rates: RateTable | None, cfg: StageConfi
                  cutoff: int | None = None) -> DataFrame:
     """One row per current order version and discount code (an order without codes keeps
     one row); ``order_id`` is the raw numeric id."""
-    df = unnest_outer(current_order_versions(order_feed, cutoff), "discount_codes", "dc")
+    df = unnest_outer(current_order_versions(order_feed, cfg, cutoff), "discount_codes", "dc")
     df = _rate(df, rates)
     payload = order_header(cfg, id_as_text=False) + [
         F.col("dc.code").cast("string").alias("discount_code"),
@@ -129,7 +129,7 @@ def build_orders(order_feed: DataFrame, rates: RateTable | None, cfg: StageConfi
 def build_order_addresses(order_feed: DataFrame, rates: RateTable | None, cfg: StageConfig,
                           cutoff: int | None = None) -> DataFrame:
     """Current order versions with the billing and shipping address as columns."""
-    df = current_order_versions(order_feed, cutoff)
+    df = current_order_versions(order_feed, cfg, cutoff)
     df = unnest_outer(df, "billing_address", "ba")
     df = unnest_outer(df, "shipping_address", "sa")
     df = _rate(df, rates)
@@ -152,7 +152,7 @@ def build_order_customers(order_feed: DataFrame, rates: RateTable | None, cfg: S
     Versions are ranked per raw table, order and customer after flattening, so a
     customer missing from the newest order version survives from an older one.
     """
-    df = _orders_rows(order_feed, cutoff)
+    df = _orders_rows(order_feed, cfg, cutoff)
     df = unnest_outer(df, "customer", "cu")
     df = unnest_outer(df, "cu.default_address", "da")
     df = latest_version(df, ["source_table", "id", F.col("cu.id")])
@@ -167,7 +167,7 @@ def build_order_discount_allocations(order_feed: DataFrame, rates: RateTable | N
                                      cfg: StageConfig, cutoff: int | None = None) -> DataFrame:
     """One row per current order version, line and allocated discount, with the
     allocation's amount in shop and presentment currency."""
-    df = current_order_versions(order_feed, cutoff)
+    df = current_order_versions(order_feed, cfg, cutoff)
     df = unnest_outer(df, "line_items", "li")
     df = unnest_outer(df, "li.discount_allocations", "da")
     df = flatten_money_set(df, "da.amount_set", "amount_set")
@@ -202,7 +202,7 @@ def build_order_discount_applications(order_feed: DataFrame, rates: RateTable |
     """The discounts applied to each current order version, numbered 1..n per order in
     ``_seq_id``.  ``cancelled_at`` is read from ``closed_at``, the layout downstream
     consumers of this table expect."""
-    df = current_order_versions(order_feed, cutoff)
+    df = current_order_versions(order_feed, cfg, cutoff)
     df = unnest_outer(df, "discount_applications", "dap")
     df = _rate(df, rates)
     payload = (order_header(cfg, sources={"cancelled_at": "closed_at"})
@@ -221,7 +221,7 @@ FULFILLED_LINE_FIELDS = [("id", "i"), ("variant_id", "i"), ("sku", "r"), ("quant
 def build_order_fulfillments(order_feed: DataFrame, rates: RateTable | None, cfg: StageConfig,
                              cutoff: int | None = None) -> DataFrame:
     """Current order versions × fulfillment × receipt × fulfilled line."""
-    df = current_order_versions(order_feed, cutoff)
+    df = current_order_versions(order_feed, cfg, cutoff)
     df = unnest_outer(df, "fulfillments", "fu")
     df = unnest_outer(df, "fu.receipt", "rc")
     df = unnest_outer(df, "fu.line_items", "fl")
@@ -243,7 +243,7 @@ def build_order_fulfillments(order_feed: DataFrame, rates: RateTable | None, cfg
 def build_order_line_items(order_feed: DataFrame, rates: RateTable | None, cfg: StageConfig,
                            cutoff: int | None = None) -> DataFrame:
     """One row per line of each current order version, with both addresses."""
-    df = current_order_versions(order_feed, cutoff)
+    df = current_order_versions(order_feed, cfg, cutoff)
     df = unnest_outer(df, "billing_address", "ba")
     df = unnest_outer(df, "line_items", "li")
     df = unnest_outer(df, "shipping_address", "sa")
@@ -259,7 +259,7 @@ def build_order_line_taxes(order_feed: DataFrame, rates: RateTable | None, cfg:
                            cutoff: int | None = None) -> DataFrame:
     """One row per tax line of each order line of the current order versions, numbered
     1..n per brand, store and order in ``_seq_id``."""
-    df = current_order_versions(order_feed, cutoff)
+    df = current_order_versions(order_feed, cfg, cutoff)
     df = unnest_outer(df, "line_items", "li")
     df = unnest_outer(df, "li.tax_lines", "tl")
     df = _rate(df, rates)
@@ -280,7 +280,7 @@ def build_order_note_attributes(order_feed: DataFrame, rates: RateTable | None,
     """Order note attributes: per raw table, order and attribute name the newest version's
     rows stay, so an attribute dropped from the newest version survives from an older
     one.  One row per discount code × attribute; money columns stay as text."""
-    df = _orders_rows(order_feed, cutoff)
+    df = _orders_rows(order_feed, cfg, cutoff)
     df = unnest_outer(df, "discount_codes", "dc")
     df = unnest_outer(df, "note_attributes", "na")
     df = latest_version(df, ["source_table", "id", F.col("na.name")])
@@ -303,7 +303,7 @@ SHIPPING_FIELDS = [("code", "r"), ("discounted_price", "m"), ("price", "m"), ("s
 def build_order_shipping_lines(order_feed: DataFrame, rates: RateTable | None, cfg: StageConfig,
                                cutoff: int | None = None) -> DataFrame:
     """Current order versions × discount code × shipping line."""
-    df = current_order_versions(order_feed, cutoff)
+    df = current_order_versions(order_feed, cfg, cutoff)
     df = unnest_outer(df, "discount_codes", "dc")
     df = unnest_outer(df, "shipping_lines", "sl")
     df = _rate(df, rates)
@@ -320,4 +320,4 @@ def build_order_line_items_from_json(order_feed_json: DataFrame, rates: RateTabl
                                      cfg: StageConfig, cutoff: int | None = None) -> DataFrame:
     """Order lines staged from the JSON-text encoding of the orders feed: the nested
     columns are decoded to their native types, then staged exactly as natively."""
-    return build_order_line_items(decode_json_columns(order_feed_json), rates, cfg, cutoff)
+    return build_order_line_items(conform(order_feed_json, ORDERS.table), rates, cfg, cutoff)

@@ -28,8 +28,8 @@ from shopstage.sources.feeds import (
 )
 
 
-def _rows(feed: DataFrame, spec: FeedSpec, cutoff: int | None) -> DataFrame:
-    return incremental_scan(select_feed(feed, spec), cutoff)
+def _rows(feed: DataFrame, spec: FeedSpec, cfg: StageConfig, cutoff: int | None) -> DataFrame:
+    return incremental_scan(select_feed(feed, spec, cfg.platform), cutoff)
 
 
 def _typed(spec, cfg: StageConfig, struct: str | None = None, prefix: str | None = None):
@@ -61,7 +61,7 @@ CHECKOUT_COLUMNS = [
 def build_abandoned_checkouts(checkout_feed: DataFrame, rates: RateTable | None,
                               cfg: StageConfig, cutoff: int | None = None) -> DataFrame:
     """Exactly one newest row per raw table and checkout, with its rate."""
-    df = latest_row(_rows(checkout_feed, CHECKOUTS, cutoff), ["source_table", "id"])
+    df = latest_row(_rows(checkout_feed, CHECKOUTS, cfg, cutoff), ["source_table", "id"])
     df = attach_exchange_rate(df, rates, F.col("updated_at"), F.col("currency"), one_match=True)
     return finish(df, cfg, _typed(CHECKOUT_COLUMNS, cfg), rate=True)
 
@@ -77,7 +77,7 @@ BALANCE_COLUMNS = [
 def build_balance_transactions(balance_feed: DataFrame, rates: RateTable | None,
                                cfg: StageConfig, cutoff: int | None = None) -> DataFrame:
     """Balance movements (charges, refunds, adjustments) of the newest version."""
-    df = latest_version(_rows(balance_feed, BALANCE_TRANSACTIONS, cutoff), ["source_table", "id"])
+    df = latest_version(_rows(balance_feed, BALANCE_TRANSACTIONS, cfg, cutoff), ["source_table", "id"])
     df = attach_exchange_rate(df, rates, F.col("processed_at"), F.col("currency"))
     return finish(df, cfg, _typed(BALANCE_COLUMNS, cfg), rate=True)
 
@@ -95,7 +95,7 @@ CUSTOMER_ADDRESS_FIELDS = ["first_name", "last_name", "address1", "city", "provi
 def build_customers(customer_feed: DataFrame, rates: RateTable | None, cfg: StageConfig,
                     cutoff: int | None = None) -> DataFrame:
     """Newest version of each customer with the default address flattened into columns."""
-    df = latest_version(_rows(customer_feed, CUSTOMERS, cutoff), ["source_table", "id"])
+    df = latest_version(_rows(customer_feed, CUSTOMERS, cfg, cutoff), ["source_table", "id"])
     df = unnest_outer(df, "default_address", "da")
     df = attach_exchange_rate(df, rates, F.col("updated_at"), F.col("currency"))
     payload = ([with_sentinel(F.col("id"), "n/a").alias("customers_id")]
@@ -120,7 +120,7 @@ def build_disputes(dispute_feed: DataFrame, rates: RateTable | None, cfg: StageC
                    cutoff: int | None = None) -> DataFrame:
     """Newest version of each dispute, with the rate of the day it was finalized (an
     open dispute gets rate 1)."""
-    df = latest_version(_rows(dispute_feed, DISPUTES, cutoff), ["source_table", "id"])
+    df = latest_version(_rows(dispute_feed, DISPUTES, cfg, cutoff), ["source_table", "id"])
     df = attach_exchange_rate(df, rates, F.col("finalized_on"), F.col("currency"))
     return finish(df, cfg, _typed(DISPUTE_COLUMNS, cfg), rate=True)
 
@@ -136,7 +136,7 @@ EVENT_COLUMNS = [
 def build_fulfillment_events(event_feed: DataFrame, rates: RateTable | None, cfg: StageConfig,
                              cutoff: int | None = None) -> DataFrame:
     """Newest version of each shipment tracking event; status passes through as stored."""
-    df = latest_version(_rows(event_feed, FULFILLMENT_EVENTS, cutoff), ["source_table", "id"])
+    df = latest_version(_rows(event_feed, FULFILLMENT_EVENTS, cfg, cutoff), ["source_table", "id"])
     return finish(df, cfg, _typed(EVENT_COLUMNS, cfg), rate=False)
 
 
@@ -149,7 +149,7 @@ def build_inventory_levels(level_feed: DataFrame, rates: RateTable | None, cfg:
     batch id), ranked per item and not per location, so that the table keeps the stock
     picture of the first load of each item: an item's
     locations missing from that batch are missing here."""
-    df = earliest_version(_rows(level_feed, INVENTORY_LEVELS, cutoff),
+    df = earliest_version(_rows(level_feed, INVENTORY_LEVELS, cfg, cutoff),
                           ["source_table", "inventory_item_id"])
     payload = _typed(INVENTORY_LEVEL_COLUMNS, cfg) + [
         F.col("available").alias("inventory_levels_available"),
@@ -169,7 +169,7 @@ LOCATION_COLUMNS = [
 def build_locations(location_feed: DataFrame, rates: RateTable | None, cfg: StageConfig,
                     cutoff: int | None = None) -> DataFrame:
     """Newest version of each stock location."""
-    df = latest_version(_rows(location_feed, LOCATIONS, cutoff), ["source_table", "id"])
+    df = latest_version(_rows(location_feed, LOCATIONS, cfg, cutoff), ["source_table", "id"])
     return finish(df, cfg, _typed(LOCATION_COLUMNS, cfg), rate=False)
 
 
@@ -190,7 +190,7 @@ VARIANT_COLUMNS = [
 def build_products(product_feed: DataFrame, rates: RateTable | None, cfg: StageConfig,
                    cutoff: int | None = None) -> DataFrame:
     """Newest version of each product, one row per variant."""
-    df = latest_version(_rows(product_feed, PRODUCTS, cutoff), ["source_table", "id"])
+    df = latest_version(_rows(product_feed, PRODUCTS, cfg, cutoff), ["source_table", "id"])
     df = unnest_outer(df, "variants", "v")
     variant = [id_text(F.col("v.id")).alias("variant_id"),
                with_sentinel(F.col("v.product_id"), "N/A").alias("variants_product_id")]
@@ -220,6 +220,6 @@ TRANSACTION_COLUMNS = [
 def build_transactions(transaction_feed: DataFrame, rates: RateTable | None, cfg: StageConfig,
                        cutoff: int | None = None) -> DataFrame:
     """Exactly one newest row per raw table and payment transaction, with its rate."""
-    df = latest_row(_rows(transaction_feed, TRANSACTIONS, cutoff), ["source_table", "id"])
+    df = latest_row(_rows(transaction_feed, TRANSACTIONS, cfg, cutoff), ["source_table", "id"])
     df = attach_exchange_rate(df, rates, F.col("processed_at"), F.col("currency"), one_match=True)
     return finish(df, cfg, _typed(TRANSACTION_COLUMNS, cfg), rate=True)

@@ -8,18 +8,21 @@ them and merged into the table on its merge key.
 
 from __future__ import annotations
 
-from collections.abc import Iterable
-from dataclasses import dataclass
+from collections.abc import Iterable, Mapping
+from dataclasses import astuple, dataclass, replace
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shopstage.config import StageConfig
 from shopstage.operators.rates import RateTable
-from shopstage.plans.entities import ENTITIES
+from shopstage.plans.entities import ENTITIES, Entity
 from shopstage.session import shared_dir
 from shopstage.sinks import EntityTable
+from shopstage.sources.catalog import catalog_feed
 from shopstage.sources.feeds import RUNTIME, incremental_scan, read_table, select_feed
+from shopstage.sources.schemas import conform
 
 
 def load_cutoff(target: DataFrame | None, lookback_ms: int) -> DataFrame:
@@ -33,9 +36,9 @@ def load_cutoff(target: DataFrame | None, lookback_ms: int) -> DataFrame:
         F.when(top.isNull(), F.lit(0)).otherwise(top - F.lit(lookback_ms)).cast("bigint").alias("cutoff"))
 
 
-def entity_table(spark: SparkSession, target_dir: str, name: str) -> EntityTable:
-    e = ENTITIES[name]
-    return EntityTable(spark, f"{target_dir.rstrip('/')}/{name}", e.partition_by, e.cluster_by)
+def entity_table(spark: SparkSession, target_dir: str, entity: str | Entity) -> EntityTable:
+    e = ENTITIES[entity] if isinstance(entity, str) else entity
+    return EntityTable(spark, f"{target_dir.rstrip('/')}/{e.name}", e.partition_by, e.cluster_by, e.merge_key)
 
 
 @dataclass
@@ -48,34 +51,23 @@ class RefreshResult:
     rows_in_target: int
 
 
-def refresh_entity(spark: SparkSession, data_dir: str, target_dir: str, name: str,
-                   cfg: StageConfig, rates: RateTable | None = None,
-                   resume: bool = False) -> RefreshResult:
-    """Fully load or incrementally refresh one entity table.
+def refresh_from_feed(feed: DataFrame, target_dir: str, entity: Entity, cfg: StageConfig,
+                      rates: RateTable | None, resume: bool = False) -> RefreshResult:
+    """Fully load or incrementally refresh the table of ``entity`` from its raw ``feed``.
 
     With ``resume``, a table whose newest version was committed by this same run id is
     left alone (mode 'done'): a run that stopped midway can simply be started again.
     """
+    spark = feed.sparkSession
     shared_dir(spark)
-    entity = ENTITIES[name]
-    table = entity_table(spark, target_dir, name)
-    if resume and table.last_run() == cfg.run_id:
-        stats = table.stats()
-        return RefreshResult(name, "done", 0, 0, 0, stats[0] if stats else 0)
+    table = entity_table(spark, target_dir, entity)
     stats = table.stats()
-    if stats is None:
-        mode, cutoff, scan_cutoff = "full", 0, None
-    else:
-        mode = "incremental"
-        newest = stats[1]
-        cutoff = 0 if newest is None else newest - cfg.lookback_ms
-        scan_cutoff = cutoff
-    feed = read_table(spark, data_dir, entity.feed.table)
-    rows_read = incremental_scan(select_feed(feed, entity.feed), scan_cutoff).count()
-    if entity.uses_rates and rates is None:
-        rates = RateTable.load(spark, data_dir, cfg)
-    batch = entity.build(feed, rates if entity.uses_rates else None, cfg, scan_cutoff)
-    if mode == "full":
+    if resume and table.last_run() == cfg.run_id:
+        return RefreshResult(entity.name, "done", 0, 0, 0, stats[0] if stats else 0)
+    cutoff = None if stats is None else 0 if stats[1] is None else stats[1] - cfg.lookback_ms
+    rows_read = incremental_scan(select_feed(feed, entity.feed, cfg.platform), cutoff).count()
+    batch = entity.build(feed, rates if entity.uses_rates else None, cfg, cutoff)
+    if cutoff is None:
         # The write materializes the batch once; its partition stats give the row count.
         table.write_full(batch, run=cfg.run_id)
         rows_written = table.stats()[0]
@@ -83,7 +75,18 @@ def refresh_entity(spark: SparkSession, data_dir: str, target_dir: str, name: st
         batch = batch.checkpoint(eager=True)
         rows_written = batch.count()
         table.merge(batch, entity.merge_key, stable=True, run=cfg.run_id)
-    return RefreshResult(name, mode, int(cutoff), rows_read, rows_written, table.stats()[0])
+    return RefreshResult(entity.name, "full" if cutoff is None else "incremental", int(cutoff or 0), rows_read, rows_written, table.stats()[0])
+
+
+def refresh_entity(spark: SparkSession, data_dir: str, target_dir: str, name: str,
+                   cfg: StageConfig, rates: RateTable | None = None,
+                   resume: bool = False) -> RefreshResult:
+    """``refresh_from_feed`` for the feed table in ``data_dir``; its nested columns may be JSON text."""
+    entity = ENTITIES[name]
+    if entity.uses_rates and rates is None:
+        rates = RateTable.load(spark, data_dir, cfg)
+    feed = conform(read_table(spark, data_dir, entity.feed.table), entity.feed.table)
+    return refresh_from_feed(feed, target_dir, entity, cfg, rates, resume)
 
 
 REPORT_SCHEMA = ("entity string, mode string, cutoff bigint, rows_read bigint, "
@@ -102,8 +105,41 @@ def refresh_entities(spark: SparkSession, data_dir: str, target_dir: str,
     names = list(names) if names is not None else list(ENTITIES)
     rates = RateTable.load(spark, data_dir, cfg)
     results = [refresh_entity(spark, data_dir, target_dir, n, cfg, rates, resume) for n in names]
-    rows = [(r.entity, r.mode, r.cutoff, r.rows_read, r.rows_written, r.rows_in_target) for r in results]
-    return spark.createDataFrame(rows, REPORT_SCHEMA)
+    return _report(spark, results)
+
+
+def _report(spark: SparkSession, results: list[RefreshResult]) -> DataFrame:
+    return spark.createDataFrame([astuple(r) for r in results], REPORT_SCHEMA)
+
+
+def refresh_catalog_entities(spark: SparkSession, target_dir: str, names: Iterable[str], cfg: StageConfig,
+                             rates: DataFrame, schema: str | None = None,
+                             layouts: Mapping[str, Mapping[str, object]] | None = None) -> DataFrame:
+    """Load or refresh entities from a catalog in which each store's feed is a table of its own.
+
+    Tables of ``schema`` (or ``catalog.schema``) are found by name, with ``cfg.platform``
+    between store and feed; brand and store are taken from the name.  ``layouts`` replaces
+    the ``merge_key``, ``partition_by`` or ``cluster_by`` of an entity.  An entity without
+    raw tables gets an empty table with its columns.  Returns row counts per entity.
+    """
+    rate_table, feeds, results = RateTable(rates, cfg), {}, []
+    for name in names:
+        entity = replace(ENTITIES[name], **(layouts or {}).get(name, {}))
+        if entity.feed not in feeds:
+            feeds[entity.feed] = catalog_feed(spark, entity.feed, schema, cfg.platform)
+        results.append(refresh_from_feed(feeds[entity.feed], target_dir, entity, cfg, rate_table))
+    return _report(spark, results)
+
+
+def rows_per_store(spark: SparkSession, target_dir: str) -> DataFrame:
+    """``(entity, brand, store, rows)`` of the entity tables in ``target_dir``, names in lower case."""
+    counts = []
+    for name in ENTITIES:
+        stored = entity_table(spark, target_dir, name).read()
+        if stored is not None:
+            counts.append(stored.groupBy(F.lower("brand").alias("brand"), F.lower("store").alias("store")).agg(F.count("*").alias("rows"))
+                          .select(F.lit(name).alias("entity"), "brand", "store", "rows"))
+    return reduce(DataFrame.union, counts)
 
 
 def partition_layout(table: EntityTable) -> DataFrame:

@@ -20,8 +20,8 @@ from shopstage.plans.common import finish
 from shopstage.sources.feeds import BATCH_ID, REFUNDS, incremental_scan, select_feed
 
 
-def _refund_rows(refund_feed: DataFrame, cutoff: int | None) -> DataFrame:
-    return incremental_scan(select_feed(refund_feed, REFUNDS), cutoff)
+def _refund_rows(refund_feed: DataFrame, cfg: StageConfig, cutoff: int | None) -> DataFrame:
+    return incremental_scan(select_feed(refund_feed, REFUNDS, cfg.platform), cutoff)
 
 
 def refund_header(cfg: StageConfig) -> list[Column]:
@@ -95,7 +95,7 @@ def build_refund_lines(refund_feed: DataFrame, rates: RateTable | None, cfg: Sta
                        cutoff: int | None = None) -> DataFrame:
     """One newest row per raw table, order, refund and refund line (null ids group
     together), with shop and presentment subtotals kept as text."""
-    df = _flatten_lines(_refund_rows(refund_feed, cutoff))
+    df = _flatten_lines(_refund_rows(refund_feed, cfg, cutoff))
     df = latest_row(df, ["source_table", "order_id", "id", F.col("rli.id")], _line_ties())
     df = _presentment_rate(df, rates, cfg)
     return finish(df, cfg, refund_header(cfg) + refund_line_columns(True), rate=True)
@@ -105,7 +105,7 @@ def build_refund_line_details(refund_feed: DataFrame, rates: RateTable | None, c
                               cutoff: int | None = None) -> DataFrame:
     """Refund lines with the refunded order line: one newest row per raw table, refund,
     refund line and refunded variant."""
-    df = _flatten_lines(_refund_rows(refund_feed, cutoff))
+    df = _flatten_lines(_refund_rows(refund_feed, cfg, cutoff))
     df = unnest_outer(df, "rli.line_item", "li")
     df = latest_row(df, ["source_table", "id", F.col("rli.id"), F.col("li.variant_id")],
                     _line_ties() + [F.col("li.id").asc_nulls_first()])
@@ -125,7 +125,7 @@ def build_refund_line_taxes(refund_feed: DataFrame, rates: RateTable | None, cfg
                             cutoff: int | None = None) -> DataFrame:
     """Tax lines of refunded order lines.  The newest refund version wins across all
     store tables; rows are numbered 1..n per refund in ``_seq_id``."""
-    df = latest_version(_refund_rows(refund_feed, cutoff), ["id"])
+    df = latest_version(_refund_rows(refund_feed, cfg, cutoff), ["id"])
     df = _flatten_lines(df)
     df = unnest_outer(df, "rli.line_item", "li")
     df = unnest_outer(df, "li.tax_lines", "tl")
@@ -153,7 +153,7 @@ def build_refund_transactions(refund_feed: DataFrame, rates: RateTable | None, c
                               cutoff: int | None = None) -> DataFrame:
     """Payment transactions of each refund.  The newest refund version wins across all
     store tables; a refund without transactions keeps one row with id 'N/A'."""
-    df = latest_version(_refund_rows(refund_feed, cutoff), ["id"])
+    df = latest_version(_refund_rows(refund_feed, cfg, cutoff), ["id"])
     df = unnest_outer(df, "transactions", "tx")
     df = attach_exchange_rate(df, rates, shift_time("created_at", cfg), F.col("tx.currency"))
     tx = [with_sentinel(F.col("tx.id"), "N/A").alias("transactions_id")]

@@ -64,7 +64,7 @@ def _typed(name: str, source: str, kind: str, cfg: StageConfig) -> Column:
 
 def build_flat(spec: FlatSpec, feed: DataFrame, rates: RateTable | None, cfg: StageConfig,
                cutoff: int | None = None) -> DataFrame:
-    df = incremental_scan(select_feed(feed, spec.feed), cutoff)
+    df = incremental_scan(select_feed(feed, spec.feed, cfg.platform), cutoff)
     keys = ["source_table", *[F.col(k) for k in spec.version_keys]]
 
     def rank(frame: DataFrame) -> DataFrame:

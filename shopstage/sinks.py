@@ -3,13 +3,15 @@
 A table lives in one folder::
 
     <table>/data/<write id>/_part=<day>/part-*.parquet   data files, one folder per day
+    <table>/keys/_write=<id>/_bucket=<n>/part-*.parquet  which keys those files hold, if the table has a key
     <table>/_commits/v=<n>/attempt=<id>/part-*.json      (partition, path) rows of version n
 
 Version ``n`` of the table is the set of partition folders its commit lists, each with its
 row count and newest batch runtime, so a refresh reads its cutoff and the table size from
 the commit log instead of scanning the table.  A merge
 rewrites only the day partitions it touches into a new write folder and commits a new
-version pointing at them; every other partition keeps its files.  Nothing is deleted, so
+version pointing at them; every other partition keeps its files.  It finds those days in the
+small table of keys instead of scanning the rows.  Nothing is deleted, so
 a run stopped before its commit leaves the table exactly as it was, and readers of an
 older version keep a consistent view.  The day column ``_day`` stays inside the files.
 """
@@ -17,13 +19,13 @@ older version keep a consistent view.  The day column ``_day`` stays inside the
 from __future__ import annotations
 
 import json
-import re
 import uuid
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
+from contextlib import contextmanager
 from functools import reduce
 
 from pyspark.errors import AnalysisException
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -33,23 +35,51 @@ WHOLE = "__whole__"
 COMMIT_SCHEMA = ("partition string, path string, tag bigint, run string, rows bigint, "
                  "max_runtime bigint, columns string, v int, attempt string")
 RUNTIME = "_loader_batch_runtime"
-_PART_RE = re.compile(r"/_part=([^/]+)/")
+#: Parts of a table of keys; a small batch reads only those that its keys fall into.
+KEY_BUCKETS = 32
 
 
 def _partition_value(day) -> str:
     return WHOLE if day is None else str(day)
 
 
+def _same(key: Sequence[str]) -> Column:
+    """The key columns equal those of the other side, named with two leading underscores."""
+    return reduce(lambda a, b: a & b, [F.col(k).eqNullSafe(F.col(f"__{k}")) for k in key])
+
+
+def _hashed(rows: DataFrame, key: Sequence[str]) -> DataFrame:
+    hashed = rows.withColumn("k", F.xxhash64(*[F.col(c).cast("string") for c in key]))
+    return hashed.withColumn("_bucket", F.expr(f"pmod(k, {KEY_BUCKETS})").cast("int"))
+
+
+@contextmanager
+def _many_tasks(spark: SparkSession) -> Iterator[None]:
+    """Let small writes use every core: they too may have a file for each of hundreds of days."""
+    name = "spark.sql.adaptive.coalescePartitions.minPartitionSize"
+    before = spark.conf.get(name, None)
+    spark.conf.set(name, "16k")
+    try:
+        yield
+    finally:
+        if before is None:
+            spark.conf.unset(name)
+        else:
+            spark.conf.set(name, before)
+
+
 class EntityTable:
     """One staged table in ``root``, partitioned by the day of ``partition_by`` (or a
-    single partition when None) and clustered on ``cluster_by`` within each partition."""
+    single partition when None) and clustered on ``cluster_by`` within each partition.
+    With ``key``, the days that hold given values of these columns are found quickly."""
 
     def __init__(self, spark: SparkSession, root: str, partition_by: str | None,
-                 cluster_by: Sequence[str] = ()):
+                 cluster_by: Sequence[str] = (), key: Sequence[str] = ()):
         self.spark = spark
         self.root = root.rstrip("/")
         self.partition_by = partition_by
         self.cluster_by = tuple(cluster_by)
+        self.key = tuple(key)
         # The newest commit as last read or written by this object (one writer per table).
         self._cached: tuple[int, list] | None = None
 
@@ -109,10 +139,8 @@ class EntityTable:
         if manifest is None:
             return None
         paths = [p for part, p in manifest if partitions is None or part in partitions]
-        if not paths:
-            columns = next(r["columns"] for r in self._latest()[1] if r["columns"])
-            return self.spark.createDataFrame([], StructType.fromJson(json.loads(columns)))
-        return self.spark.read.parquet(*paths)
+        schema = StructType.fromJson(json.loads(next(r["columns"] for r in self._latest()[1] if r["columns"])))
+        return self.spark.read.schema(schema).parquet(*paths) if paths else self.spark.createDataFrame([], schema)
 
     # -- writing -------------------------------------------------------------
     def _with_day(self, df: DataFrame) -> DataFrame:
@@ -126,19 +154,48 @@ class EntityTable:
         # Rebalancing splits a day held by very many rows over several tasks.
         laid = (df.withColumn(PART, F.coalesce(F.col(DAY).cast("string"), F.lit(WHOLE)))
                 .hint("rebalance", F.col(PART)).sortWithinPartitions(PART, *self.cluster_by))
-        laid.write.partitionBy(PART).parquet(out)
-        try:
-            written = self.spark.read.parquet(out)
-        except AnalysisException as error:
-            if error.getCondition() != "UNABLE_TO_INFER_SCHEMA":  # no row, so no file
-                raise
-            return []
-        if PART not in written.columns:
-            return []
+        with _many_tasks(df.sparkSession):
+            laid.write.partitionBy(PART).parquet(out)
+        written = self.spark.read.schema(laid.schema).parquet(out)
         newest = F.max(RUNTIME) if RUNTIME in written.columns else F.lit(None).cast("bigint")
         stats = written.groupBy(PART).agg(F.count(F.lit(1)).alias("rows"), newest.alias("top")).collect()
+        if self.key and stats:
+            path = F.concat(F.lit(f"{out}/{PART}="), PART)
+            (_hashed(written, self.key).select("k", "_bucket", path.alias("path")).distinct().repartition("_bucket")
+             .sortWithinPartitions("_bucket", "k").write.partitionBy("_bucket").parquet(self._keys_of(out)))
         return sorted((str(r[PART]), f"{out}/{PART}={r[PART]}", r["rows"], r["top"]) for r in stats)
 
+    def _keys_of(self, written: str) -> str:
+        return f"{self.root}/keys/_write={written.rsplit('/', 1)[1]}"
+
+    def partitions_with(self, rows: DataFrame, key: Sequence[str]) -> set[str]:
+        """Partitions of the newest version that may hold a row with one of the keys in ``rows``."""
+        live = {path: part for part, path in self.manifest() or []}
+        if not live:
+            return set()
+        if tuple(key) == self.key:
+            wanted = _hashed(rows, key).select("k", "_bucket").distinct()
+            buckets = [r[0] for r in wanted.select("_bucket").distinct().collect()]
+            folders = sorted({self._keys_of(path.rsplit("/", 1)[0]) for path in live})
+            try:
+                keys = (self.spark.read.option("basePath", f"{self.root}/keys")
+                        .schema("k bigint, path string, _write string, _bucket int").parquet(*folders))
+            except AnalysisException as error:
+                if error.getCondition() != "PATH_NOT_FOUND":  # written before the table had a key
+                    raise
+            else:
+                found = keys.where(F.col("_bucket").isin(buckets)).join(wanted, ["_bucket", "k"], "left_semi").select("path").distinct()
+                return {live[r.path] for r in found.collect() if r.path in live}
+        found = self.read().join(rows.select(*key).distinct().withColumnsRenamed({k: f"__{k}" for k in key}), _same(key), "left_semi")
+        return {_partition_value(r[0]) for r in found.select(DAY).distinct().collect()}
+
+    def rows_with(self, rows: DataFrame, key: Sequence[str]) -> DataFrame | None:
+        """Stored rows whose key (NULLs equal) is among those of ``rows``, read from their days only."""
+        if not self.exists():
+            return None
+        keys = rows.select(*key).distinct().withColumnsRenamed({k: f"__{k}" for k in key})
+        return self.read(self.partitions_with(rows, key)).join(keys, _same(key), "left_semi")
+
     def _commit(self, entries: list[tuple], schema: StructType, tag: int | None = None, run: str | None = None) -> int:
         """Publish a version; what a stopped attempt left behind doesn't stand in the way."""
         version = (self.version() or 0) + 1
@@ -190,19 +247,13 @@ class EntityTable:
             return self._commit(self._write(batch), batch.schema, tag, run)
         if not stable:
             batch = batch.checkpoint(eager=True)
-        keys = batch.select(*[F.col(k).alias(f"__k{i}") for i, k in enumerate(key)]).distinct()
-        current = self.spark.read.parquet(*[p for _, p in manifest]) if manifest else None
-        cond = reduce(lambda a, b: a & b,
-                      [F.col(k).eqNullSafe(F.col(f"__k{i}")) for i, k in enumerate(key)])
-        touched = {_partition_value(r[0]) for r in batch.select(DAY).distinct().collect()}
-        if current is not None:
-            replaced = current.join(keys, cond, "left_semi").select(DAY).distinct().collect()
-            touched |= {_partition_value(r[0]) for r in replaced}
+        touched = {_partition_value(r[0]) for r in batch.select(DAY).distinct().collect()} | self.partitions_with(batch, key)
         kept_entries = [e for e in self._entries() if e[0] not in touched]
         rewrite_paths = [path for part, path in manifest if part in touched]
         new_rows = batch
         if rewrite_paths:
             old = self.spark.read.parquet(*rewrite_paths).select(*batch.columns)
-            new_rows = old.join(keys, cond, "left_anti").unionByName(batch)
+            keys = batch.select(*key).distinct().withColumnsRenamed({k: f"__{k}" for k in key})
+            new_rows = old.join(keys, _same(key), "left_anti").unionByName(batch)
         written = self._write(new_rows)
         return self._commit(kept_entries + written, batch.schema, tag, run)

@@ -15,7 +15,8 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shopstage.sources.feeds import FeedSpec, normalize_load_metadata
+from shopstage.sources.feeds import PLATFORM, FeedSpec, normalize_load_metadata
+from shopstage.sources.schemas import conform, empty_feed
 
 
 def _like(pattern: str) -> str:
@@ -26,15 +27,19 @@ def _like(pattern: str) -> str:
     return "".join(out)
 
 
-def matching_tables(names: list[str], spec: FeedSpec) -> list[str]:
-    """The raw table names that belong to ``spec``, compared lower-cased."""
-    keep = []
-    for name in names:
+def matching_tables(names: list[str], spec: FeedSpec, platform: str = PLATFORM) -> list[str]:
+    """The raw table names that belong to ``spec``, compared lower-cased.
+
+    Names that differ only in case are refused: they stand for the same brand and store."""
+    keep: dict[str, str] = {}
+    for name in sorted(names):
         low = name.lower()
-        if fnmatch.fnmatchcase(low, _like(spec.pattern)) and not any(
-                fnmatch.fnmatchcase(low, _like(p)) for p in spec.excludes):
-            keep.append(name)
-    return sorted(keep)
+        if fnmatch.fnmatchcase(low, _like(spec.pattern(platform))) and not any(
+                fnmatch.fnmatchcase(low, _like(p)) for p in spec.excludes(platform)):
+            if low in keep:
+                raise ValueError(f"raw tables differ only in letter case: {keep[low]}, {name}")
+            keep[low] = name
+    return list(keep.values())
 
 
 def consolidate(tables: dict[str, DataFrame]) -> DataFrame:
@@ -44,12 +49,12 @@ def consolidate(tables: dict[str, DataFrame]) -> DataFrame:
     return reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), parts)
 
 
-def catalog_feed(spark: SparkSession, spec: FeedSpec, database: str | None = None) -> DataFrame | None:
-    """The feed assembled from the catalog tables of ``database`` (the current one when
-    None); None when no table matches."""
-    names = [t.name for t in spark.catalog.listTables(database)]
-    chosen = matching_tables(names, spec)
+def catalog_feed(spark: SparkSession, spec: FeedSpec, schema: str | None = None, platform: str = PLATFORM) -> DataFrame:
+    """The feed assembled from the catalog tables of ``schema`` (``schema`` or
+    ``catalog.schema``; the current one when None), empty when no table matches."""
+    names = [t.name for t in spark.catalog.listTables(schema) if not t.isTemporary or schema is None]
+    chosen = matching_tables(names, spec, platform)
     if not chosen:
-        return None
-    qualify = (lambda n: f"{database}.{n}") if database else (lambda n: n)
-    return consolidate({n: spark.table(qualify(n)) for n in chosen})
+        return empty_feed(spark, spec.table)
+    prefix = f"{schema}." if schema else ""
+    return conform(consolidate({n: spark.table(f"{prefix}`{n}`") for n in chosen}), spec.table)

@@ -33,13 +33,11 @@ class FeedSpec:
     raw_name: str
     extra_excludes: tuple[str, ...] = ()
 
-    @property
-    def pattern(self) -> str:
-        return f"%{PLATFORM}%{self.raw_name}"
+    def pattern(self, platform: str = PLATFORM) -> str:
+        return f"%{platform.lower()}%{self.raw_name}"
 
-    @property
-    def excludes(self) -> tuple[str, ...]:
-        return COMMON_EXCLUDES + self.extra_excludes
+    def excludes(self, platform: str = PLATFORM) -> tuple[str, ...]:
+        return COMMON_EXCLUDES + tuple(p.replace(PLATFORM, platform.lower()) for p in self.extra_excludes)
 
 
 ORDERS = FeedSpec("order_feed", "orders", (f"%{PLATFORM}%fulfillment_orders",))
@@ -94,11 +92,11 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{data_dir.rstrip('/')}/{name}.parquet")
 
 
-def feed_filter(spec: FeedSpec, column: str = "source_table") -> Column:
+def feed_filter(spec: FeedSpec, column: str = "source_table", platform: str = PLATFORM) -> Column:
     """Predicate selecting the raw tables of ``spec`` by name."""
     name = F.lower(F.col(column))
-    cond = name.like(spec.pattern)
-    for pattern in spec.excludes:
+    cond = name.like(spec.pattern(platform))
+    for pattern in spec.excludes(platform):
         cond = cond & ~name.like(pattern)
     return cond
 
@@ -109,9 +107,9 @@ def normalize_load_metadata(df: DataFrame) -> DataFrame:
     return df.withColumnsRenamed(renames) if renames else df
 
 
-def select_feed(df: DataFrame, spec: FeedSpec) -> DataFrame:
+def select_feed(df: DataFrame, spec: FeedSpec, platform: str = PLATFORM) -> DataFrame:
     """Rows of the raw tables that belong to ``spec``."""
-    return normalize_load_metadata(df).where(feed_filter(spec))
+    return normalize_load_metadata(df).where(feed_filter(spec, platform=platform))
 
 
 def read_feed(spark: SparkSession, data_dir: str, spec: FeedSpec) -> DataFrame:

@@ -26,9 +26,9 @@ def upsert_events(table: EntityTable, batch: DataFrame, batch_id: int) -> None:
     last = table.last_tag()
     if last is not None and batch_id <= last:
         return
-    if table.exists():
-        stored = table.read().drop(DAY)
-        batch = stored.join(batch.select(*EVENT_KEY).distinct(), list(EVENT_KEY), "left_semi").unionByName(batch)
+    old = table.rows_with(batch, EVENT_KEY)
+    if old is not None:
+        batch = old.select(*batch.columns).unionByName(batch)
     newest = Window.partitionBy(*EVENT_KEY).orderBy(F.col(RUNTIME).desc(), F.col(BATCH_ID).desc())
     table.merge(batch.withColumn("__rank", F.row_number().over(newest)).where("__rank = 1").drop("__rank"), EVENT_KEY, tag=batch_id)
 
@@ -41,7 +41,7 @@ def stream_delivery_status(spark: SparkSession, data_dir: str, target_dir: str |
     time, and return the status of each shipment."""
     target_dir = target_dir or fresh_dir(spark, "delivery-status")
     checkpoint_dir = checkpoint_dir or f"{target_dir}/_checkpoint"
-    table = EntityTable(spark, f"{target_dir}/events", "created_at", ("fulfillment_id",))
+    table = EntityTable(spark, f"{target_dir}/events", "created_at", ("fulfillment_id",), EVENT_KEY)
     events = feed_stream(spark, data_dir, FULFILLMENT_EVENTS, max_files_per_trigger, feed_dir)
     query = (events.writeStream.foreachBatch(lambda batch, batch_id: upsert_events(table, batch, batch_id))
              .option("checkpointLocation", checkpoint_dir).trigger(availableNow=True).start())

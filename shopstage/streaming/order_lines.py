@@ -30,11 +30,9 @@ def upsert_order_lines(table: EntityTable, raw: DataFrame, rates: RateTable | No
     if last is not None and batch_id <= last:
         return
     built = build_order_line_items(raw, rates, cfg).checkpoint(eager=True)
-    stored = table.read()
-    if stored is not None:
-        touched = built.select(*ORDER_KEY).distinct()
-        old = stored.join(touched, list(ORDER_KEY), "left_semi").drop(DAY)
-        both = old.unionByName(built)
+    old = table.rows_with(built, ORDER_KEY)
+    if old is not None:
+        both = old.select(*built.columns).unionByName(built)
         w = Window.partitionBy(*ORDER_KEY).orderBy(F.col(RUNTIME).desc())
         built = (both.withColumn("__rank", F.dense_rank().over(w)).where(F.col("__rank") == 1)
                  .drop("__rank"))
@@ -51,7 +49,7 @@ def stream_order_line_items(spark: SparkSession, data_dir: str, target_dir: str
     target_dir = target_dir or fresh_dir(spark, "order-lines")
     checkpoint_dir = checkpoint_dir or f"{target_dir}/_checkpoint"
     table = EntityTable(spark, f"{target_dir}/order_line_items", "created_at",
-                        ("order_id", "line_items_id"))
+                        ("order_id", "line_items_id"), ORDER_KEY)
     rates = RateTable.load(spark, data_dir, cfg)
 
     def upsert(batch: DataFrame, batch_id: int) -> None:

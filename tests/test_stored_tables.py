@@ -46,6 +46,27 @@ def test_an_empty_table_keeps_its_columns(spark):
     assert table.read().count() == 5
 
 
+def test_a_merge_reads_only_the_days_of_its_keys(spark):
+    root = fresh_dir(spark, "test-keys")
+    table = EntityTable(spark, root, "created_at", ("id",), ("id", "line"))
+    table.write_full(spark.createDataFrame([*_rows(500), (None, 1, None)], SCHEMA))
+    rows = spark.createDataFrame([_rows(500)[30], (None, 1, None), (-5, 0, None)], SCHEMA)
+    assert table.partitions_with(rows, ("id", "line")) == {"2024-01-02", "__whole__"}
+    assert {"/_part=2024-01-02/" in f or "/_part=__whole__/" in f for f in table.rows_with(rows, ("id", "line")).inputFiles()} == {True}
+    assert table.rows_with(rows, ("id", "line")).count() == 2
+    moved = spark.createDataFrame([(*_rows(500)[30][:2], datetime.datetime(2024, 2, 1))], SCHEMA)
+    before = dict(table.manifest())
+    table.merge(moved, ("id", "line"))
+    after = dict(EntityTable(spark, root, "created_at", ("id",)).manifest())
+    assert {day for day in after if after[day] != before.get(day)} == {"2024-01-02", "2024-02-01"}
+    assert table.partitions_with(moved, ("id", "line")) == {"2024-02-01"}
+    # Tables written before they had a key are scanned instead.
+    old = EntityTable(spark, fresh_dir(spark, "test-no-keys"), "created_at")
+    old.write_full(spark.createDataFrame(_rows(100), SCHEMA))
+    keyed = EntityTable(spark, old.root, "created_at", (), ("id",))
+    assert keyed.partitions_with(spark.createDataFrame(_rows(100)[:1], SCHEMA), ("id",)) == {"2024-01-01"}
+
+
 def test_streams_read_folders_of_part_files_in_steps(spark, sf001):
     folder = fresh_dir(spark, "test-parts")
     for feed in ("order_feed", "fulfillment_event_feed"):
