@@ -6,7 +6,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from shopstage.plans.analytics import (
-    customers, delivery, feeds, forecast, history, payments, risk, sales, stock,
+    customers, delivery, feeds, forecast, gift_cards, history, payments, risk, sales, stock,
 )
 from shopstage.sources.feeds import ALL_FEEDS, read_table
 
@@ -190,3 +190,7 @@ def chargeback_risk_scores(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def variant_demand_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
     return forecast.variant_demand_forecast(_t(spark, data_dir, "order_feed"))
+
+
+def gift_card_liability(spark: SparkSession, data_dir: str) -> DataFrame:
+    return gift_cards.gift_card_liability(_t(spark, data_dir, "gift_card_feed"))
