@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 TURN, END = "<|turn|>", "<|end|>"
 #: Content of a turn; ``tokens`` is what an attachment expands to, 0 if unknown.
 PARTS = "array<struct<type: string, text: string, ref: string, tokens: int>>"
-_TURN_TEXT = re.compile(r"<\|turn\|>(.*)\n(.*)<\|end\|>", re.DOTALL)
+_TURN_TEXT = re.compile(r"<\|turn\|>([^\n]*)\n(.*)<\|end\|>", re.DOTALL)
 _ESCAPED = re.compile(r"\\(.)", re.DOTALL)
 
 

@@ -31,7 +31,7 @@ from tokenizers import Tokenizer
 from shopstage.session import stored
 
 #: Distinct words whose tokens a worker remembers; beyond it starts anew.
-REMEMBERED_WORDS = 1_000_000
+REMEMBERED_WORDS = 200_000
 #: Texts that are cut together.
 TEXTS_AT_ONCE = 500
 

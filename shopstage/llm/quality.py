@@ -15,7 +15,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from shopstage.llm.text import text_slices, word_hashes
+from shopstage.llm.text import text_in, text_slices, texts_of, word_hashes
 
 FEATURES = 1 << 18
 #: Rated texts that the model is fitted on, about; drawn by a hash of the id.
@@ -64,32 +64,43 @@ def fit_grades(features: list[np.ndarray], grades: np.ndarray, top: int) -> tupl
 
 def _fit(sample: pd.DataFrame, top: int) -> pd.DataFrame:
     sample = sample.sort_values("id")
-    weights, thresholds = fit_grades(list(word_features(pa.array(sample["text"], pa.large_string()))), sample["grade"].to_numpy(dtype=np.int64), top)
+    weights, thresholds = fit_grades([np.frombuffer(f, dtype="<i4") for f in sample["features"]], sample["grade"].to_numpy(dtype=np.int64), top)
     return pd.DataFrame({"weights": [weights.astype("<f4").tobytes()], "thresholds": [thresholds.tolist()]})
 
 
-def _grade(batches: Iterator[pa.RecordBatch], weights: np.ndarray, thresholds: np.ndarray) -> Iterator[pa.RecordBatch]:
+def _features(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
-        scores = np.array([weights[f].sum() for f in word_features(batch.column(1))])
+        features = pa.array([f.astype("<i4").tobytes() for f in word_features(batch.column(1))], pa.binary())
+        yield pa.RecordBatch.from_arrays([batch.column(0), features, batch.column(2)], names=["id", "features", "grade"])
+
+
+def _grade(batches: Iterator[pa.RecordBatch], weights: np.ndarray, thresholds: np.ndarray, text_column: str) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        scores = np.array([weights[f].sum() for f in word_features(text_in(batch, text_column))])
         above = _sigmoid(scores[:, None] - thresholds)
-        yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(above.sum(axis=1)), pa.array(above[:, -1])], names=["doc_id", "expected_grade", "top_chance"])
+        found = [batch.column(0), pa.array(above.sum(axis=1)), pa.array(above[:, -1]), *batch.columns[2 - pa.types.is_struct(batch.column(1).type):]]
+        yield pa.RecordBatch.from_arrays(found, names=["doc_id", "expected_grade", "top_chance", "row"][:len(found)])
 
 
 def grade_texts(docs: DataFrame, ratings: DataFrame, top: int, id_column: str = "doc_id", text_column: str = "text",
-                sample_rows: int = SAMPLE_ROWS) -> DataFrame:
+                sample_rows: int = SAMPLE_ROWS, whole_rows: bool = False) -> DataFrame:
     """Grade every text after ``ratings(doc_id, grade)``, whole grades from 0 to ``top``.
 
     Returns ``doc_id``, ``expected_grade`` and ``top_chance``, the probability of grade
     ``top``.  Ratings that are null or out of range are left out; null and empty texts are
     graded by the thresholds alone.  Without any rating all texts get the top grade.  The
-    model is fitted on about ``sample_rows`` rated texts.
+    model is fitted on the words of about ``sample_rows`` rated texts.  With ``whole_rows``
+    each row of ``docs`` is returned too, as ``row``, so that selecting needs no join.
     """
-    texts = docs.select(F.col(id_column).cast("long").alias("doc_id"), F.col(text_column).cast("string").alias("text"))
+    texts = texts_of(docs, id_column, text_column)
     rated = ratings.where(F.col("grade").between(0, top)).groupBy(F.col("doc_id").cast("long").alias("doc_id")).agg(F.min("grade").alias("grade"))
     share = int(min(1.0, sample_rows / max(rated.count(), 1)) * (1 << 20))
     sample = (texts.join(rated.where(F.pmod(F.xxhash64("doc_id"), F.lit(1 << 20)) < share), "doc_id")
-              .select(F.col("doc_id").alias("id"), "text", "grade"))
+              .select(F.col("doc_id").alias("id"), "text", F.col("grade").cast("long").alias("grade"))
+              .mapInArrow(_features, "id long, features binary, grade long"))
     model = sample.groupBy().applyInPandas(lambda rows: _fit(rows, top), "weights binary, thresholds array<double>").collect()
     weights = np.frombuffer(model[0].weights, dtype="<f4") if model else np.zeros(FEATURES, dtype="<f4")
     thresholds = np.array(model[0].thresholds) if model else np.full(top, -40.0)
-    return texts.mapInArrow(lambda b: _grade(b, weights, thresholds), "doc_id long, expected_grade double, top_chance double")
+    texts = texts_of(docs, id_column, text_column, whole_rows)
+    row = f", row {texts.schema['row'].dataType.simpleString()}" if whole_rows else ""
+    return texts.mapInArrow(lambda b: _grade(b, weights, thresholds, text_column), f"doc_id long, expected_grade double, top_chance double{row}")

@@ -11,6 +11,8 @@ from collections.abc import Iterator
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 #: Texts are worked on in slices of about this many bytes, which bounds memory.
 SLICE_BYTES = 1 << 20
@@ -56,6 +58,18 @@ def text_slices(texts: pa.Array) -> Iterator[tuple[int, np.ndarray, np.ndarray]]
         lo = hi
 
 
+def texts_of(docs: DataFrame, id_column: str, text_column: str, whole_rows: bool = False) -> DataFrame:
+    """``doc_id`` and ``text``; with ``whole_rows`` the row of ``docs`` as ``row`` instead of the text."""
+    second = F.struct(*(docs[c] for c in docs.columns)).alias("row") if whole_rows else F.col(text_column).cast("string").alias("text")
+    return docs.select(F.col(id_column).cast("long").alias("doc_id"), second)
+
+
+def text_in(batch: pa.RecordBatch, text_column: str) -> pa.Array:
+    """The texts of a batch of ``texts_of``."""
+    second = batch.column(1)
+    return second.field(text_column).cast(pa.large_string()) if pa.types.is_struct(second.type) else second
+
+
 def word_hashes(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """(hash of each word, first word of each text and the number of words)."""
     n = len(data)

@@ -20,7 +20,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shopstage.llm.links import spanning_links
-from shopstage.llm.vectors import matrix, usable
+from shopstage.llm.vectors import matrix, usable, whole_vector
 from shopstage.operators.graph import link_components
 from shopstage.session import stored
 
@@ -149,7 +149,8 @@ def similar_vectors(vectors: DataFrame, least_cosine: float = 0.9, id_column: st
     Returns one row per vector: ``vec_id``, ``n_links`` (other vectors linked directly),
     ``component_id`` (smallest id reachable through links) and ``kept`` (true for that
     smallest one).  Vectors that are null, empty, zero or hold null or non-finite components
-    link with nothing.  Equal vectors are compared once and counted with their number.
+    link with nothing.  Equal vectors are compared once and counted with their number, also
+    those of a repeated id, which has a row for each of its rows.
     """
     unit = stored(usable(vectors, id_column, vector_column).mapInArrow(_scale, "id long, vector array<double>"), "unit-vectors")
     same = stored(unit.groupBy("vector").agg(F.min("id").alias("id"), F.count("*").alias("copies")).select("id", "vector", "copies"), "distinct-vectors")
@@ -186,7 +187,9 @@ def similar_vectors(vectors: DataFrame, least_cosine: float = 0.9, id_column: st
         components.withColumnRenamed("node", "same_id"), "same_id", "left")
     linked = unit.join(by_vector, "vector").select("id", (F.coalesce("others", F.lit(0)) + F.col("copies") - 1).alias("n_links"),
                                                    F.coalesce("component", "same_id").alias("component_id"))
-    every = vectors.select(F.col(id_column).cast("long").alias("id"))
-    return (every.join(linked, "id", "left")
+    vector = F.col(vector_column).cast("array<double>")
+    fit = F.coalesce(whole_vector(vector) & F.exists(vector, lambda x: x != 0), F.lit(False))
+    alone = vectors.where(~fit).select(F.col(id_column).cast("long").alias("id"))
+    return (linked.unionByName(alone, allowMissingColumns=True)
             .select(F.col("id").alias("vec_id"), F.coalesce("n_links", F.lit(0)).alias("n_links"), F.coalesce("component_id", "id").alias("component_id"))
             .withColumn("kept", F.col("vec_id") == F.col("component_id")))

@@ -49,7 +49,11 @@ def search_range(queries: tuple[np.ndarray, np.ndarray], range_: tuple[np.ndarra
 
 
 def _search(queries: pa.Table, candidates: pa.Table, k: int) -> pa.Table:
-    sides = [(np.asarray(t.column("id")), matrix(t.column("vector"))) for t in (queries, candidates) if len(t)]
+    sides = []
+    for table in (queries, candidates):
+        if len(table):  # repeated rows of an id share a group and count once
+            ids, first = np.unique(np.asarray(table.column("id")), return_index=True)
+            sides.append((ids, matrix(table.column("vector"))[first]))
     found = search_range(*sides, k) if len(sides) == 2 else []
     names = ("query_id", "vec_id", "score")
     return pa.table({n: pa.array([row[i] for row in found], pa.int64()) for i, n in enumerate(names)})
@@ -62,7 +66,8 @@ def top_matches(vectors: DataFrame, is_query: Column, k: int = 10, scale: int =
     A component x counts as floor(``scale`` * x); the score is the integer inner product,
     exact below 2 ** 53.  Returns ``query_id``, ``rank`` from 1, ``vec_id`` and ``score``;
     ties go to the smaller id.  Vectors that are null, empty or hold null or non-finite
-    components take no part.  All vectors have the same length.
+    components take no part.  All vectors have the same length.  Rows with the same id are
+    copies and count once, as queries and as candidates; an empty table gives no rows.
     """
     whole = usable(vectors, id_column, vector_column).withColumn("vector", F.transform("vector", lambda x: F.floor(x * scale).cast("double")))
     asked = usable(vectors.where(is_query), id_column, vector_column).withColumn("vector", F.transform("vector", lambda x: F.floor(x * scale).cast("double")))

@@ -6,6 +6,7 @@ import math
 import os
 import random
 import re
+import time
 
 import numpy as np
 import pytest
@@ -22,7 +23,7 @@ from shopstage.llm.quality import grade_texts
 from shopstage.llm.set_join import near_duplicates
 from shopstage.llm.vector_links import similar_vectors
 from shopstage.llm.vector_search import top_matches
-from shopstage.llm.web_archive import derive_records, digest, page_responses, plain_text
+from shopstage.llm.web_archive import derive_records, digest, page_responses, read_page
 
 #: Made up for the tests: odd texts that every operator must take.
 ODD_TEXTS = [None, "", " ", "one", "two words", "\n\t x  y \r", "naïve 日本語 😀", "a" * 3000, "<|endoftext|> <s> \\ <|end|>", "1 2 3"]
@@ -151,7 +152,39 @@ def test_derived_records_refer_to_their_response(spark):
         assert row.headers["WARC-Block-Digest"] == digest(row.block.encode()) and int(row.headers["Content-Length"]) == len(row.block.encode())
         if row.warc_type == "metadata" and row.page_id == 1:
             assert source[1].headers["WARC-Payload-Digest"] in row.block and '"links": ["/x"]' in row.block and '"title": "A & B"' in row.block
-    assert plain_text(html) == "A & B\nOnetwo\nthree link"
+    assert read_page(html) == ("A & B", ["/x"], "A & B\nOnetwo\nthree link")
+
+
+@pytest.mark.parametrize("part", ["<a ", "<a >", "<", "<title>", "<a '\">'", "<a href=", "<!--", "</script ", "<script>"])
+def test_long_broken_pages_are_read_in_one_pass(part):
+    start = time.process_time()
+    read_page(part * (1_000_000 // len(part)))
+    assert time.process_time() - start < 5
+
+
+def test_odd_responses(spark):
+    assert read_page('<p title="a>b">x<A class=q HREF="/u?a>1&amp;b">l</a> 1 < 2') == (None, ["/u?a>1&b"], "xl 1 < 2")
+    fields = "page_id long, warc_type string, record_id string, refers_to string, target_uri string, headers map<string,string>, block string, extra int"
+    http = "HTTP/1.1 200 OK\r\nSet-Cookie: a=1\r\nSet-Cookie: b=2\r\n\r\n<p>hi"
+    rows = [(1, "response", "r1", None, None, None, None, 0), (2, "request", "r2", None, "u", {}, "GET /", 0), (3, "response", "r3", None, "u", {"WARC-Date": "d"}, http, 0)]
+    responses = spark.createDataFrame(rows, fields)
+    found = {(r.page_id, r.warc_type): r for r in derive_records(responses.union(responses.where("page_id = 3"))).collect()}
+    assert set(found) == {(1, "metadata"), (1, "conversion"), (3, "metadata"), (3, "conversion")}
+    assert found[1, "conversion"].block == "" and "WARC-Date" not in found[1, "conversion"].headers
+    assert '[["Set-Cookie", "a=1"], ["Set-Cookie", "b=2"]]' in found[3, "metadata"].block
+    assert found[3, "conversion"].headers["WARC-Date"] == "d" and found[3, "conversion"].block == "hi"
+    assert derive_records(responses.limit(0)).count() == 0 and page_responses(spark.createDataFrame([], "page_id long, url string, html string")).count() == 0
+
+
+def test_repeated_vectors(spark):
+    rows = [(i, [float(i), 1.0]) for i in range(30)] + [(1, [1.0, 1.0])] * 2 + [(29, [29.0, 1.0])] + [(40, None)] * 2 + [(41, [0.0, 0.0])]
+    vectors = spark.createDataFrame(rows, "vec_id long, embedding array<double>")
+    matches = top_matches(vectors, F.col("vec_id") == 1).orderBy("rank").collect()
+    assert [r["rank"] for r in matches] == list(range(1, 11)) and [r.vec_id for r in matches] == list(range(29, 19, -1))
+    links = [(r.vec_id, r.component_id, r.kept) for r in similar_vectors(vectors, 0.9).collect()]
+    assert sorted(r[0] for r in links) == sorted(i for i, _ in rows)
+    assert sorted(r for r in links if r[0] >= 40) == [(40, 40, True), (40, 40, True), (41, 41, True)]
+    assert top_matches(vectors.limit(0), F.lit(True)).count() == similar_vectors(vectors.limit(0)).count() == 0
 
 
 def test_languages_of_held_out_texts(spark):
