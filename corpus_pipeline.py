@@ -24,15 +24,14 @@ LANGUAGE_SCORE = 0.5
 
 def keep_good(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents that the quality classifier takes for good ones."""
-    grades = grade_texts(docs, rated_grades(table(spark, sf_dir, "labels")), top=2)
-    return docs.join(grades.where(F.col("top_chance") >= GOOD_CHANCE).select("doc_id"), "doc_id", "left_semi")
+    grades = grade_texts(docs, rated_grades(table(spark, sf_dir, "labels")), top=2, whole_rows=True)
+    return grades.where(F.col("top_chance") >= GOOD_CHANCE).select("row.*")
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents whose language is recognised."""
-    found = identify_languages(docs, F.lit(True))
-    known = found.where((F.col("lang_pred") != "und") & (F.col("score") >= LANGUAGE_SCORE))
-    return docs.join(known.select("doc_id"), "doc_id", "left_semi")
+    found = identify_languages(docs, F.lit(True), whole_rows=True)
+    return found.where((F.col("lang_pred") != "und") & (F.col("score") >= LANGUAGE_SCORE)).select("row.*")
 
 
 def keep_one_of_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
