@@ -66,3 +66,17 @@ def dispute_summary(dispute_feed: DataFrame) -> DataFrame:
     return (d.groupBy("brand", "store", "currency", "reason", "status")
             .agg(F.count(F.lit(1)).alias("disputes"),
                  F.sum(money("amount")).cast(MONEY).alias("amount")))
+
+
+def payout_fee_rate_by_gateway(balance_feed: DataFrame, transaction_feed: DataFrame) -> DataFrame:
+    """Fees as a share of the gross charges paid out, per payment gateway, currency and month.
+
+    A charge belongs to the gateway of the payment it came from; without one the gateway is null."""
+    charges = current_of(balance_feed, BALANCE_TRANSACTIONS).where((F.col("type") == "charge") & F.col("payout_id").isNotNull())
+    gateways = (current_of(transaction_feed, TRANSACTIONS).groupBy(F.col("id").alias("source_id"))
+                .agg(F.min_by("gateway", "source_table").alias("gateway")))
+    out = (charges.select("source_id", "currency", month_of("processed_at").alias("month"), "amount", "fee")
+           .join(gateways, "source_id", "left").groupBy("gateway", "currency", "month")
+           .agg(F.count("*").alias("movements"), F.coalesce(F.sum(money("amount")), _zero()).cast(MONEY).alias("gross"),
+                F.coalesce(F.sum(money("fee")), _zero()).cast(MONEY).alias("fees")))
+    return out.withColumn("fee_rate", F.when(F.col("gross") != 0, F.col("fees").cast("double") / F.col("gross").cast("double")))

@@ -9,7 +9,9 @@ from pyspark.sql import functions as F
 from shopstage.functions.columns import MONEY, money
 from shopstage.operators.flatten import narrow
 from shopstage.operators.joins import small_side
-from shopstage.plans.analytics.current import current_orders, current_refunds, month_of
+from shopstage.operators.versions import latest_row
+from shopstage.plans.analytics.current import current_of, current_orders, current_refunds, month_of
+from shopstage.sources.feeds import INVENTORY_ITEMS, PRODUCTS, select_feed
 
 
 def _zero():
@@ -141,12 +143,12 @@ def order_homes(o: DataFrame) -> DataFrame:
 
 
 def refund_subtotals(refund_feed: DataFrame) -> DataFrame:
-    """Per current refund: its order id, creation time and summed refund line subtotal."""
+    """Per current refund: its order id, creation time, note and summed refund line subtotal."""
     r = current_refunds(refund_feed)
     lines = F.coalesce(narrow("refund_line_items", ["subtotal"]), F.array())
     total = F.aggregate(lines, _zero(), lambda acc, x: (acc + F.coalesce(x["subtotal"].cast(MONEY), _zero())).cast(MONEY))
     has = F.size(F.filter(lines, lambda x: x["subtotal"].isNotNull())) > 0
-    return r.select(F.col("order_id"), F.col("created_at"), F.when(has, total).alias("_refunded"))
+    return r.select("order_id", "created_at", "note", F.when(has, total).alias("_refunded"))
 
 
 def net_sales_after_refunds(order_feed: DataFrame, refund_feed: DataFrame) -> DataFrame:
@@ -169,6 +171,47 @@ def net_sales_after_refunds(order_feed: DataFrame, refund_feed: DataFrame) -> Da
     return out.withColumn("net", (F.col("gross") - F.col("refunded")).cast(MONEY))
 
 
+def refund_rate_by_reason(order_feed: DataFrame, refund_feed: DataFrame) -> DataFrame:
+    """Refunds, refunded amount and refunded orders as a share of the month's orders, per
+    brand, store, currency, month and category: the refund's note without regard to letter
+    case and spacing, null without any text."""
+    o = current_orders(order_feed)
+    group = ["brand", "store", "currency", "month"]
+    placed = o.groupBy("brand", "store", "currency", month_of("created_at").alias("month")).agg(F.count("*").alias("placed"))
+    note = F.trim(F.regexp_replace(F.lower("note"), "[ \\t\\r\\n]+", " "))
+    homes = order_homes(o).withColumnRenamed("id", "order_id")
+    refunds = (refund_subtotals(refund_feed).join(homes, "order_id")
+               .groupBy("brand", "store", "currency", month_of("created_at").alias("month"), F.when(note != "", note).alias("category"))
+               .agg(F.count("*").alias("refunds"), F.coalesce(F.sum("_refunded"), _zero()).cast(MONEY).alias("refunded"),
+                    F.countDistinct("order_id").alias("refunded_orders")))
+    same = [refunds[c].eqNullSafe(placed[c]) for c in group]
+    return refunds.join(placed, same, "left").select(
+        *[refunds[c] for c in group], "category", "refunds", "refunded", (F.col("refunded_orders") / F.col("placed")).alias("refund_rate"))
+
+
+def product_gross_margin(order_feed: DataFrame, product_feed: DataFrame, item_feed: DataFrame) -> DataFrame:
+    """Units, revenue, cost of goods and margin per variant, brand, store and currency.
+
+    Unit costs are those of the variant's stock item today, taken to be in the order's
+    currency.  A variant without a known cost keeps its row, with null cost and margin."""
+    group = ["brand", "store", "currency", "variant_id"]
+    sold = (_lines(current_orders(order_feed), ["variant_id", "price", "quantity"]).where("li.variant_id IS NOT NULL")
+            .groupBy("brand", "store", "currency", F.col("li.variant_id").alias("variant_id"))
+            .agg(F.sum("li.quantity").cast("bigint").alias("units"),
+                 F.sum((money("li.price") * F.col("li.quantity")).cast(MONEY)).cast(MONEY).alias("revenue")))
+    listed = (current_of(product_feed, PRODUCTS).select("id", F.explode(narrow("variants", ["id", "inventory_item_id"])).alias("v"))
+              .where("v.id IS NOT NULL AND v.inventory_item_id IS NOT NULL"))
+    items = listed.groupBy(F.col("v.id").alias("variant_id")).agg(
+        F.min_by("v.inventory_item_id", F.struct(F.col("id").isNull(), "id", "v.inventory_item_id")).alias("item"))
+    costs = (latest_row(select_feed(item_feed, INVENTORY_ITEMS), ["id"], [F.col("source_table").asc()])
+             .select(F.col("id").alias("item"), money("cost").alias("unit_cost")))
+    cost = (F.col("units") * F.col("unit_cost")).cast(MONEY)
+    margin = (F.col("revenue") - F.col("cost")).cast(MONEY)
+    return (sold.join(items.join(costs, "item"), "variant_id", "left").withColumn("cost", cost).withColumn("margin", margin)
+            .select(*group, "units", "revenue", "cost", "margin",
+                    F.when(F.col("revenue") != 0, F.col("margin").cast("double") / F.col("revenue").cast("double")).alias("margin_rate")))
+
+
 def product_refund_rate(order_feed: DataFrame, refund_feed: DataFrame) -> DataFrame:
     """Units sold, units refunded and their ratio per product variant."""
     sold = (_lines(current_orders(order_feed), ["variant_id", "quantity"])

@@ -3,11 +3,14 @@
 
 from __future__ import annotations
 
+import logging
+
 from pyspark.sql import DataFrame, SparkSession
 
 from shopstage.plans.analytics import (
-    customers, delivery, feeds, forecast, gift_cards, history, payments, risk, sales, stock,
+    customers, delivery, feeds, forecast, gift_cards, history, payments, recommendations, risk, sales, stock,
 )
+from shopstage.session import fresh_dir, stored
 from shopstage.sources.feeds import ALL_FEEDS, read_table
 
 
@@ -194,3 +197,27 @@ def variant_demand_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def gift_card_liability(spark: SparkSession, data_dir: str) -> DataFrame:
     return gift_cards.gift_card_liability(_t(spark, data_dir, "gift_card_feed"))
+
+
+def product_recommendations(spark: SparkSession, data_dir: str, quality_dir: str | None = None) -> DataFrame:
+    """Ten products for each customer.  How well such recommendations foretell the latest
+    orders, beside the best sellers, is logged and written to ``quality_dir`` (a new folder)."""
+    bought = stored(recommendations.purchases(_t(spark, data_dir, "order_feed")), "purchases")
+    quality_dir = quality_dir or fresh_dir(spark, "recommendation-quality")
+    recommendations.hit_rates(bought).write.parquet(quality_dir)
+    logging.getLogger(__name__).info("%s in %s", spark.read.parquet(quality_dir).first(), quality_dir)
+    return recommendations.recommend(bought)
+
+
+def product_gross_margin(spark: SparkSession, data_dir: str) -> DataFrame:
+    return sales.product_gross_margin(_t(spark, data_dir, "order_feed"), _t(spark, data_dir, "product_feed"),
+                                      _t(spark, data_dir, "inventory_item_feed"))
+
+
+def refund_rate_by_reason(spark: SparkSession, data_dir: str) -> DataFrame:
+    return sales.refund_rate_by_reason(_t(spark, data_dir, "order_feed"), _t(spark, data_dir, "refund_feed"))
+
+
+def payout_fee_rate_by_gateway(spark: SparkSession, data_dir: str) -> DataFrame:
+    return payments.payout_fee_rate_by_gateway(_t(spark, data_dir, "balance_transaction_feed"),
+                                               _t(spark, data_dir, "transaction_feed"))

@@ -18,6 +18,7 @@ REPORTS = [
     "inventory_on_hand", "inventory_daily_snapshot", "stockout_variants",
     "payment_success_rate_by_gateway", "order_payment_reconciliation", "payout_reconciliation",
     "dispute_summary", "discover_feed_tables", "duplicate_delivery_report", "store_country_names",
+    "product_gross_margin", "refund_rate_by_reason", "payout_fee_rate_by_gateway",
 ]
 
 
