@@ -3,7 +3,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from datetime import datetime
 from functools import reduce
 
@@ -15,6 +15,7 @@ from shopstage.config import DEFAULT_CONFIG, StageConfig
 from shopstage.operators.rates import RateTable
 from shopstage.plans import quality
 from shopstage.plans.entities import ENTITIES
+from shopstage.plans.publish import Rule, declared_rules, publish_all
 from shopstage.plans.refresh import entity_table, partition_layout, refresh_entities, refresh_entity
 from shopstage.plans.refresh import load_cutoff as cutoff_of
 from shopstage.session import fresh_dir
@@ -205,6 +206,21 @@ def stage_and_profile(spark: SparkSession, data_dir: str, target_dir: str | None
     return reduce(DataFrame.union, [column_profile(entity_table(spark, target_dir, n).read().drop(DAY), n) for n in profiled])
 
 
+#: Entities published by default, and the rule of theirs that holds no row back.
+PUBLISHED = ("orders", "customers", "products", "transactions", "balance_transactions", "disputes",
+             "abandoned_checkouts", "fulfillment_events", "inventory_levels", "locations")
+ONLY_REPORTED = (("transactions", "user_id"),)
+
+
+def publish_checked_entities(spark: SparkSession, data_dir: str, target_dir: str | None = None, cfg: StageConfig = DEFAULT_CONFIG,
+                             rules: Mapping[str, Sequence[Rule]] | None = None) -> DataFrame:
+    """Stage the entities that have ``rules``, publish the rows that keep them and report failures per rule."""
+    rules = rules or declared_rules(PUBLISHED, ONLY_REPORTED)
+    rates = RateTable.load(spark, data_dir, cfg)
+    builds = {name: build_entity(spark, data_dir, name, cfg, rates=rates) for name in rules}
+    return publish_all(builds, rules, target_dir or fresh_dir(spark, "published"), cfg)
+
+
 def check_stored_tables(spark: SparkSession, target_dir: str, cfg: StageConfig = DEFAULT_CONFIG,
                         now: datetime = quality.DEFAULT_NOW) -> DataFrame:
     """Every declared check of the entity tables stored in ``target_dir`` (those present);
