@@ -2,22 +2,25 @@
 
 Vectors are scaled to length 1 and kept in inverted lists of their nearest coarse centre,
 each with short codes of its residual in a few subspaces.  A query visits every list that can
-hold a vector within reach, looks up its distance to the codes in tables, and compares the
+hold a vector within reach, is compared with what the codes there stand for, and with the
 remaining candidates by exact cosine.  Both cuts use bounds that hold for every vector (the
 plane between two centres, the error of a vector's code), so they lose no link.  Vectors
 spread over many dimensions visit most lists, and the work then grows with their square.
 Two lists meet once: vectors of the one visit the other, and links count for both sides.
-Neighbouring lists are kept in bundles, to which a query is sent once.
+
+Neighbouring lists are packed into blocks that are written once.  Tasks read the blocks that
+they pair from there, so disk and memory grow no faster than the vectors, whatever they visit.
 """
 
 from __future__ import annotations
 
+import hashlib
+
 import numpy as np
-import pandas as pd
 import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, FloatType
 
 from shopstage.llm.links import spanning_links
 from shopstage.llm.vectors import matrix, usable, whole_vector
@@ -29,8 +32,8 @@ SAMPLE_ROWS = 16384
 SUBSPACES, CODES = 8, 256
 #: Vectors in a list, about, until there are ``MOST_LISTS`` lists; then lists grow.
 LIST_ROWS, MOST_LISTS = 256, 2048
-#: Vectors in a piece of a bundle of lists and queries in a group, about; both are held by one task.
-PIECE_ROWS, QUERY_ROWS = 4096, 8192
+#: Vectors in a block, about; a task holds two blocks at a time.
+BLOCK_ROWS = 2048
 
 
 def _centres(rows: np.ndarray, count: int, passes: int = 8) -> np.ndarray:
@@ -69,78 +72,110 @@ class Quantiser:
         error = sum(((residual[:, p] - b[codes[:, i]])**2).sum(axis=1) for i, (p, b) in enumerate(zip(self.parts, self.books)))
         return near, codes.astype(np.uint8), np.sqrt(error)
 
-    def probes(self, rows: np.ndarray, near: np.ndarray, reach: float) -> list[list[int]]:
-        """The lists, from each row's own on, that can hold a vector within ``reach`` of it."""
-        apart, found = np.sqrt(_distances(self.lists, self.lists)), []
-        for at in range(0, len(rows), 1024):
-            distances, own = _distances(rows[at:at + 1024], self.lists), near[at:at + 1024, None]
-            within = distances - np.take_along_axis(distances, own, axis=1) <= 2 * reach * apart[own[:, 0]] + 1e-9
-            found.extend(np.flatnonzero(row).tolist() for row in within & (np.arange(len(self.lists)) >= own))
-        return found
-
-    def looked_up(self, rows: np.ndarray, list_: int, codes: np.ndarray) -> np.ndarray:
-        """Distances of rows to coded vectors of a list, from one table per subspace."""
-        residual, total = rows - self.lists[list_], np.zeros((len(rows), len(codes)), dtype=np.float32)
+    def visits(self, rows: np.ndarray, near: np.ndarray, lists: np.ndarray, reach: float) -> np.ndarray:
+        """Whether each of ``lists``, no earlier than a row's own list, can hold a vector within ``reach`` of the row."""
+        own, at = np.unique(near, return_inverse=True)
+        apart = np.sqrt(_distances(self.lists[own], self.lists[lists]))[at]
+        further = _distances(rows, self.lists[lists]) - ((rows - self.lists[near])**2).sum(axis=1)[:, None]
+        return (near[:, None] <= lists) & (further <= 2 * reach * apart + 1e-9)
+
+    def decoded(self, near: np.ndarray, codes: np.ndarray) -> np.ndarray:
+        """What the codes of vectors in the lists ``near`` stand for."""
+        rows = self.lists[near]
         for i, (part, book) in enumerate(zip(self.parts, self.books)):
-            total += _distances(residual[:, part], book).astype(np.float32)[:, codes[:, i]]
-        return np.sqrt(total)
+            rows[:, part] += book[codes[:, i]]
+        return rows
+
 
+def _unit(rows: np.ndarray) -> np.ndarray:
+    """Rows other than zero, scaled to length 1."""
+    rows = rows / np.abs(rows).max(axis=1)[:, None]  # dividing by the biggest first keeps squares finite
+    return rows / np.sqrt((rows**2).sum(axis=1))[:, None] + 0.0
 
-def _scale(batches):
-    """Vectors other than zero, scaled to length 1."""
+
+def _identify(batches):
+    """Vectors other than zero with a digest that is the same for those of one direction."""
     for batch in batches:
         if len(batch):
-            rows = matrix(pa.chunked_array([batch.column(1)]))
-            biggest = np.abs(rows).max(axis=1)  # dividing by it first keeps squares finite
-            rows = rows[biggest > 0] / biggest[biggest > 0, None]
-            rows = rows / np.sqrt((rows**2).sum(axis=1))[:, None] + 0.0
-            vectors = pa.ListArray.from_arrays(pa.array(np.arange(len(rows) + 1, dtype=np.int32) * rows.shape[1]), pa.array(rows.ravel()))
-            yield pa.RecordBatch.from_arrays([batch.column(0).filter(pa.array(biggest > 0)), vectors], names=["id", "vector"])
+            rows = matrix(pa.chunked_array([batch.column(1)])).astype(np.float64)
+            some = np.abs(rows).max(axis=1) > 0
+            digests = [hashlib.blake2b(row.tobytes(), digest_size=16).digest() for row in _unit(rows[some])]
+            batch = batch.filter(pa.array(some))
+            yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(digests, pa.binary()), batch.column(1)], names=["id", "digest", "vector"])
+
+
+PLACED = "id long, vector {}, copies long, list int, codes binary, error double"
 
 
-def _place(batches, quantiser: Quantiser, reach: float):
+def _place(batches, quantiser: Quantiser):
     for batch in batches:
         if len(batch):
-            rows = matrix(pa.chunked_array([batch.column(1)]))
-            near, codes, error = quantiser.encode(rows)
-            probes = quantiser.probes(rows, near, reach)
-            yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(near.astype(np.int32)), pa.array([c.tobytes() for c in codes], pa.binary()), pa.array(error),
-                                              pa.array(probes, pa.list_(pa.int32()))], names=["id", "vector", "copies", "list", "codes", "error", "probes"])
-
-
-def _compare(queries: pa.Table, members: pa.Table, quantiser: Quantiser, least: float) -> pa.Table:
-    links, counts = [], []
-    if len(queries) and len(members):
-        reach, list_ = np.sqrt(2 - 2 * least), members.column("list")[0].as_py()
-        query_ids, ids = np.asarray(queries.column("query")), np.asarray(members.column("id"))
-        query_rows, rows = matrix(queries.column("asked")), matrix(members.column("vector"))
-        visitors = np.where(np.asarray(queries.column("home")) != list_, np.asarray(queries.column("query_copies")), 0)
-        visited = np.zeros(len(ids), dtype=np.int64)
-        codes = np.frombuffer(b"".join(members.column("codes").to_pylist()), dtype=np.uint8).reshape(len(ids), -1)
-        within, copies = (reach + np.asarray(members.column("error")) + 1e-4).astype(np.float32), np.asarray(members.column("copies"))
-        for at in range(0, len(query_ids), 512):
-            some = query_rows[at:at + 512]
-            linked = quantiser.looked_up(some, list_, codes) <= within
-            q, m = np.nonzero(linked)
-            for lo in range(0, len(q), 1 << 16):
-                a, b = q[lo:lo + (1 << 16)], m[lo:lo + (1 << 16)]
-                linked[a, b] = ((some[a] * rows[b]).sum(axis=1) >= least) & (query_ids[at + a] != ids[b])
-            total = linked @ copies
-            visited += visitors[at:at + 512] @ linked
-            counts.extend((int(query_ids[at + i]), int(total[i])) for i in np.flatnonzero(total))
-            links.extend(spanning_links(query_ids[at:at + 512], ids, linked))
-        counts.extend((int(ids[i]), int(visited[i])) for i in np.flatnonzero(visited))
-    rows = [(a, b, None) for a, b in links] + [(a, None, n) for a, n in counts]
-    return pa.table({n: pa.array([r[i] for r in rows], pa.int64()) for i, n in enumerate(("a", "b", "links"))})
-
-
-def _compare_bundle(queries: pa.Table, members: pa.Table, quantiser: Quantiser, least: float) -> pa.Table:
-    """Compare the members of each list with the queries that visit it."""
-    visits = queries.column("lists").combine_chunks()
-    visitor, visited = np.asarray(pc.list_parent_indices(visits)), np.asarray(pc.list_flatten(visits))
-    lists = np.asarray(members.column("list"))
-    return pa.concat_tables([_compare(queries.take(pa.array(visitor[visited == at])), members.take(pa.array(np.flatnonzero(lists == at))), quantiser, least)
-                             for at in np.unique(lists)] or [_compare(queries, members, quantiser, least)])
+            near, codes, error = quantiser.encode(_unit(matrix(pa.chunked_array([batch.column(1)])).astype(np.float64)))
+            yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(near.astype(np.int32)), pa.array([c.tobytes() for c in codes], pa.binary()), pa.array(error)],
+                                             names=["id", "vector", "copies", "list", "codes", "error"])
+
+
+#: A block: its first and last list, and the columns of its vectors as packed numbers.
+BLOCK = {"first": "int", "last": "int", "single": "boolean", "ids": "binary", "vectors": "binary", "copies": "binary", "lists": "binary", "codes": "binary", "errors": "binary"}
+
+
+def _pack(batches):
+    """Blocks of consecutive vectors, which come by list."""
+    for batch in batches:
+        for at in range(0, len(batch), BLOCK_ROWS):
+            some = batch.slice(at, BLOCK_ROWS)
+            ids, copies, lists, errors = (some.column(n).to_numpy() for n in ("id", "copies", "list", "error"))
+            rows = matrix(pa.chunked_array([some.column("vector")]))
+            packed = [int(lists[0]), int(lists[-1]), rows.dtype == np.float32, ids.tobytes(), rows.tobytes(), copies.tobytes(), lists.tobytes(),
+                      b"".join(some.column("codes").to_pylist()), errors.tobytes()]
+            yield pa.RecordBatch.from_pylist([dict(zip(BLOCK, packed))], pa.schema(
+                [(n, {"int": pa.int32(), "boolean": pa.bool_(), "binary": pa.binary()}[kind]) for n, kind in BLOCK.items()]))
+
+
+class Block:
+    def __init__(self, row: dict, side: str):
+        column = lambda name, kind: np.frombuffer(row[f"{side}_{name}"], dtype=kind)
+        self.ids, self.copies, self.lists, self.errors = column("ids", np.int64), column("copies", np.int64), column("lists", np.int32), column("errors", np.float64)
+        vectors = column("vectors", np.float32 if row[f"{side}_single"] else np.float64)
+        self.rows = _unit(vectors.reshape(len(self.ids), -1).astype(np.float64))
+        self.codes = column("codes", np.uint8).reshape(len(self.ids), -1)
+
+
+def _compare(queries: Block, members: Block, quantiser: Quantiser, least: float) -> tuple[list, list]:
+    """Links that connect what is linked, and ``(id, number of links)``, between two blocks."""
+    reach = np.sqrt(2 - 2 * least)
+    lists, list_of = np.unique(members.lists, return_inverse=True)
+    visits = quantiser.visits(queries.rows, queries.lists, lists, reach)
+    asking, there = np.flatnonzero(visits.any(axis=1)), np.flatnonzero(visits.any(axis=0)[list_of])
+    decoded = quantiser.decoded(members.lists[there], members.codes[there])
+    # |q - m| <= d for q of length 1 means q.m >= (1 + |m|^2 - d^2) / 2; the last term covers rounding
+    within = (1 + (decoded**2).sum(axis=1) - (reach + members.errors[there] + 1e-4)**2) / 2 - 1e-5
+    near = queries.rows[asking].astype(np.float32) @ decoded.astype(np.float32).T >= within.astype(np.float32)
+    near, found = np.flatnonzero(near), []
+    for at in range(0, len(near), 1 << 16):
+        q, m = np.divmod(near[at:at + (1 << 16)], len(there))
+        q, m = asking[q], there[m]
+        linked = ((queries.rows[q] * members.rows[m]).sum(axis=1) >= least) & visits[q, list_of[m]] & (queries.ids[q] != members.ids[m])
+        found.append((q[linked], m[linked]))
+    if not sum(len(q) for q, _ in found):
+        return [], []
+    q, m = (np.concatenate(side) for side in zip(*found))
+    asked = np.bincount(q, members.copies[m], len(queries.ids))
+    visited = np.bincount(m, np.where(queries.lists[q] != members.lists[m], queries.copies[q], 0), len(members.ids))
+    (some, row), (others, column) = (np.unique(side, return_inverse=True) for side in (q, m))
+    linked = np.zeros((len(some), len(others)), dtype=bool)
+    linked[row, column] = True
+    return (spanning_links(queries.ids[some], members.ids[others], linked),
+            [(int(ids[i]), int(n[i])) for ids, n in ((queries.ids, asked), (members.ids, visited)) for i in np.flatnonzero(n)])
+
+
+def _compare_pairs(batches, quantiser: Quantiser, least: float):
+    for batch in batches:
+        for at in range(len(batch)):
+            row = batch.slice(at, 1).to_pylist()[0]
+            links, counts = _compare(Block(row, "query"), Block(row, "member"), quantiser, least)
+            rows = [(a, b, None) for a, b in links] + [(a, None, n) for a, n in counts]
+            yield pa.RecordBatch.from_arrays([pa.array([r[i] for r in rows], pa.int64()) for i in range(3)], names=["a", "b", "links"])
 
 
 def similar_vectors(vectors: DataFrame, least_cosine: float = 0.9, id_column: str = "vec_id", vector_column: str = "embedding") -> DataFrame:
@@ -152,8 +187,9 @@ def similar_vectors(vectors: DataFrame, least_cosine: float = 0.9, id_column: st
     link with nothing.  Equal vectors are compared once and counted with their number, also
     those of a repeated id, which has a row for each of its rows.
     """
-    unit = stored(usable(vectors, id_column, vector_column).mapInArrow(_scale, "id long, vector array<double>"), "unit-vectors")
-    same = stored(unit.groupBy("vector").agg(F.min("id").alias("id"), F.count("*").alias("copies")).select("id", "vector", "copies"), "distinct-vectors")
+    kind = "array<float>" if vectors.schema[vector_column].dataType == ArrayType(FloatType()) else "array<double>"
+    known = usable(vectors, id_column, vector_column, kind).mapInArrow(_identify, f"id long, digest binary, vector {kind}")
+    same = stored(known.groupBy("digest").agg(F.min("id").alias("id"), F.min("vector").alias("vector"), F.count("*").alias("copies")), "distinct-vectors")
     total = same.count()
     if not total:
         return vectors.select(F.col(id_column).cast("long").alias("vec_id"), F.lit(0).cast("long").alias("n_links"),
@@ -161,32 +197,22 @@ def similar_vectors(vectors: DataFrame, least_cosine: float = 0.9, id_column: st
     share = int(min(1.0, SAMPLE_ROWS / total) * (1 << 20)) + 1
     sample = same.where(F.pmod(F.xxhash64("id"), F.lit(1 << 20)) < share).orderBy("id").select("vector").toPandas()
     sample = sample if len(sample) else same.limit(1).select("vector").toPandas()
-    quantiser = Quantiser(np.array(sample["vector"].tolist()), min(MOST_LISTS, max(1, total // LIST_ROWS)))
-    reach = float(np.sqrt(2 - 2 * least_cosine))
-    placed = stored(same.mapInArrow(lambda b: _place(b, quantiser, reach),
-                                    "id long, vector array<double>, copies long, list int, codes binary, error double, probes array<int>"), "placed-vectors")
-
-    # large bundles are cut into pieces and the queries that visit a bundle into groups
-    bundle = lambda n: F.floor(n / (PIECE_ROWS // LIST_ROWS)).cast("int")
-    placed = placed.withColumn("bundle", bundle(F.col("list")))
-    visits = (placed.select("id", "vector", "copies", F.col("list").alias("home"), "probes", F.explode(F.array_distinct(F.transform("probes", bundle))).alias("bundle"))
-              .withColumn("lists", F.filter("probes", lambda n: bundle(n) == F.col("bundle"))).drop("probes"))
-    parts = lambda rows, size, name: rows.groupBy("bundle").agg(F.ceil(F.count("*") / size).cast("int").alias(name))
-    sizes = parts(placed, PIECE_ROWS, "pieces").join(parts(visits, QUERY_ROWS, "groups"), "bundle")
-    dealt = lambda n: F.pmod(F.xxhash64("id"), F.col(n)).cast("int")
-    every = lambda n: F.explode(F.sequence(F.lit(0), F.col(n) - 1))
-    members = placed.join(sizes, "bundle").select("id", "vector", "copies", "list", "codes", "error", "bundle", dealt("pieces").alias("piece"), every("groups").alias("group"))
-    queries = visits.join(sizes, "bundle").select(F.col("id").alias("query"), F.col("vector").alias("asked"), F.col("copies").alias("query_copies"), "home", "lists", "bundle", every("pieces").alias("piece"), dealt("groups").alias("group"))
-    keys = ("bundle", "piece", "group")
-    found = stored(queries.groupBy(*keys).cogroup(members.groupBy(*keys)).applyInArrow(
-        lambda q, m: _compare_bundle(q, m, quantiser, least_cosine), "a long, b long, links long"), "vector-links")
+    quantiser = Quantiser(_unit(np.array(sample["vector"].tolist(), dtype=np.float64)), min(MOST_LISTS, max(1, total // LIST_ROWS)))
+
+    placed = same.select("id", "vector", "copies").mapInArrow(lambda b: _place(b, quantiser), PLACED.format(kind))
+    by_list = placed.repartitionByRange(-(-total // BLOCK_ROWS), "list", "id").sortWithinPartitions("list", "id")
+    blocks = stored(by_list.mapInArrow(_pack, ", ".join(f"{n} {t}" for n, t in BLOCK.items())), "vector-blocks")
+    side = lambda name: blocks.select([F.col(n).alias(f"{name}_{n}") for n in BLOCK])
+    # this join reads the blocks again for each task instead of shuffling a copy for each pair
+    pairs = side("query").join(side("member").hint("shuffle_replicate_nl"), F.col("query_first") <= F.col("member_last"))
+    found = stored(pairs.mapInArrow(lambda b: _compare_pairs(b, quantiser, least_cosine), "a long, b long, links long"), "vector-links")
 
     components = link_components(found.where("b IS NOT NULL").select("a", "b"))
     counts = found.where("links IS NOT NULL").groupBy(F.col("a").alias("same_id")).agg(F.sum("links").alias("others"))
-    by_vector = same.select("vector", F.col("id").alias("same_id"), "copies").join(counts, "same_id", "left").join(
+    by_digest = same.select("digest", F.col("id").alias("same_id"), "copies").join(counts, "same_id", "left").join(
         components.withColumnRenamed("node", "same_id"), "same_id", "left")
-    linked = unit.join(by_vector, "vector").select("id", (F.coalesce("others", F.lit(0)) + F.col("copies") - 1).alias("n_links"),
-                                                   F.coalesce("component", "same_id").alias("component_id"))
+    linked = known.select("id", "digest").join(by_digest, "digest").select("id", (F.coalesce("others", F.lit(0)) + F.col("copies") - 1).alias("n_links"),
+                                                                           F.coalesce("component", "same_id").alias("component_id"))
     vector = F.col(vector_column).cast("array<double>")
     fit = F.coalesce(whole_vector(vector) & F.exists(vector, lambda x: x != 0), F.lit(False))
     alone = vectors.where(~fit).select(F.col(id_column).cast("long").alias("id"))

@@ -14,9 +14,9 @@ def whole_vector(vector: Column) -> Column:
         vector, lambda x: x.isNotNull() & ~F.isnan(x) & (F.abs(x) < float("inf")))
 
 
-def usable(frame: DataFrame, id_column: str, vector_column: str) -> DataFrame:
-    """``(id, vector array<double>)`` of the rows with a usable vector."""
-    vector = F.col(vector_column).cast("array<double>")
+def usable(frame: DataFrame, id_column: str, vector_column: str, kind: str = "array<double>") -> DataFrame:
+    """``(id, vector)`` of the rows with a usable vector, which is given as ``kind``."""
+    vector = F.col(vector_column).cast(kind)
     return frame.where(whole_vector(vector)).select(F.col(id_column).cast("long").alias("id"), vector.alias("vector"))
 
 

@@ -24,6 +24,7 @@ from shopstage.llm.set_join import near_duplicates
 from shopstage.llm.vector_links import similar_vectors
 from shopstage.llm.vector_search import top_matches
 from shopstage.llm.web_archive import derive_records, digest, page_responses, read_page
+from shopstage.session import stored
 
 #: Made up for the tests: odd texts that every operator must take.
 ODD_TEXTS = [None, "", " ", "one", "two words", "\n\t x  y \r", "naïve 日本語 😀", "a" * 3000, "<|endoftext|> <s> \\ <|end|>", "1 2 3"]
@@ -257,3 +258,15 @@ def test_vector_search_equals_full_scan(vectors):
     for q in range(0, 300, 10):
         scores = [(-int(whole[i] @ whole[q]) if i < 300 else 0, i) for i in [*range(300), 302] if i != q]
         assert found[q] == {k + 1: (i, -s) for k, (s, i) in enumerate(sorted(scores)[:10])}
+
+
+def test_vectors_are_compared_without_a_copy_for_each_visit(vectors, monkeypatch):
+    plans = {}
+
+    def kept(frame, purpose):
+        plans[purpose] = frame._jdf.queryExecution().executedPlan().toString()
+        return stored(frame, purpose)
+
+    monkeypatch.setattr("shopstage.llm.vector_links.stored", kept)
+    assert similar_vectors(vectors[1]).count() == len(vectors[0])
+    assert "Exchange" in plans["distinct-vectors"] and "Exchange" not in plans["vector-links"]
