@@ -148,7 +148,8 @@ def pack_texts(docs: DataFrame, tokenizer_path: str, end_id: int = 0, capacity:
     by_class = Window.partitionBy("slots")
     starts = counts.select("worker", "slots", (F.sum("count").over(by_class.orderBy("worker")) - F.col("count")).alias("before"),
                            F.sum("count").over(by_class).alias("total"))
-    placed = pieces.join(starts, ["worker", "slots"]).withColumn("number", F.col("before") + F.col("number"))
+    # a few rows per worker: told so, Spark need not shuffle the pieces before it sees their size
+    placed = pieces.join(F.broadcast(starts), ["worker", "slots"]).withColumn("number", F.col("before") + F.col("number"))
     full = F.expr("number < total - total % slots")
     columns = [*pieces.columns, "sequence_id"]
     filled = placed.where(full).withColumn("sequence_id", F.expr(f"(slots << 40) + number div slots")).select(columns)

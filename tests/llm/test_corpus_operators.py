@@ -111,6 +111,17 @@ def test_packing_keeps_every_token_once(docs, texts):
     assert pack_texts(docs.limit(0), path).count() == 0
 
 
+def test_pieces_are_not_shuffled_to_find_their_numbers(spark, docs):
+    name = "spark.sql.autoBroadcastJoinThreshold"
+    before = spark.conf.get(name)
+    spark.conf.set(name, "-1")
+    try:
+        plan = pack_texts(docs, f"{os.environ['TOKENIZER_DIR']}/byte_bpe_50k.json")._jdf.queryExecution().executedPlan().toString()
+    finally:
+        spark.conf.set(name, before)
+    assert "BroadcastHashJoin" in plan and "SortMergeJoin" not in plan
+
+
 def test_pieces_equal_the_library(docs, texts):
     path = os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model")
     library = SentencePieceProcessor(model_file=path)
