@@ -7,13 +7,18 @@ element fields; unnesting several sibling arrays gives their cross product.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 
-def unnest_outer(df: DataFrame, array: str | Column, alias: str) -> DataFrame:
-    """One row per element of ``array`` (kept as struct column ``alias``)."""
-    source = F.col(array) if isinstance(array, str) else array
+def unnest_outer(df: DataFrame, array: str | Column, alias: str, fields: Sequence[str] = ()) -> DataFrame:
+    """One row per element of ``array`` (kept as struct column ``alias``).
+
+    With ``fields``, an ``array`` given by name is first narrowed to them, so that unused
+    nested collections are neither read nor copied into each element's row."""
+    source = narrow(array, fields) if fields else F.col(array) if isinstance(array, str) else array
     return df.select("*", F.explode_outer(source).alias(alias))
 
 
@@ -41,7 +46,7 @@ def flatten_money_set(df: DataFrame, money_set: str | Column, prefix: str) -> Da
     return df.drop(f"{prefix}__set")
 
 
-def narrow(array: str, fields: list[str], source_fields: list[str] | None = None) -> Column:
+def narrow(array: str, fields: Sequence[str], source_fields: Sequence[str] | None = None) -> Column:
     """``array`` reduced to the named struct fields (``array<struct<fields>>``).
 
     Reading ``array.field`` lets the Parquet scan skip every other nested field, so a

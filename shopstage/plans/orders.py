@@ -168,7 +168,7 @@ def build_order_discount_allocations(order_feed: DataFrame, rates: RateTable | N
     """One row per current order version, line and allocated discount, with the
     allocation's amount in shop and presentment currency."""
     df = current_order_versions(order_feed, cfg, cutoff)
-    df = unnest_outer(df, "line_items", "li")
+    df = unnest_outer(df, "line_items", "li", ["id", "discount_allocations"])
     df = unnest_outer(df, "li.discount_allocations", "da")
     df = flatten_money_set(df, "da.amount_set", "amount_set")
     df = _rate(df, rates)
@@ -245,8 +245,8 @@ def build_order_line_items(order_feed: DataFrame, rates: RateTable | None, cfg:
     """One row per line of each current order version, with both addresses."""
     df = current_order_versions(order_feed, cfg, cutoff)
     df = unnest_outer(df, "billing_address", "ba")
-    df = unnest_outer(df, "line_items", "li")
     df = unnest_outer(df, "shipping_address", "sa")
+    df = unnest_outer(df, "line_items", "li", [name for name, _ in LINE_FIELDS])
     df = _rate(df, rates)
     payload = (order_header(cfg, id_sentinel="N/A", email_sentinel="N/A")
                + fields("ba", ADDRESS_FIELDS, "billing_address")
@@ -260,7 +260,7 @@ def build_order_line_taxes(order_feed: DataFrame, rates: RateTable | None, cfg:
     """One row per tax line of each order line of the current order versions, numbered
     1..n per brand, store and order in ``_seq_id``."""
     df = current_order_versions(order_feed, cfg, cutoff)
-    df = unnest_outer(df, "line_items", "li")
+    df = unnest_outer(df, "line_items", "li", ["id", "tax_lines"])
     df = unnest_outer(df, "li.tax_lines", "tl")
     df = _rate(df, rates)
     payload = order_header(cfg, id_sentinel="N/A", email_sentinel="N/A") + [
@@ -305,7 +305,7 @@ def build_order_shipping_lines(order_feed: DataFrame, rates: RateTable | None, c
     """Current order versions × discount code × shipping line."""
     df = current_order_versions(order_feed, cfg, cutoff)
     df = unnest_outer(df, "discount_codes", "dc")
-    df = unnest_outer(df, "shipping_lines", "sl")
+    df = unnest_outer(df, "shipping_lines", "sl", ["id", *(name for name, _ in SHIPPING_FIELDS)])
     df = _rate(df, rates)
     payload = order_header(cfg) + [
         F.col("dc.code").alias("discount_code"),

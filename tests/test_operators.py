@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from shopstage.config import StageConfig
 from shopstage.functions.columns import store_country
+from shopstage.operators.flatten import unnest_outer
 from shopstage.operators.rates import RateTable, attach_exchange_rate
 from shopstage.operators.versions import earliest_version, latest_row, latest_version
 from shopstage.plans.orders import HEADER, build_orders
@@ -148,3 +149,12 @@ def test_components_of_long_chains_hubs_and_loops(spark):
     want = {i: 100 for i in range(100, 401)} | {1000 + k: 1000 for k in range(40)} | {8: 8, 9: 8}
     assert found == want
     assert link_components(spark.createDataFrame([], "a long, b long")).count() == 0
+
+
+def test_unnest_of_named_fields_reads_no_other_nested_field(spark, tmp_path, capsys):
+    rows = [(1, [(10, "a", ["x"]), (11, None, None)]), (2, []), (3, None)]
+    spark.createDataFrame(rows, "id int, items array<struct<id: int, name: string, unused: array<string>>>").write.parquet(f"{tmp_path}/t")
+    got = unnest_outer(spark.read.parquet(f"{tmp_path}/t"), "items", "i", ["id", "name"]).select("id", "i.id", "i.name")
+    assert sorted(map(tuple, got.collect()), key=str) == [(1, 10, "a"), (1, 11, None), (2, None, None), (3, None, None)]
+    got.explain()
+    assert "unused" not in capsys.readouterr().out
