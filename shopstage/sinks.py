@@ -254,6 +254,7 @@ class EntityTable:
         if rewrite_paths:
             old = self.spark.read.parquet(*rewrite_paths).select(*batch.columns)
             keys = batch.select(*key).distinct().withColumnsRenamed({k: f"__{k}" for k in key})
-            new_rows = old.join(keys, _same(key), "left_anti").unionByName(batch)
+            # The keys are hashed, so that stored rows aren't sorted to be compared with them.
+            new_rows = old.join(keys.hint("shuffle_hash"), _same(key), "left_anti").unionByName(batch)
         written = self._write(new_rows)
         return self._commit(kept_entries + written, batch.schema, tag, run)

@@ -140,6 +140,14 @@ def test_sequence_numbers_copies_and_distinct_rows(spark):
     assert sorted(by_key["o2"]) == [(1, "a")] and sorted(by_key[None]) == [(1, "z"), (2, "z")]
 
 
+def test_choosing_versions_sorts_no_whole_rows(spark, capsys):
+    rows = [("t", 1, 5, "old"), ("t", 1, 6, "new"), ("t", 1, 6, "new"), (None, 1, 3, "x"), ("u", None, 2, "y")]
+    newest = latest_version(spark.createDataFrame(rows, "source_table string, id long, _loader_batch_runtime long, v string"), ["source_table", "id"])
+    assert sorted(r.v for r in newest.collect()) == ["new", "new", "x", "y"]
+    newest.explain()
+    assert "SortMergeJoin" not in capsys.readouterr().out
+
+
 def test_components_of_long_chains_hubs_and_loops(spark):
     from shopstage.operators.graph import link_components
 

@@ -29,6 +29,17 @@ def test_merge_replaces_matching_keys_and_keeps_others(spark):
     assert len(manifest) == 4
 
 
+def test_merge_sorts_no_stored_rows_to_find_replaced_ones(spark, capsys, monkeypatch):
+    t, day = EntityTable(spark, fresh_dir(spark, "test-merge-plan"), "created_at", ("id",)), dt.datetime(2024, 1, 1)
+    t.write_full(_rows(spark, [("1", "a", day, 1), ("2", None, day, 2)]))
+    write = t._write
+    monkeypatch.setattr(t, "_write", lambda df: df.explain() or write(df))
+    t.merge(_rows(spark, [("2", None, day, 20)]), ["id", "k2"])
+    plan = capsys.readouterr().out
+    assert "LeftAnti" in plan and "SortMergeJoin" not in plan
+    assert sorted(r.v for r in t.read().collect()) == [1, 20]
+
+
 def test_refresh_twice_is_stable(spark, sf001):
     target = fresh_dir(spark, "test-refresh")
     names = ["orders", "order_line_taxes", "refund_transactions", "inventory_levels"]
