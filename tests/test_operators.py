@@ -140,6 +140,17 @@ def test_sequence_numbers_copies_and_distinct_rows(spark):
     assert sorted(by_key["o2"]) == [(1, "a")] and sorted(by_key[None]) == [(1, "z"), (2, "z")]
 
 
+def test_numbered_rows_are_grouped_whole(spark, capsys):
+    from shopstage.operators.versions import sequence_children
+
+    df = spark.createDataFrame([("o1", "b", None), ("o1", "a", 2), ("o1", "a", 1), ("o1", "a", 1)], "k string, v string, w int")
+    out = sequence_children(df, ["k"], [F.col("v").asc_nulls_first()], "n")
+    assert out.columns == ["k", "v", "w", "n"]
+    assert sorted((r.n, r.v, r.w) for r in out.collect()) == [(1, "a", 1), (2, "a", 1), (3, "a", 2), (4, "b", None)]
+    out.explain()
+    assert "HashAggregate(keys=[__row" in capsys.readouterr().out
+
+
 def test_choosing_versions_sorts_no_whole_rows(spark, capsys):
     rows = [("t", 1, 5, "old"), ("t", 1, 6, "new"), ("t", 1, 6, "new"), (None, 1, 3, "x"), ("u", None, 2, "y")]
     newest = latest_version(spark.createDataFrame(rows, "source_table string, id long, _loader_batch_runtime long, v string"), ["source_table", "id"])
