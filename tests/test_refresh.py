@@ -1,11 +1,13 @@
 """Entity tables: full load, merge semantics, moved partitions and repeated refreshes."""
 
 import datetime as dt
+import threading
 
 from compare import assert_same_frames, rows_of
 from shopstage import jobs
 from shopstage.config import StageConfig
-from shopstage.plans.refresh import entity_table, refresh_entities
+from shopstage.plans import refresh
+from shopstage.plans.refresh import RefreshResult, entity_table, refresh_entities
 from shopstage.session import fresh_dir
 from shopstage.sinks import EntityTable
 
@@ -96,3 +98,20 @@ def test_checks_on_stored_tables_equal_checks_on_fresh_builds(spark, sf001):
     fresh = {tuple(r) for n in names for r in quality.entity_checks(
         ENTITIES[n], jobs.build_entity(spark, sf001, n), ("B",)).collect()}
     assert stored == fresh
+
+
+def test_tables_are_refreshed_side_by_side_and_reported_in_order(spark, sf0001, monkeypatch):
+    both, running, setting = threading.Barrier(2), set(), "spark.sql.adaptive.coalescePartitions.minPartitionSize"
+
+    def wait_for_another(feed, target, entity, *rest):
+        assert entity.name not in running  # a table has one writer
+        running.add(entity.name)
+        both.wait(timeout=20)
+        running.discard(entity.name)
+        return RefreshResult(entity.name, "full", 0, 1, 1, 1)
+
+    monkeypatch.setattr(refresh, "refresh_from_feed", wait_for_another)
+    before = spark.conf.get(setting, None)
+    names = ["locations", "disputes", "locations", "disputes"]
+    assert [r.entity for r in refresh_entities(spark, sf0001, fresh_dir(spark, "test-side"), names).collect()] == names
+    assert spark.conf.get(setting, None) == before
